@@ -1,0 +1,17 @@
+"""Small plan helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast-hint ``df`` only when its row count is at most ``max_rows``.
+
+    The count is one cheap job over a dimension table; above the bound the
+    frame is returned unchanged so the join falls back to a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

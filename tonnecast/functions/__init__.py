@@ -1,7 +1,7 @@
 """Column expressions shared by the operators: labels, day parsing, rounding, scores."""
 
 from tonnecast.functions.dates import month_start, parse_day
-from tonnecast.functions.metrics import finite, smape_term, zero_if_missing
+from tonnecast.functions.metrics import exact_sum, finite, smape_term, zero_if_missing
 from tonnecast.functions.rounding import round_half_even
 
-__all__ = ["parse_day", "month_start", "round_half_even", "smape_term", "finite", "zero_if_missing"]
+__all__ = ["parse_day", "month_start", "round_half_even", "smape_term", "finite", "zero_if_missing", "exact_sum"]

@@ -25,3 +25,16 @@ def smape_term(y: Column, yhat: Column) -> Column:
     denom = F.abs(yhat) + F.abs(y)
     ok = finite(y) & finite(yhat) & (denom != 0)
     return F.when(ok, F.lit(2.0) * F.abs(yhat - y) / denom)
+
+
+# Exact decimal type used to sum money: order-independent, cast to double last.
+MONEY_SUM_TYPE = "decimal(38,10)"
+
+
+def exact_sum(col: Column) -> Column:
+    """Sum of a double measure (null and NaN as 0), exact and independent of row order.
+
+    Values are summed as decimals and the total is cast back to double, so
+    a total never depends on partitioning or arrival order.
+    """
+    return F.sum(zero_if_missing(col).cast(MONEY_SUM_TYPE)).cast("double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonnecast.functions import parse_day, zero_if_missing
+from tonnecast.functions import exact_sum, parse_day
 from tonnecast.functions import labels as L
 
 
@@ -100,7 +100,7 @@ def kpi_restatement_audit(facts: DataFrame) -> DataFrame:
     return (postings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("postings"),
         F.min_by("amount", F.struct("last_updated", "fact_id")).alias("first_amount"),
-        F.sum(zero_if_missing(F.col("amount"))).alias("total"),
+        exact_sum(F.col("amount")).alias("total"),
         F.max("last_updated").alias("last_posted"),
     ).where(F.col("postings") > 1))
 

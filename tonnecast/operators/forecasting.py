@@ -310,3 +310,23 @@ def holdout_coverage(series: DataFrame, winners: DataFrame, routed: DataFrame, c
                                      F.count(F.when(inside, 1)).cast("int").alias("inside"))
             .withColumn("coverage", F.col("inside") / F.col("n_holdout"))
             .join(routed.select(*keys, F.col("interval_width").alias("width")), keys))
+
+
+def failure_summary(scores: DataFrame, series_keys: DataFrame, keys: list[str]) -> DataFrame:
+    """Per series: ``ok`` when a candidate has a finite score, else ``failed``.
+
+    ``candidates_failed`` counts candidates whose fit raised or gave
+    non-finite output; ``message`` is the first failure's text. Series that
+    never reached a fit (no spec) count as failed with a message saying so.
+    """
+    from tonnecast.functions.metrics import finite
+
+    agg = scores.groupBy(*keys).agg(
+        F.count(F.when(F.col("error").isNotNull(), 1)).cast("int").alias("candidates_failed"),
+        F.min_by("error", F.when(F.col("error").isNotNull(), F.col("candidate_id"))).alias("message"),
+        F.max(F.when(finite(F.col("smape")) & F.col("error").isNull(), 1)).alias("_ok"))
+    return (series_keys.join(agg, keys, "left")
+            .select(*keys, F.when(F.col("_ok") == 1, "ok").otherwise("failed").alias("status"),
+                    F.coalesce("candidates_failed", F.lit(0)).alias("candidates_failed"),
+                    F.when(F.col("_ok").isNull() & F.col("message").isNull() & F.col("candidates_failed").isNull(),
+                           F.lit("no model spec")).otherwise(F.col("message")).alias("message")))

@@ -79,7 +79,7 @@ def route_monthly_series(series_keys: DataFrame, grid: DataFrame, kpi_col: str =
 
 def spec_candidates(grid: DataFrame) -> DataFrame:
     """Every spec's settings joined to its expanded candidates: one row per (spec, candidate)."""
-    settings = grid.drop(*[a for a in AXES])
+    settings = grid.drop(*AXES, "job", "breakdown", "kategori", "area")
     return param_grid_expand(grid).join(settings, "spec_id")
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonnecast.functions import parse_day, round_half_even, zero_if_missing
+from tonnecast.functions import exact_sum, parse_day, round_half_even
 from tonnecast.functions import labels as L
 
 # Default window of the daily report: actuals from the start day up to the as-of day.
@@ -42,14 +42,14 @@ def kpi_monthly_series(facts: DataFrame) -> DataFrame:
     """
     return (kpi_actual_rows(facts)
             .groupBy("kpi", F.col("report_date").alias("ds"))
-            .agg(F.sum(zero_if_missing(F.col("amount"))).alias("y")))
+            .agg(exact_sum(F.col("amount")).alias("y")))
 
 
 def kpi_entity_series(facts: DataFrame) -> DataFrame:
     """One monthly actual series per reporting entity and KPI: ``(entity_id, kpi, ds, y)``."""
     return (kpi_actual_rows(facts)
             .groupBy("entity_id", "kpi", F.col("report_date").alias("ds"))
-            .agg(F.sum(zero_if_missing(F.col("amount"))).alias("y")))
+            .agg(exact_sum(F.col("amount")).alias("y")))
 
 
 def kpi_scenario_rows(facts: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def kpi_scenario_sums(facts: DataFrame, places: int = 2) -> DataFrame:
                    & F.col("last_updated").isNotNull() & F.col("updated_date").isNotNull()))
     return (rows.groupBy(F.col("report_date").alias("Date"), F.col("kpi").alias("BreakDown"),
                          "tipe", "last_updated", F.col("updated_date").alias("Updated_Date"))
-            .agg(round_half_even(F.sum(zero_if_missing(F.col("amount"))), places).alias("amount"))
+            .agg(round_half_even(exact_sum(F.col("amount")), places).alias("amount"))
             .select("Date", "BreakDown", "tipe", "amount", "last_updated", "Updated_Date"))
 
 

@@ -342,3 +342,12 @@ FROM o JOIN b ON b.kpi = o.kpi AND b.cid = o.cid
 LEFT JOIN p sp ON sp.kpi = o.kpi AND sp.i = o.n - 12 + ((o.step - 1) % 12) + 1
 """
 
+
+
+KPI_INCREMENTAL_REFRESH_SQL = f"""
+WITH s AS ({KPI_SERIES_SQL}),
+t AS (SELECT DISTINCT {KPI_SQL} AS kpi, report_date AS ds FROM kpi_facts
+      WHERE breakdown IN {KPI_IN} AND tipe = 'Actual' AND report_date IS NOT NULL
+        AND (last_updated IS NULL OR last_updated >= TIMESTAMP '2024-01-01 00:00:00'))
+SELECT s.kpi, s.ds, s.y, t.kpi IS NOT NULL AS changed FROM s LEFT JOIN t ON s.kpi = t.kpi AND s.ds = t.ds
+"""

@@ -357,3 +357,14 @@ SELECT kategori, area, count(yhat) AS n,
        avg(yhat - y) AS bias
 FROM a GROUP BY ALL
 """
+
+
+STREAM_DAILY_TOTALS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY {_TICKET_ORDER_SQL}) AS rk
+           FROM ({TICKETS_SQL}))
+SELECT kategori, loc_src_area_name AS area, day AS ds, sum(coalesce(tonase, 0.0)) AS y, count(*) AS tickets
+FROM r
+WHERE rk = 1 AND jenis = 'Real' AND kategori IS NOT NULL AND loc_src_area_name IS NOT NULL
+  AND day BETWEEN DATE '2020-01-01' AND DATE '2024-10-21'
+GROUP BY ALL
+"""

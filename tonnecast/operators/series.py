@@ -135,16 +135,22 @@ def daily_model_series(facts: DataFrame, start: dt.date = DAILY_START,
 
     ``areas`` limits the area series (None keeps every area);
     ``total_categories`` names the categories that also get an all-area
-    total series (None gives every category one).
+    total series (None gives every category one). The tickets are scanned
+    and aggregated once; each per-area sum is then routed to its own series
+    and to its category total, and a second, small aggregation adds up the
+    totals.
     """
     sums = daily_area_sums(facts, start, as_of)
-    area = area_series_from_sums(sums)
+    keep_area = F.col("area").isNotNull()
     if areas is not None:
-        area = area.where(F.col("area").isin(*areas))
-    totals = all_area_totals_from_sums(sums)
-    if total_categories is not None:
-        totals = totals.where(F.col("kategori").isin(*total_categories))
-    return area.unionByName(totals)
+        keep_area = keep_area & F.col("area").isin(*areas)
+    keep_total = F.lit(True) if total_categories is None else F.col("kategori").isin(*total_categories)
+    routed = sums.select("kategori", "ds", F.explode(F.array(
+        F.when(keep_area, F.struct(F.col("area").alias("_area"), F.col("y").alias("_y"))),
+        F.when(keep_total, F.struct(F.lit(L.ALL_AREA).alias("_area"), F.col("y").alias("_y"))))).alias("_r"))
+    return (routed.where(F.col("_r").isNotNull())
+            .groupBy("kategori", F.col("_r._area").alias("area"), "ds").agg(F.sum("_r._y").alias("y"))
+            .where(F.col("y") != 0))
 
 
 def production_plan_rows(facts: DataFrame, start: dt.date = DAILY_START,

@@ -21,7 +21,7 @@ from tonnecast.operators import forecasting as FC
 from tonnecast.operators import reshape, scoring
 from tonnecast.operators import series as S
 from tonnecast.plans.tuning import model_inputs
-from tonnecast.session import job_folder
+from tonnecast.session import cut_lineage, job_folder
 from tonnecast.sources import schemas, sinks, tables
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,8 @@ def monthly_report_rows(facts: DataFrame, grid: DataFrame, holidays: DataFrame |
     ``run_ts`` in both stamps; amounts are rounded half to even at 2 places.
     """
     keys = MONTHLY_KEYS
-    series = S.kpi_monthly_series(facts)
+    # The series feed the backtest, the refit and the actual rows: materialise them once.
+    series = cut_lineage(S.kpi_monthly_series(facts))
     routed, cands = model_inputs(series, grid, keys, "monthly")
     _, refit_cands = model_inputs(series, grid, keys, "monthly", refit=True)
     scores = FC.backtest(series, routed, cands, keys, holidays)
@@ -174,7 +175,7 @@ def daily_report_rows(facts: DataFrame, grid: DataFrame, holidays: DataFrame,
     row is stamped with ``run_ts``.
     """
     keys = DAILY_KEYS
-    series = daily_series(facts, start, as_of)
+    series = cut_lineage(daily_series(facts, start, as_of))
     routed, cands = model_inputs(series, grid, keys, "daily")
     scores = FC.backtest(series, routed, cands, keys, holidays)
     winners = scoring.best_candidate(scores, keys)
@@ -233,7 +234,7 @@ def report_csv_snapshot(spark: SparkSession, data_dir: str, path: str | None = N
 def daily_score_rows(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DAILY_RUN_TS) -> DataFrame:
     """Smape rows of the daily report: each series' winning holdout score."""
     facts = tables.production_facts(spark, data_dir)
-    series = daily_series(facts)
+    series = cut_lineage(daily_series(facts))
     routed, cands = model_inputs(series, tables.model_grid(spark, data_dir), DAILY_KEYS, "daily")
     scores = FC.backtest(series, routed, cands, DAILY_KEYS, tables.holiday_calendar(spark, data_dir))
     return reshape.daily_score_rows(scoring.best_candidate(scores, DAILY_KEYS), run_ts)

@@ -9,6 +9,7 @@ from tonnecast.operators import forecasting as FC
 from tonnecast.operators import grid as G
 from tonnecast.operators import scoring
 from tonnecast.operators import series as S
+from tonnecast.session import cut_lineage
 from tonnecast.sources import tables
 
 KEYS = ["kpi"]
@@ -35,7 +36,7 @@ def model_inputs(series: DataFrame, grid: DataFrame, keys: list[str], job: str,
 
 
 def _monthly(spark: SparkSession, data_dir: str):
-    series = S.kpi_monthly_series(tables.kpi_facts(spark, data_dir))
+    series = cut_lineage(S.kpi_monthly_series(tables.kpi_facts(spark, data_dir)))
     grid = tables.model_grid(spark, data_dir)
     return series, grid
 

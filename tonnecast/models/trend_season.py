@@ -14,8 +14,9 @@ posterior mode:
   holiday ``β ~ N(0, 10)``, noise ``σ ~ half-N(0, 0.5)``.
 
 The mode is found by Gauss-Newton steps on the penalised least-squares form,
-with the Laplace prior handled by iteratively reweighted ridge penalties and
-``σ`` updated in closed form between steps. Bounds are quantiles of
+with the Laplace prior (``|δ|`` smoothed as ``sqrt(δ² + 1e-10)``) handled by
+iteratively reweighted ridge penalties and ``σ`` updated in closed form
+between steps. Bounds are quantiles of
 simulated paths in which future slope changes arrive at the historical rate
 with Laplace scale ``mean |δ|``, plus Gaussian noise.
 """
@@ -131,7 +132,8 @@ def _trend_design(t: np.ndarray, knots: np.ndarray, growth: str) -> np.ndarray:
     return np.column_stack([t, np.ones(len(t)), hinge])
 
 
-def fit(days, y, holidays=None, spec: Spec | None = None, max_iter: int = 200) -> TrendSeasonFit:
+def fit(days, y, holidays=None, spec: Spec | None = None, max_iter: int = 200, tol: float = 1e-9,
+        fit_tol: float = 1e-5) -> TrendSeasonFit:
     """Fit the model to observed ``(days, y)``; ``holidays`` lists names per row."""
     spec = spec or Spec()
     days = np.asarray(days, dtype=float)
@@ -154,10 +156,15 @@ def fit(days, y, holidays=None, spec: Spec | None = None, max_iter: int = 200) -
     knots = _knots(t, spec)
     blocks = _blocks(spec, days)
     seen = sorted({h for names in holidays if names is not None for h in names})
-    X = _features(days, holidays, blocks, seen)
+    X_all = _features(days, holidays, blocks, seen)
+    n_season = X_all.shape[1] - len(seen)
+    prior_all = np.r_[np.full(n_season, spec.sps), np.full(len(seen), spec.holiday_prior)]
+    # Terms that are constant over the history (daily waves sampled at whole days) only
+    # duplicate the level and slow the fit down; they are left out.
+    keep = np.ptp(X_all, axis=0) > 1e-9 if X_all.shape[0] else np.zeros(0, dtype=bool)
+    X = X_all[:, keep]
+    prior_beta = prior_all[keep]
     A = _trend_design(t, knots, spec.growth)
-    n_season = X.shape[1] - len(seen)
-    prior_beta = np.r_[np.full(n_season, spec.sps), np.full(len(seen), spec.holiday_prior)]
     n_tr = A.shape[1]
     n_cp = len(knots)
 
@@ -176,58 +183,69 @@ def fit(days, y, holidays=None, spec: Spec | None = None, max_iter: int = 200) -
         s = X @ beta
         return (g * (1.0 + s)) if mult else (g + s), g, s
 
+    # |δ| is smoothed as sqrt(δ² + eps²) so that the reweighted steps converge.
+    eps = 1e-5
+
     def penalised(theta, sigma2):
         tt, bb = theta[:n_tr], theta[n_tr:]
         r = ys - mean_of(tt, bb)[0]
         val = float(r @ r) / (2 * sigma2) + float(bb ** 2 @ (0.5 / prior_beta ** 2))
         if spec.growth == "flat":
             return val + tt[0] ** 2 / 50.0
-        return val + (tt[0] ** 2 + tt[1] ** 2) / 50.0 + float(np.sum(np.abs(tt[2:]))) / spec.cps
+        return val + (tt[0] ** 2 + tt[1] ** 2) / 50.0 + float(np.sum(np.sqrt(tt[2:] ** 2 + eps ** 2))) / spec.cps
 
     mu, g, s = mean_of(theta_t, beta)
     rss = float(np.sum((ys - mu) ** 2))
     sigma2 = max((-n + np.sqrt(n * n + 16.0 * rss)) / 8.0, 1e-10)
-    eps = 1e-7
     prev = np.inf
+    iterations = 0
     for _ in range(max_iter):
         if mult:
             J = np.hstack([A * (1.0 + s)[:, None], X * g[:, None]])
         else:
             J = np.hstack([A, X])
         theta = np.r_[theta_t, beta]
-        # Ridge weights scaled by σ²: N(0, 5) on k and m, reweighted Laplace on δ, N(0, scale) on β.
-        lam = np.empty(len(theta))
+        # Reweighted ridge step on 0.5|r|² + σ²·penalty: the Gaussian priors are ridge terms
+        # and the smoothed Laplace prior on δ is majorised by a ridge of weight 1/sqrt(δ² + eps²),
+        # so every accepted step lowers the objective.
+        grad = np.empty(len(theta))
+        curv = np.empty(len(theta))
         if spec.growth == "flat":
-            lam[0] = sigma2 / 25.0
+            grad[0], curv[0] = sigma2 / 25.0 * theta[0], sigma2 / 25.0
         else:
-            lam[:2] = sigma2 / 25.0
-            lam[2:n_tr] = sigma2 / (spec.cps * np.maximum(np.abs(theta_t[2:]), eps))
-        lam[n_tr:] = sigma2 / prior_beta ** 2
-        resid = ys - mu
-        # Gauss-Newton step on 0.5|r|² + 0.5 Σ lam θ²: (JᵀJ + Λ) Δ = Jᵀr - Λθ.
-        lhs = J.T @ J + np.diag(lam)
-        rhs = J.T @ resid - lam * theta
+            grad[:2], curv[:2] = sigma2 / 25.0 * theta[:2], sigma2 / 25.0
+            root = np.sqrt(theta_t[2:] ** 2 + eps ** 2)
+            curv[2:n_tr] = sigma2 / (spec.cps * root)
+            grad[2:n_tr] = curv[2:n_tr] * theta_t[2:]
+        curv[n_tr:] = sigma2 / prior_beta ** 2
+        grad[n_tr:] = curv[n_tr:] * beta
+        lhs = J.T @ J
+        lhs[np.diag_indices_from(lhs)] += curv + 1e-10 * (1.0 + np.trace(lhs) / len(theta))
+        rhs = J.T @ (ys - mu) - grad
         try:
             step = np.linalg.solve(lhs, rhs)
         except np.linalg.LinAlgError:
             step = np.linalg.lstsq(lhs, rhs, rcond=None)[0]
         # Backtrack until the penalised objective does not increase.
         base = penalised(theta, sigma2)
-        rate = 1.0
+        cand, rate = theta, 1.0
         for _ in range(12):
-            cand = theta + rate * step
-            if penalised(cand, sigma2) <= base + 1e-12 * abs(base):
+            trial = theta + rate * step
+            if penalised(trial, sigma2) <= base + 1e-12 * abs(base):
+                cand = trial
                 break
             rate *= 0.5
-        else:
-            cand = theta
         step = cand - theta
         theta_t, beta = cand[:n_tr], cand[n_tr:]
+        mu_prev = mu
         mu, g, s = mean_of(theta_t, beta)
         rss = float(np.sum((ys - mu) ** 2))
         sigma2 = max((-n + np.sqrt(n * n + 16.0 * rss)) / 8.0, 1e-10)
-        obj = rss / (2 * sigma2) + 0.5 * n * np.log(sigma2) + 2 * sigma2
-        if np.isfinite(prev) and abs(prev - obj) <= 1e-9 * (1 + abs(obj)) and np.max(np.abs(step)) < 1e-7:
+        obj = penalised(np.r_[theta_t, beta], sigma2) + 0.5 * n * np.log(sigma2) + 2 * sigma2
+        iterations += 1
+        # Stop when the objective or the fitted values (in units of max |y|) no longer move.
+        if np.isfinite(prev) and (abs(prev - obj) <= tol * (1 + abs(obj))
+                                  or np.max(np.abs(mu - mu_prev)) <= fit_tol):
             break
         prev = obj
     if not (np.all(np.isfinite(theta_t)) and np.all(np.isfinite(beta))):
@@ -236,8 +254,10 @@ def fit(days, y, holidays=None, spec: Spec | None = None, max_iter: int = 200) -
         k, m, delta = 0.0, float(theta_t[0]), np.zeros(0)
     else:
         k, m, delta = float(theta_t[0]), float(theta_t[1]), theta_t[2:]
-    return TrendSeasonFit(spec, t0, span, y_scale, knots, blocks, seen, k, m, delta, beta,
-                          float(np.sqrt(sigma2)))
+    full_beta = np.zeros(len(keep))
+    full_beta[keep] = beta
+    return TrendSeasonFit(spec, t0, span, y_scale, knots, blocks, seen, k, m, delta, full_beta,
+                          float(np.sqrt(sigma2)), {"iterations": iterations})
 
 
 def _trend(f: TrendSeasonFit, t: np.ndarray) -> np.ndarray:

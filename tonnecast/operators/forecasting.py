@@ -149,7 +149,7 @@ def _make_fit_fn(keys: list[str], history: bool, bounds: bool):
 
 
 def grouped_fit(obs: DataFrame, targets: DataFrame, candidates: DataFrame, keys: list[str],
-                history: bool = False, bounds: bool = True, batch_size: int = 16,
+                history: bool = False, bounds: bool = True, batch_size: int = 4,
                 partitions: int | None = None) -> DataFrame:
     """Fit every candidate of every series and predict its target dates.
 
@@ -180,11 +180,14 @@ def grouped_fit(obs: DataFrame, targets: DataFrame, candidates: DataFrame, keys:
     tgt_rows = shape(targets.select(*keys, "ds", "step", *(["_holidays"] if "_holidays" in targets.columns else []))
                      .join(batches, keys), "tgt")
     frame = obs_rows.unionByName(tgt_rows).unionByName(shape(cand, "cand"))
-    frame = frame.withColumn("_seed", F.xxhash64(*keys))
+    frame = frame.withColumns({"_seed": F.xxhash64(*keys), "_gid": F.xxhash64(*keys, "_batch")})
     parts = partitions or max(spark.sparkContext.defaultParallelism * 4, 8)
     schema = StructType([obs.schema[k] for k in keys] + FIT_FIELDS)
-    return (frame.repartition(parts, *keys, "_batch")
-            .groupBy(*keys, "_batch")
+    # Range partitioning on a hash of the group spreads groups evenly over the tasks even when
+    # there are only a few of them (hash partitioning would stack some in one task); it also
+    # satisfies the grouping, so the fit adds no second shuffle.
+    return (frame.repartitionByRange(parts, "_gid")
+            .groupBy("_gid", *keys, "_batch")
             .applyInPandas(_make_fit_fn(keys, history, bounds), schema))
 
 
@@ -209,7 +212,7 @@ def future_dates(last_ds, step, unit_col):
 
 
 def backtest(series: DataFrame, routed: DataFrame, cands: DataFrame, keys: list[str],
-             holidays: DataFrame | None = None, batch_size: int = 16,
+             holidays: DataFrame | None = None, batch_size: int = 4,
              partitions: int | None = None) -> DataFrame:
     """Score every candidate of every series on its holdout.
 

@@ -5,13 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Size checks already made in this process, by the semantic hash of the checked plan.
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
+def _plan_key(df: DataFrame) -> int | None:
+    try:
+        return int(df._jdf.queryExecution().analyzed().semanticHash())
+    except Exception:
+        return None
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast-hint ``df`` only when its row count is at most ``max_rows``.
 
-    The count is one cheap job over a dimension table; above the bound the
-    frame is returned unchanged so the join falls back to a shuffle join.
+    The count is one cheap job over a dimension table (remembered for an
+    identical plan); above the bound the frame is returned unchanged so the
+    join falls back to a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = _plan_key(df)
+    small = _SIZE_CHECKS.get((key, max_rows)) if key is not None else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _SIZE_CHECKS[(key, max_rows)] = small
+    return F.broadcast(df) if small else df

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tonnecast",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution stays on so that shuffle partitions are coalesced and
@@ -25,9 +25,15 @@ def build_session(master: str | None = None, app_name: str = "tonnecast",
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               # Model fits run one per task; a multi-threaded BLAS in every task would oversubscribe cores.
+               .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+               .config("spark.executorEnv.OMP_NUM_THREADS", "1")
+               .config("spark.executorEnv.MKL_NUM_THREADS", "1"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, str(value))
     return builder.getOrCreate()
 
 

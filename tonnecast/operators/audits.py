@@ -12,12 +12,12 @@ from tonnecast.functions import labels as L
 def _ticket_versions(facts: DataFrame) -> DataFrame:
     """Distinct rows per ticket with their copy counts.
 
-    One shuffle on ``ticket_id``: both the distinct-row aggregation and the
-    per-ticket aggregation that follows are satisfied by that partitioning.
+    Both this aggregation and the per-ticket one after it combine on the
+    map side first, so even a ticket id that held a large share of all rows
+    would reach its reducer as one partial row per map task.
     """
     cols = facts.columns
-    return (facts.repartition("ticket_id")
-            .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
+    return facts.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def _latest_order(cols: list[str]):
@@ -94,8 +94,7 @@ def kpi_restatement_audit(facts: DataFrame) -> DataFrame:
     keys = ["entity_id", "breakdown", "report_date"]
     rows = facts.where((F.col("tipe") == L.KPI_ACTUAL) & F.col("report_date").isNotNull()
                        & F.col("last_updated").isNotNull())
-    postings = (rows.repartition(*keys)
-                .groupBy(*keys, "fact_id")
+    postings = (rows.groupBy(*keys, "fact_id")
                 .agg(F.first("amount").alias("amount"), F.first("last_updated").alias("last_updated")))
     return (postings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("postings"),

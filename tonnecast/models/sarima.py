@@ -6,7 +6,8 @@ with each of p, q, P, Q in {0, 1}.
 The series is differenced first; the likelihood of the differenced series
 ``w`` is the exact Gaussian one, ``w ~ N(0, σ² R(params))``, where ``R`` is
 the Toeplitz autocorrelation of the ARMA part. Autocovariances come from
-the ARMA spectral density on a fine FFT grid, ``σ²`` is profiled out, and
+the ARMA spectral density on an FFT grid sized to the AR decay, ``σ²`` is
+profiled out, and
 the remaining at most four parameters are found with Nelder-Mead. The AR
 part must be stationary for the exact likelihood to exist; the MA part is
 not restricted.
@@ -24,8 +25,8 @@ import numpy as np
 
 from tonnecast.models.optimize import nelder_mead
 
-FFT_SIZE = 4096
-
+# Longest FFT grid for autocovariances: exact to 1e-14 while the AR decay is below about 0.996.
+MAX_FFT = 8192
 
 @dataclass
 class SarimaFit:
@@ -65,15 +66,30 @@ def _ma_poly(theta: float, stheta: float, s: int) -> np.ndarray:
     return np.convolve([1.0, theta], np.r_[1.0, np.zeros(s - 1), stheta])
 
 
-def arma_acov(ar: np.ndarray, ma: np.ndarray, nlags: int) -> np.ndarray:
-    """Autocovariances (unit innovation variance) of a stationary ARMA, lags 0..nlags-1."""
-    size = FFT_SIZE
-    while size < 4 * nlags:
+def arma_acov(ar: np.ndarray, ma: np.ndarray, nlags: int, decay: float = 0.0) -> np.ndarray:
+    """Autocovariances (unit innovation variance) of a stationary ARMA, lags 0..nlags-1.
+
+    ``ar`` and ``ma`` are the polynomials ``1 - φ₁B - ...`` and ``1 + θ₁B + ...``;
+    ``decay`` is the largest modulus of the inverse AR roots. The spectral
+    density is inverted on an FFT grid long enough for the autocovariances
+    to fall below 1e-14 of their size before they wrap around, so the result
+    is exact to rounding (up to :data:`MAX_FFT` points, reached only near a
+    unit root).
+    """
+    span = 4 * nlags
+    if decay > 0:
+        span = max(span, nlags + int(np.ceil(np.log(1e-14) / np.log(decay))))
+    size = 256
+    while size < span and size < MAX_FFT:
         size *= 2
     a = np.fft.rfft(ar, size)
     m = np.fft.rfft(ma, size)
-    spec = (np.abs(m) ** 2) / (np.abs(a) ** 2)
-    return np.fft.irfft(spec, size)[:nlags]
+    return np.fft.irfft((m.real ** 2 + m.imag ** 2) / (a.real ** 2 + a.imag ** 2), size)[:nlags]
+
+
+def _decay(phi: float, sphi: float, s: int) -> float:
+    """Largest modulus of the inverse roots of ``(1 - φB)(1 - ΦB^s)``."""
+    return max(abs(phi), abs(sphi) ** (1.0 / s))
 
 
 def _unpack(x, p, q, sp, sq):
@@ -90,9 +106,9 @@ def _toeplitz(c: np.ndarray, m: int) -> np.ndarray:
     return c[idx]
 
 
-def _profile_nll(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> float:
+def _profile_nll(w: np.ndarray, ar: np.ndarray, ma: np.ndarray, decay: float) -> float:
     m = len(w)
-    acov = arma_acov(ar, ma, m)
+    acov = arma_acov(ar, ma, m, decay)
     try:
         chol = np.linalg.cholesky(_toeplitz(acov, m))
     except np.linalg.LinAlgError:
@@ -126,15 +142,15 @@ def fit(y, order=(0, 0, 0), seasonal=(0, 0, 0, 12), max_evals: int = 400) -> Sar
         phi, theta, sphi, stheta = _unpack(x, p, q, sp, sq)
         if abs(phi) >= 0.999 or abs(sphi) >= 0.999 or abs(theta) > 20 or abs(stheta) > 20:
             return np.inf
-        return _profile_nll(ws, _ar_poly(phi, sphi, s), _ma_poly(theta, stheta, s))
+        return _profile_nll(ws, _ar_poly(phi, sphi, s), _ma_poly(theta, stheta, s), _decay(phi, sphi, s))
 
     x0 = np.zeros(n_par)
-    x, fval, _ = nelder_mead(nll, x0, step=0.2, max_evals=max_evals)
+    x, fval, _ = nelder_mead(nll, x0, step=0.2, max_evals=max_evals, xtol=1e-5, ftol=1e-9)
     if not np.isfinite(fval):
         raise ValueError("likelihood is not finite")
     phi, theta, sphi, stheta = _unpack(x, p, q, sp, sq)
     ar, ma = _ar_poly(phi, sphi, s), _ma_poly(theta, stheta, s)
-    acov = arma_acov(ar, ma, m)
+    acov = arma_acov(ar, ma, m, _decay(phi, sphi, s))
     chol = np.linalg.cholesky(_toeplitz(acov, m))
     z = np.linalg.solve(chol, ws)
     sigma2 = float(z @ z / m) * scale ** 2
@@ -147,12 +163,12 @@ def _model_polys(f: SarimaFit):
     s = f.seasonal[3]
     ar = _ar_poly(f.params["phi"], f.params["sphi"], s)
     ma = _ma_poly(f.params["theta"], f.params["stheta"], s)
-    return ar, ma
+    return ar, ma, _decay(f.params["phi"], f.params["sphi"], s)
 
 
 def psi_weights(f: SarimaFit, k: int) -> np.ndarray:
     """First ``k`` ψ-weights of the integrated model ``θ(B)Θ(B^s) / (φ(B)Φ(B^s)δ(B))``."""
-    ar, ma = _model_polys(f)
+    ar, ma, _ = _model_polys(f)
     full_ar = np.convolve(ar, difference_poly(f.order[1], f.seasonal[1], f.seasonal[3]))
     psi = np.zeros(k)
     for j in range(k):
@@ -168,9 +184,9 @@ def forecast(f: SarimaFit, h: int):
     if h <= 0:
         return np.zeros(0), np.zeros(0)
     m = len(f.w)
-    ar, ma = _model_polys(f)
+    ar, ma, decay = _model_polys(f)
     if f.sigma2 > 0:
-        acov = arma_acov(ar, ma, m + h) * f.sigma2
+        acov = arma_acov(ar, ma, m + h, decay) * f.sigma2
         gamma = _toeplitz(acov, m)
         sol = np.linalg.solve(gamma, f.w)
         # Covariance of w_{m+k} with w_1..w_m is acov[m + k - t] for t = 1..m.
@@ -210,9 +226,9 @@ def one_step_predictions(f: SarimaFit):
         startup[t] = True
     m = len(f.w)
     if m:
-        ar, ma = _model_polys(f)
+        ar, ma, decay = _model_polys(f)
         if f.sigma2 > 0:
-            acov = arma_acov(ar, ma, m)
+            acov = arma_acov(ar, ma, m, decay)
             chol = np.linalg.cholesky(_toeplitz(acov, m))
             dvar = np.diag(chol) ** 2
             unit = chol / np.diag(chol)

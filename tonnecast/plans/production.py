@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tonnecast.functions import round_half_even
 from tonnecast.operators import audits, calendars, features, grid, scenarios, scoring, splits
 from tonnecast.operators import series as S
-from tonnecast.plans.sqlparts import (AREA_SERIES_SQL, CATEGORY_SQL, TICKETS_SQL, day_sql,
+from tonnecast.plans.sqlparts import (AREA_SERIES_SQL, TICKETS_SQL, day_sql,
                                       round_sql)
 from tonnecast.session import job_folder
 from tonnecast.sources import ingest, tables

@@ -57,10 +57,6 @@ def grid_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_scores(spark, data_dir)
 
 
-def best_of(scores: DataFrame, keys: list[str]) -> DataFrame:
-    return scoring.best_candidate(scores, keys)
-
-
 def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's holdout score per KPI with its rank and the winner marked."""
     scores = monthly_scores(spark, data_dir).select("kpi", "candidate_id", "smape", "error")

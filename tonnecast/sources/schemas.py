@@ -4,7 +4,7 @@ Inputs are always read with these schemas instead of inferring them, so a
 changed export fails loudly at the scan instead of deep inside a job.
 """
 
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType,
+from pyspark.sql.types import (ArrayType, DateType, DoubleType, IntegerType,
                                LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
@@ -86,5 +86,3 @@ DAILY_REPORT = StructType([
     StructField("tonase", DoubleType()),
     StructField("last_update", TimestampNTZType()),
 ])
-
-BOOLEAN = BooleanType()

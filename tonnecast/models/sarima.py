@@ -20,6 +20,7 @@ sum of squared ψ-weights of the full (integrated) model.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -58,12 +59,19 @@ def apply_difference(y: np.ndarray, poly: np.ndarray) -> np.ndarray:
     return np.array([poly @ y[t - np.arange(k + 1)] for t in range(k, len(y))]) if k else y.copy()
 
 
+def _seasonal_poly(a: float, b: float, s: int) -> np.ndarray:
+    """Coefficients of ``(1 + aB)(1 + bB^s)``."""
+    poly = np.zeros(s + 2)
+    poly[0], poly[1], poly[s], poly[s + 1] = 1.0, a, b, a * b
+    return poly
+
+
 def _ar_poly(phi: float, sphi: float, s: int) -> np.ndarray:
-    return np.convolve([1.0, -phi], np.r_[1.0, np.zeros(s - 1), -sphi])
+    return _seasonal_poly(-phi, -sphi, s)
 
 
 def _ma_poly(theta: float, stheta: float, s: int) -> np.ndarray:
-    return np.convolve([1.0, theta], np.r_[1.0, np.zeros(s - 1), stheta])
+    return _seasonal_poly(theta, stheta, s)
 
 
 def arma_acov(ar: np.ndarray, ma: np.ndarray, nlags: int, decay: float = 0.0) -> np.ndarray:
@@ -101,9 +109,13 @@ def _unpack(x, p, q, sp, sq):
     return phi, theta, sphi, stheta
 
 
+@lru_cache(maxsize=64)
+def _lag_index(m: int) -> np.ndarray:
+    return np.abs(np.arange(m)[:, None] - np.arange(m)[None, :])
+
+
 def _toeplitz(c: np.ndarray, m: int) -> np.ndarray:
-    idx = np.abs(np.arange(m)[:, None] - np.arange(m)[None, :])
-    return c[idx]
+    return c[_lag_index(m)]
 
 
 def _profile_nll(w: np.ndarray, ar: np.ndarray, ma: np.ndarray, decay: float) -> float:
@@ -145,7 +157,7 @@ def fit(y, order=(0, 0, 0), seasonal=(0, 0, 0, 12), max_evals: int = 400) -> Sar
         return _profile_nll(ws, _ar_poly(phi, sphi, s), _ma_poly(theta, stheta, s), _decay(phi, sphi, s))
 
     x0 = np.zeros(n_par)
-    x, fval, _ = nelder_mead(nll, x0, step=0.2, max_evals=max_evals, xtol=1e-5, ftol=1e-9)
+    x, fval, _ = nelder_mead(nll, x0, step=0.2, max_evals=max_evals, xtol=1e-4, ftol=1e-7)
     if not np.isfinite(fval):
         raise ValueError("likelihood is not finite")
     phi, theta, sphi, stheta = _unpack(x, p, q, sp, sq)

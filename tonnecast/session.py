@@ -54,8 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         # A single-machine session may use a local scratch folder of its own.
         import tempfile
 
-        root = tempfile.mkdtemp(prefix="tonnecast-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tonnecast-"))
+        root = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

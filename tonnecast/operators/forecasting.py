@@ -290,7 +290,7 @@ def refit(series: DataFrame, winners: DataFrame, routed: DataFrame, cands: DataF
 
 
 def holdout_coverage(series: DataFrame, winners: DataFrame, routed: DataFrame, cands: DataFrame,
-                     keys: list[str]) -> DataFrame:
+                     keys: list[str], holidays: DataFrame | None = None) -> DataFrame:
     """Refit each winner on the training part and count holdout actuals inside its bounds.
 
     Holdout rows pair with forecast steps by position. Returns ``(keys,
@@ -305,7 +305,8 @@ def holdout_coverage(series: DataFrame, winners: DataFrame, routed: DataFrame, c
     hold = sp.where(F.col("_pos") >= F.col("_nt")).select(*keys, (F.col("_pos") - F.col("_nt") + 1).alias("step"), "y")
     m = hold.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("_m"))
     r = routed.join(m, keys).withColumn("_h", F.col("_m"))
-    fits = refit(train, winners.join(m, keys).select(*keys, "candidate_id"), r, cands, keys, horizon_col="_h")
+    fits = refit(train, winners.join(m, keys).select(*keys, "candidate_id"), r, cands, keys, holidays,
+                 horizon_col="_h")
     fut = fits.where((F.col("step") > 0) & F.col("error").isNull()).select(*keys, "step", "lower", "upper")
     pairs = hold.join(fut, [*keys, "step"])
     inside = (F.col("y") >= F.col("lower")) & (F.col("y") <= F.col("upper"))

@@ -238,3 +238,38 @@ def daily_score_rows(spark: SparkSession, data_dir: str, run_ts: dt.datetime = D
     routed, cands = model_inputs(series, tables.model_grid(spark, data_dir), DAILY_KEYS, "daily")
     scores = FC.backtest(series, routed, cands, DAILY_KEYS, tables.holiday_calendar(spark, data_dir))
     return reshape.daily_score_rows(scoring.best_candidate(scores, DAILY_KEYS), run_ts)
+
+
+def daily_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of daily holdout actuals inside the winner's bounds, refitted on the training part.
+
+    The daily twin of the monthly interval check: each report series' winning
+    candidate is refitted on its first 90% of days, forecasts the holdout
+    with its published width, and the holdout days are paired by position.
+    """
+    facts = tables.production_facts(spark, data_dir)
+    holidays = tables.holiday_calendar(spark, data_dir)
+    series = cut_lineage(daily_series(facts))
+    routed, cands = model_inputs(series, tables.model_grid(spark, data_dir), DAILY_KEYS, "daily")
+    winners = scoring.best_candidate(FC.backtest(series, routed, cands, DAILY_KEYS, holidays), DAILY_KEYS)
+    return FC.holdout_coverage(series, winners, routed, cands, DAILY_KEYS, holidays)
+
+
+def area_forecast_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and day, the area forecasts of the daily report summed against its All Area forecast.
+
+    The report models the total and each area on their own, so they need not
+    add up; this shows by how much they differ, for days where both exist.
+    """
+    facts = tables.production_facts(spark, data_dir)
+    report, _ = daily_report_rows(facts, tables.model_grid(spark, data_dir), tables.holiday_calendar(spark, data_dir))
+    fc = cut_lineage(report.where(F.col("jenis") == L.DAILY_FORECAST))
+    areas = (fc.where(F.col("loc_src_Area_Name") != L.ALL_AREA)
+             .groupBy("kategori", "tanggal").agg(F.sum("tonase").alias("area_sum"),
+                                                 F.count(F.lit(1)).alias("areas")))
+    total = fc.where(F.col("loc_src_Area_Name") == L.ALL_AREA).select("kategori", "tanggal",
+                                                                       F.col("tonase").alias("all_area"))
+    gap = F.col("area_sum") - F.col("all_area")
+    return (areas.join(total, ["kategori", "tanggal"])
+            .select("kategori", F.col("tanggal").alias("ds"), "areas", "area_sum", "all_area", gap.alias("gap"),
+                    F.when(F.col("all_area") != 0, F.lit(100.0) * gap / F.abs(F.col("all_area"))).alias("gap_pct")))

@@ -137,3 +137,29 @@ def test_grouped_fit_matches_closed_forms_and_isolates_failures(spark):
     assert len(exp) == 3 * 3 * 12
     for r in exp:
         assert got[(r.kpi, r.candidate_id, r.step)] == pytest.approx(r.yhat, rel=1e-9, abs=1e-6)
+
+
+def test_arima_interval_coverage_is_near_nominal():
+    rng = np.random.default_rng(21)
+    inside = 0
+    trials = 300
+    for _ in range(trials):
+        y = np.cumsum(rng.normal(0, 2.0, 61)) + 100
+        f = sarima.fit(y[:60], (0, 1, 0), (0, 0, 0, 12))
+        mean, se = sarima.forecast(f, 1)
+        inside += abs(y[60] - mean[0]) <= 1.959964 * se[0]
+    assert 0.90 <= inside / trials <= 0.985
+
+
+def test_trend_season_bounds_cover_near_nominal():
+    rng = np.random.default_rng(8)
+    days = _days(400)
+    inside = total = 0
+    for _ in range(20):
+        y = 30 + 2 * np.sin(2 * np.pi * days / 7) + rng.normal(0, 1.0, len(days))
+        f = TS.fit(days[:360], y[:360], None, TS.Spec(growth="flat", weekly="on", yearly="off", daily="off",
+                                                     interval_width=0.8, samples=400))
+        _, lo, up = TS.predict(f, days[360:], None, seed=int(rng.integers(1 << 30)))
+        inside += int(np.sum((y[360:] >= lo) & (y[360:] <= up)))
+        total += 40
+    assert 0.72 <= inside / total <= 0.88

@@ -55,14 +55,11 @@ def test_failing_series_do_not_change_healthy_results(spark):
     def run(rows, partitions):
         series = _daily(spark, rows)
         routed = (series.select(*keys).distinct()
-                  .withColumns({"split_fraction": F.lit(0.9), "holdout_align": F.lit("position"),
+                  .withColumns({"spec_id": F.lit(3), "split_fraction": F.lit(0.9), "holdout_align": F.lit("position"),
                                 "horizon": F.lit(30), "horizon_unit": F.lit("day"),
                                 "holidays_country": F.lit(None).cast("string")}))
-        options = F.array(F.struct(F.lit(0).alias("candidate_id"), F.lit(json.dumps(spec)).alias("_cand")),
-                          F.struct(F.lit(1).alias("candidate_id"),
-                                   F.lit(json.dumps({**spec, "mode": "additive"})).alias("_cand")))
-        cands = routed.select(*keys, F.inline(options))
-        scores = FC.backtest(series, routed, cands, keys, partitions=partitions)
+        spec_cands = {3: [(0, json.dumps(spec)), (1, json.dumps({**spec, "mode": "additive"}))]}
+        scores = FC.backtest(series, routed, spec_cands, keys, batch_size=1, partitions=partitions)
         return FC.failure_summary(scores, series.select(*keys).distinct(), keys), scores
 
     summary, scores = run(healthy + odd, 6)

@@ -1,9 +1,11 @@
 """Grouped model fits: backtest a grid, pick winners, refit and forecast.
 
 Fits run in ``applyInPandas`` tasks, one group per series and batch of
-candidates. A group holds the series' observed rows, the dates to predict
-and the candidates to fit, all as rows of one frame, so a series is shipped
-once per batch instead of once per candidate. The series are explicitly
+candidates. A group holds the series' observed rows and the dates to
+predict; the candidates themselves never become rows: each series carries
+only its spec id, and the candidates of every spec (a table bounded by the
+model grid, size-checked) travel with the fit function. A series is shipped
+once per batch of candidates, never once per candidate. The series are explicitly
 repartitioned on the group keys first: fits are small in bytes but heavy in
 CPU, and adaptive coalescing would otherwise pack them into a few tasks.
 
@@ -58,6 +60,21 @@ def candidate_json(cands: DataFrame, refit: bool = False) -> DataFrame:
     return cands.withColumn("_cand", F.to_json(F.struct(*fields)))
 
 
+def collect_spec_candidates(cands: DataFrame, max_rows: int = 100_000) -> dict[int, list[tuple[int, str]]]:
+    """Candidates per spec, ``{spec_id: [(candidate_id, settings json), ...]}``, for the fit tasks.
+
+    ``cands`` is :func:`candidate_json` over the expanded grid. The grid is a
+    dimension table; its size is checked before it is gathered.
+    """
+    rows = cands.select("spec_id", "candidate_id", "_cand").limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"model grid expands to more than {max_rows} candidates")
+    out: dict[int, list[tuple[int, str]]] = {}
+    for r in sorted(rows, key=lambda r: (r.spec_id, r.candidate_id)):
+        out.setdefault(int(r.spec_id), []).append((int(r.candidate_id), r._cand))
+    return out
+
+
 def _days(values) -> np.ndarray:
     return pd.to_datetime(pd.Series(values)).values.astype("datetime64[D]").astype(np.int64).astype(float)
 
@@ -116,20 +133,24 @@ def _fit_one(c: dict, obs: pd.DataFrame, tgt: pd.DataFrame, seed: int, history:
     return ds, *cols
 
 
-def _make_fit_fn(keys: list[str], history: bool, bounds: bool):
+def _make_fit_fn(keys: list[str], spec_cands: dict, batch_size: int, history: bool, bounds: bool):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         kind = pdf["_kind"]
         obs = pdf[kind == "obs"].sort_values("ds", kind="stable")
         tgt = pdf[kind == "tgt"].sort_values("step", kind="stable")
-        cands = pdf[kind == "cand"].sort_values("candidate_id")
+        head = pdf[kind == "spec"].iloc[0]
         key_vals = {k: pdf[k].iloc[0] for k in keys}
         seed = int(pdf["_seed"].iloc[0]) & 0x7FFFFFFF
+        cands = spec_cands.get(int(head["spec_id"]), [])
+        if pd.notna(head["candidate_id"]):
+            cands = [c for c in cands if c[0] == int(head["candidate_id"])]
+        else:
+            batch = int(head["_batch"])
+            cands = cands[batch * batch_size:(batch + 1) * batch_size]
         out = []
-        for _, row in cands.iterrows():
-            cid = int(row["candidate_id"])
-            c = json.loads(row["_cand"])
+        for cid, text in cands:
             try:
-                ds, step, yhat, lo, up, start = _fit_one(c, obs, tgt, seed + cid, history, bounds)
+                ds, step, yhat, lo, up, start = _fit_one(json.loads(text), obs, tgt, seed + cid, history, bounds)
                 frame = pd.DataFrame({"candidate_id": cid, "ds": ds, "step": step.astype("int32"),
                                       "yhat": yhat, "lower": lo, "upper": up, "startup": start,
                                       "error": None})
@@ -148,38 +169,51 @@ def _make_fit_fn(keys: list[str], history: bool, bounds: bool):
     return run
 
 
-def grouped_fit(obs: DataFrame, targets: DataFrame, candidates: DataFrame, keys: list[str],
-                history: bool = False, bounds: bool = True, batch_size: int = 4,
+def _holiday_col(df: DataFrame) -> list[str]:
+    return ["_holidays"] if "_holidays" in df.columns else []
+
+
+def grouped_fit(obs: DataFrame, targets: DataFrame, assignments: DataFrame, spec_cands: dict,
+                keys: list[str], history: bool = False, bounds: bool = True, batch_size: int = 4,
                 partitions: int | None = None) -> DataFrame:
-    """Fit every candidate of every series and predict its target dates.
+    """Fit the candidates of every series and predict its target dates.
 
     ``obs``: ``(keys, ds, y[, _holidays])`` rows to fit on.
     ``targets``: ``(keys, ds, step[, _holidays])`` future rows to predict, in step order.
-    ``candidates``: ``(keys, candidate_id, _cand)`` with ``_cand`` from :func:`candidate_json`.
+    ``assignments``: one row per series, ``(keys, spec_id[, candidate_id])``; with
+    ``candidate_id`` only that candidate is fitted, otherwise every candidate
+    of the spec in :func:`collect_spec_candidates` ``spec_cands``.
     Returns ``(keys, candidate_id, ds, step, yhat, lower, upper, startup, error)``;
     with ``history`` the observed dates are predicted too (step 0). A failed
     candidate gives one row with ``error`` set.
     """
     spark = obs.sparkSession
-    has_hol = "_holidays" in obs.columns
     hol_type = "array<string>"
-    cand = candidates.select(*keys, F.col("candidate_id").cast("int").alias("candidate_id"), "_cand",
-                             (F.col("candidate_id") / batch_size).cast("int").alias("_batch"))
-    batches = cand.select(*keys, "_batch").distinct()
+    only = "candidate_id" in assignments.columns
+    spec = assignments.select(*keys, F.col("spec_id").cast("long").alias("spec_id"),
+                              (F.col("candidate_id") if only else F.lit(None)).cast("int").alias("candidate_id"))
+    if only:
+        spec = spec.withColumn("_batch", F.lit(0))
+    else:
+        counts = spark.createDataFrame(
+            [(sid, (len(c) + batch_size - 1) // batch_size) for sid, c in spec_cands.items()] or [(-1, 0)],
+            "spec_id long, _batches int")
+        spec = (spec.join(F.broadcast(counts), "spec_id")
+                .withColumn("_batch", F.explode(F.sequence(F.lit(0), F.col("_batches") - 1))).drop("_batches"))
+    batches = spec.select(*keys, "_batch")
 
     def shape(df, kind):
         cols = {"_kind": F.lit(kind)}
-        for name, typ in (("ds", "date"), ("y", "double"), ("step", "int"), ("candidate_id", "int"),
-                          ("_cand", "string"), ("_holidays", hol_type)):
+        for name, typ in (("ds", "date"), ("y", "double"), ("step", "int"), ("spec_id", "long"),
+                          ("candidate_id", "int"), ("_holidays", hol_type)):
             if name not in df.columns:
                 cols[name] = F.lit(None).cast(typ)
         return df.withColumns(cols).select(*keys, "_batch", "_kind", "ds", "y", F.col("step").cast("int"),
-                                           "candidate_id", "_cand", F.col("_holidays").cast(hol_type))
+                                           "spec_id", "candidate_id", F.col("_holidays").cast(hol_type))
 
-    obs_rows = shape(obs.select(*keys, "ds", "y", *(["_holidays"] if has_hol else [])).join(batches, keys), "obs")
-    tgt_rows = shape(targets.select(*keys, "ds", "step", *(["_holidays"] if "_holidays" in targets.columns else []))
-                     .join(batches, keys), "tgt")
-    frame = obs_rows.unionByName(tgt_rows).unionByName(shape(cand, "cand"))
+    obs_rows = shape(obs.select(*keys, "ds", "y", *_holiday_col(obs)).join(batches, keys), "obs")
+    tgt_rows = shape(targets.select(*keys, "ds", "step", *_holiday_col(targets)).join(batches, keys), "tgt")
+    frame = obs_rows.unionByName(tgt_rows).unionByName(shape(spec, "spec"))
     frame = frame.withColumns({"_seed": F.xxhash64(*keys), "_gid": F.xxhash64(*keys, "_batch")})
     parts = partitions or max(spark.sparkContext.defaultParallelism * 4, 8)
     schema = StructType([obs.schema[k] for k in keys] + FIT_FIELDS)
@@ -188,7 +222,7 @@ def grouped_fit(obs: DataFrame, targets: DataFrame, candidates: DataFrame, keys:
     # satisfies the grouping, so the fit adds no second shuffle.
     return (frame.repartitionByRange(parts, "_gid")
             .groupBy("_gid", *keys, "_batch")
-            .applyInPandas(_make_fit_fn(keys, history, bounds), schema))
+            .applyInPandas(_make_fit_fn(keys, spec_cands, batch_size, history, bounds), schema))
 
 
 def attach_holidays(df: DataFrame, holidays: DataFrame | None, country_col: str = "holidays_country",
@@ -211,13 +245,13 @@ def future_dates(last_ds, step, unit_col):
     return F.when(unit_col == "month", F.add_months(F.trunc(last_ds, "MM"), step)).otherwise(F.date_add(last_ds, step))
 
 
-def backtest(series: DataFrame, routed: DataFrame, cands: DataFrame, keys: list[str],
+def backtest(series: DataFrame, routed: DataFrame, spec_cands: dict, keys: list[str],
              holidays: DataFrame | None = None, batch_size: int = 4,
              partitions: int | None = None) -> DataFrame:
     """Score every candidate of every series on its holdout.
 
     ``routed``: ``(keys, spec_id, split_fraction, holdout_align, horizon_unit,
-    holidays_country)`` per series. ``cands``: ``(keys, candidate_id, _cand)``.
+    holidays_country)`` per series; ``spec_cands`` from :func:`collect_spec_candidates`.
     Training is the first ``floor(f n)`` rows; each candidate forecasts the
     holdout length ahead of the training end and is paired with the holdout
     by position or date. Returns ``(keys, candidate_id, n_train, n_holdout,
@@ -242,7 +276,8 @@ def backtest(series: DataFrame, routed: DataFrame, cands: DataFrame, keys: list[
     targets = attach_holidays(targets, holidays)
     fits = grouped_fit(train.select(*keys, "ds", "y", "_holidays"),
                        targets.select(*keys, "ds", "step", "_holidays"),
-                       cands, keys, history=False, bounds=False, batch_size=batch_size, partitions=partitions)
+                       routed.select(*keys, "spec_id"), spec_cands, keys, history=False, bounds=False,
+                       batch_size=batch_size, partitions=partitions)
     # Scoring reads the fits three times; materialise them once in the checkpoint folder.
     return score_forecasts(cut_lineage(fits), hold, sizes, keys)
 
@@ -263,17 +298,17 @@ def score_forecasts(fits: DataFrame, hold: DataFrame, sizes: DataFrame, keys: li
                     F.when(F.col("error").isNull(), F.col("smape")).alias("smape"), "error"))
 
 
-def refit(series: DataFrame, winners: DataFrame, routed: DataFrame, cands: DataFrame, keys: list[str],
+def refit(series: DataFrame, winners: DataFrame, routed: DataFrame, spec_cands: dict, keys: list[str],
           holidays: DataFrame | None = None, horizon_col: str = "horizon", bounds: bool = True,
           partitions: int | None = None, materialize: bool = True) -> DataFrame:
     """Refit each series' winning candidate on all rows and predict history plus horizon.
 
-    ``winners``: ``(keys, candidate_id, ...)``; ``cands`` must hold the refit
-    settings (see :func:`candidate_json` with ``refit``). Returns the rows of
+    ``winners``: ``(keys, candidate_id, ...)``; ``spec_cands`` must hold the
+    refit settings (see :func:`candidate_json` with ``refit``). Returns the rows of
     :func:`grouped_fit` with ``history``, materialised in the checkpoint
     folder unless ``materialize`` is false.
     """
-    win = winners.select(*keys, "candidate_id").join(cands, [*keys, "candidate_id"])
+    win = winners.select(*keys, "candidate_id").join(routed.select(*keys, "spec_id"), keys)
     obs = attach_holidays(series.select(*keys, "ds", "y").join(
         routed.select(*keys, "holidays_country"), keys), holidays)
     last = (series.groupBy(*keys).agg(F.max("ds").alias("_last"))
@@ -285,11 +320,11 @@ def refit(series: DataFrame, winners: DataFrame, routed: DataFrame, cands: DataF
     targets = attach_holidays(targets, holidays)
     fits = grouped_fit(obs.join(winners.select(*keys), keys).select(*keys, "ds", "y", "_holidays"),
                        targets.select(*keys, "ds", "step", "_holidays"),
-                       win, keys, history=True, bounds=bounds, batch_size=1, partitions=partitions)
+                       win, spec_cands, keys, history=True, bounds=bounds, partitions=partitions)
     return cut_lineage(fits) if materialize else fits
 
 
-def holdout_coverage(series: DataFrame, winners: DataFrame, routed: DataFrame, cands: DataFrame,
+def holdout_coverage(series: DataFrame, winners: DataFrame, routed: DataFrame, spec_cands: dict,
                      keys: list[str], holidays: DataFrame | None = None) -> DataFrame:
     """Refit each winner on the training part and count holdout actuals inside its bounds.
 
@@ -305,7 +340,7 @@ def holdout_coverage(series: DataFrame, winners: DataFrame, routed: DataFrame, c
     hold = sp.where(F.col("_pos") >= F.col("_nt")).select(*keys, (F.col("_pos") - F.col("_nt") + 1).alias("step"), "y")
     m = hold.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("_m"))
     r = routed.join(m, keys).withColumn("_h", F.col("_m"))
-    fits = refit(train, winners.join(m, keys).select(*keys, "candidate_id"), r, cands, keys, holidays,
+    fits = refit(train, winners.join(m, keys).select(*keys, "candidate_id"), r, spec_cands, keys, holidays,
                  horizon_col="_h")
     fut = fits.where((F.col("step") > 0) & F.col("error").isNull()).select(*keys, "step", "lower", "upper")
     pairs = hold.join(fut, [*keys, "step"])

@@ -81,10 +81,3 @@ def spec_candidates(grid: DataFrame) -> DataFrame:
     """Every spec's settings joined to its expanded candidates: one row per (spec, candidate)."""
     settings = grid.drop(*AXES, "job", "breakdown", "kategori", "area")
     return param_grid_expand(grid).join(settings, "spec_id")
-
-
-def series_candidates(routed: DataFrame, grid: DataFrame, keys: list[str],
-                      max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """One row per (series, candidate) with the candidate's parameters and spec settings."""
-    cands = broadcast_if_small(spec_candidates(grid), max_broadcast_rows)
-    return routed.select(*keys, "spec_id").where(F.col("spec_id").isNotNull()).join(cands, "spec_id")

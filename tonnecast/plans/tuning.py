@@ -29,10 +29,16 @@ def routed_specs(series_keys: DataFrame, grid: DataFrame, keys: list[str], job:
 
 def model_inputs(series: DataFrame, grid: DataFrame, keys: list[str], job: str, refit: bool = False,
                  kpi_col: str = "kpi"):
-    """``(routed, candidates)`` for a series table and the grid rows of ``job``."""
+    """``(routed, spec candidates)`` for a series table and the grid rows of ``job``.
+
+    ``routed`` has one row per series with its spec and settings; the spec
+    candidates are the bounded ``{spec_id: [(candidate_id, settings)]}`` map
+    that the fit tasks carry (see :func:`~tonnecast.operators.forecasting.grouped_fit`).
+    """
     routed = routed_specs(series.select(*keys).distinct(), grid, keys, job, kpi_col)
-    cands = FC.candidate_json(G.series_candidates(routed.select(*keys, "spec_id"), grid, keys), refit=refit)
-    return routed, cands.select(*keys, "candidate_id", "_cand")
+    specs = grid.where(F.col("job") == job)
+    cands = FC.collect_spec_candidates(FC.candidate_json(G.spec_candidates(specs), refit=refit))
+    return routed, cands
 
 
 def _monthly(spark: SparkSession, data_dir: str):
@@ -66,9 +72,9 @@ def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each KPI's winner refitted on all rows: history plus 12 months with bounds."""
     series, grid = _monthly(spark, data_dir)
-    routed, _ = model_inputs(series, grid, KEYS, "monthly")
+    routed, cands = model_inputs(series, grid, KEYS, "monthly")
     _, refit_cands = model_inputs(series, grid, KEYS, "monthly", refit=True)
-    scores = FC.backtest(series, routed, model_inputs(series, grid, KEYS, "monthly")[1], KEYS)
+    scores = FC.backtest(series, routed, cands, KEYS)
     winners = scoring.best_candidate(scores, KEYS)
     fits = FC.refit(series, winners, routed, refit_cands, KEYS)
     return fits.where(F.col("error").isNull()).select("kpi", "ds", "candidate_id", "yhat", "lower", "upper")
@@ -87,7 +93,7 @@ def _sarima_winners(spark: SparkSession, data_dir: str):
     series, grid = _monthly(spark, data_dir)
     routed, cands = model_inputs(series, grid, KEYS, "monthly")
     routed = routed.where(F.col("model") == "sarima")
-    winners = scoring.best_candidate(FC.backtest(series, routed, cands.join(routed.select(*KEYS), KEYS), KEYS), KEYS)
+    winners = scoring.best_candidate(FC.backtest(series, routed, cands, KEYS), KEYS)
     return series, routed, cands, winners
 
 
@@ -119,8 +125,8 @@ def trend_season_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     series, grid = _monthly(spark, data_dir)
     routed, cands = model_inputs(series, grid, KEYS, "monthly", refit=True)
     routed = routed.where(F.col("model") == "trend_season")
-    first = cands.where(F.col("candidate_id") == 0).join(routed.select(*KEYS), KEYS)
-    fits = FC.refit(series, first.select(*KEYS, "candidate_id"), routed, cands, KEYS)
+    first = routed.select(*KEYS, F.lit(0).alias("candidate_id"))
+    fits = FC.refit(series, first, routed, cands, KEYS)
     return (fits.where(F.col("error").isNull())
             .join(routed.select(*KEYS, F.col("interval_width").alias("width")), KEYS)
             .select("kpi", "ds", "step", "yhat", "lower", "upper", "width"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tonnecast.session import job_folder
 from tonnecast.sources import ingest, tables
 
 KEYS = ["kpi"]
+log = logging.getLogger(__name__)
 
 
 def kpi_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +134,8 @@ FROM s
 def kpi_facts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag invalid KPI facts, write clean and quarantined rows, and return all flagged rows."""
     path = job_folder(spark, "kpi_facts_ingest", "current")
-    ingest.write_flagged(ingest.flag_kpi_facts(tables.kpi_facts(spark, data_dir)), path)
+    counts = ingest.write_flagged(ingest.flag_kpi_facts(tables.kpi_facts(spark, data_dir)), path)
+    log.info("kpi facts ingested: rows per reason %s", counts)
     return ingest.read_flagged(spark, path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tonnecast.session import job_folder
 from tonnecast.sources import ingest, tables
 
 KEYS = ["kategori", "area"]
+log = logging.getLogger(__name__)
 
 ALL_AREA_TOTALS_SQL = f"""
 SELECT kategori, 'All Area' AS area, day AS ds, sum(coalesce(tonase, 0.0)) AS y
@@ -65,7 +67,8 @@ SELECT tanggal, 'Plan', kategori, 'All Area', {round_sql('sum(coalesce(tonase, 0
 def production_facts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and flag raw tickets, write clean and quarantined rows, return all flagged rows."""
     path = job_folder(spark, "production_facts_ingest", "current")
-    ingest.write_flagged(ingest.flag_production_facts(tables.production_facts(spark, data_dir)), path)
+    counts = ingest.write_flagged(ingest.flag_production_facts(tables.production_facts(spark, data_dir)), path)
+    log.info("tickets ingested: rows per reason %s", counts)
     return ingest.read_flagged(spark, path)
 
 

@@ -51,7 +51,9 @@ def _overwrite_months(df: DataFrame, root: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.withColumn("month", F.trunc("ds", "MM")).write.mode("overwrite").partitionBy("month").parquet(f"{root}/data")
+        # One writer per month keeps each rewritten partition to a few files.
+        (df.withColumn("month", F.trunc("ds", "MM")).repartition("month")
+         .write.mode("overwrite").partitionBy("month").parquet(f"{root}/data"))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -144,5 +144,6 @@ def area_label_audit(facts: DataFrame) -> DataFrame:
     cond = ((F.col("field") == F.col("kfield"))
             & (normalized_label(F.col("raw")) == F.lower(F.col("canonical")))
             & (F.col("raw") != F.col("canonical")))
+    # The known labels are a literal table of seven rows.
     return (raw.join(F.broadcast(known_df), cond, "inner")
             .select("field", "raw", "canonical", "rows"))

@@ -198,6 +198,7 @@ def grouped_fit(obs: DataFrame, targets: DataFrame, assignments: DataFrame, spec
         counts = spark.createDataFrame(
             [(sid, (len(c) + batch_size - 1) // batch_size) for sid, c in spec_cands.items()] or [(-1, 0)],
             "spec_id long, _batches int")
+        # One row per spec of the grid, whose size was checked when it was collected.
         spec = (spec.join(F.broadcast(counts), "spec_id")
                 .withColumn("_batch", F.explode(F.sequence(F.lit(0), F.col("_batches") - 1))).drop("_batches"))
     batches = spec.select(*keys, "_batch")

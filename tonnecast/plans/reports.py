@@ -40,6 +40,17 @@ def _require_columns(df: DataFrame, schema) -> None:
         raise ValueError(f"report lacks required columns {missing}")
 
 
+def _log_failures(failures: DataFrame, label: str, keys: tuple[str, ...], sample: int = 20) -> None:
+    """Log how many series have no model, with the first few and their messages."""
+    failures = failures.persist()
+    total = failures.count()
+    if total:
+        log.warning("%d series have no model; first %d:", total, min(total, sample))
+        for row in failures.limit(sample).collect():
+            log.warning("no model for " + label + ": %s", *[row[k] for k in keys], row["message"])
+    failures.unpersist()
+
+
 def fit_failures(scores: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:
     """Series with no winning candidate, with the first failure message."""
     first_err = F.min_by("error", "candidate_id")
@@ -87,8 +98,7 @@ def monthly_kpi_report(spark: SparkSession, data_dir: str, target: str | None =
     """
     facts = tables.kpi_facts(spark, data_dir)
     report, failures = monthly_report_rows(facts, tables.model_grid(spark, data_dir), run_ts=run_ts)
-    for row in failures.collect():
-        log.warning("no model for KPI %s: %s", row["kpi"], row["message"])
+    _log_failures(failures, "KPI %s", ("kpi",))
     target = target or job_folder(spark, "monthly_kpi_report", "table")
     staged = job_folder(spark, "monthly_kpi_report", "candidate")
     report.write.mode("overwrite").parquet(staged)
@@ -203,8 +213,7 @@ def daily_production_report(spark: SparkSession, data_dir: str, target: str | No
     log.info("daily report: %d ticket rows have a day that does not parse", bad_days)
     report, failures = daily_report_rows(facts, tables.model_grid(spark, data_dir),
                                          tables.holiday_calendar(spark, data_dir), run_ts)
-    for row in failures.collect():
-        log.warning("no model for %s / %s: %s", row["kategori"], row["area"], row["message"])
+    _log_failures(failures, "%s / %s", ("kategori", "area"))
     target = target or job_folder(spark, "daily_production_report", "table")
     written = sinks.replace_report_table(report, target)
     log.info("daily report: %d rows written", written)

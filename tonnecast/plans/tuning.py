@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tonnecast.operators import forecasting as FC
 from tonnecast.operators import grid as G
 from tonnecast.operators import scoring
+from tonnecast.operators.util import broadcast_if_small
 from tonnecast.operators import series as S
 from tonnecast.session import cut_lineage
 from tonnecast.sources import tables
@@ -23,7 +24,7 @@ def routed_specs(series_keys: DataFrame, grid: DataFrame, keys: list[str], job:
         routed = G.route_daily_series(series_keys, grid, job)
     else:
         routed = G.route_monthly_series(series_keys.select(*keys).distinct(), grid, kpi_col, job)
-    settings = F.broadcast(grid.select("spec_id", "model", *ROUTE_FIELDS))
+    settings = broadcast_if_small(grid.select("spec_id", "model", *ROUTE_FIELDS), 100_000)
     return routed.where(F.col("spec_id").isNotNull()).join(settings, "spec_id")
 
 

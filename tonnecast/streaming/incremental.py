@@ -92,6 +92,7 @@ def merge_new_tickets(facts: DataFrame, root: str, new_cut: dt.datetime,
     delta = S.daily_area_sums(batch, start, as_of).where(F.col("area").isNotNull())
     touched = delta.select(F.trunc("ds", "MM").alias("_m")).distinct()
     stored = read_area_series(spark, root)
+    # Touched months number at most one per calendar month of the data.
     months = (stored.join(F.broadcast(touched), F.trunc("ds", "MM") == F.col("_m"), "left_semi")
               .unionByName(delta.select("kategori", "area", "ds", "y"))
               .groupBy("kategori", "area", "ds").agg(F.sum("y").alias("y"))
@@ -134,6 +135,7 @@ def refresh_kpi_series(facts: DataFrame, root: str) -> DataFrame:
                                                   ["kpi", "report_date"], "left_semi"))
     months = touched.select(F.trunc("ds", "MM").alias("_m")).distinct()
     stored = read_stored(spark, root, KPI_SERIES_SCHEMA)
+    # Touched months number at most one per calendar month of the data.
     kept = (stored.join(F.broadcast(months), F.trunc("ds", "MM") == F.col("_m"), "left_semi")
             .join(touched, ["kpi", "ds"], "left_anti"))
     newest = actual.agg(F.max("last_updated")).first()[0]

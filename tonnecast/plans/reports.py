@@ -19,6 +19,7 @@ from tonnecast.functions import labels as L
 from tonnecast.functions import parse_day, round_half_even
 from tonnecast.operators import forecasting as FC
 from tonnecast.operators import reshape, scoring
+from tonnecast.operators.reconcile import reconcile
 from tonnecast.operators import series as S
 from tonnecast.plans.tuning import model_inputs
 from tonnecast.session import cut_lineage, job_folder
@@ -272,13 +273,9 @@ def area_forecast_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """
     facts = tables.production_facts(spark, data_dir)
     report, _ = daily_report_rows(facts, tables.model_grid(spark, data_dir), tables.holiday_calendar(spark, data_dir))
-    fc = cut_lineage(report.where(F.col("jenis") == L.DAILY_FORECAST))
-    areas = (fc.where(F.col("loc_src_Area_Name") != L.ALL_AREA)
-             .groupBy("kategori", "tanggal").agg(F.sum("tonase").alias("area_sum"),
-                                                 F.count(F.lit(1)).alias("areas")))
-    total = fc.where(F.col("loc_src_Area_Name") == L.ALL_AREA).select("kategori", "tanggal",
-                                                                       F.col("tonase").alias("all_area"))
-    gap = F.col("area_sum") - F.col("all_area")
-    return (areas.join(total, ["kategori", "tanggal"])
-            .select("kategori", F.col("tanggal").alias("ds"), "areas", "area_sum", "all_area", gap.alias("gap"),
-                    F.when(F.col("all_area") != 0, F.lit(100.0) * gap / F.abs(F.col("all_area"))).alias("gap_pct")))
+    fc = cut_lineage(report.where(F.col("jenis") == L.DAILY_FORECAST)
+                     .select("kategori", F.col("tanggal").alias("ds"), "loc_src_Area_Name", "tonase"))
+    out = reconcile(fc.where(F.col("loc_src_Area_Name") != L.ALL_AREA),
+                    fc.where(F.col("loc_src_Area_Name") == L.ALL_AREA), ["kategori", "ds"], "tonase")
+    return out.select("kategori", "ds", F.col("parts").alias("areas"), F.col("part_sum").alias("area_sum"),
+                      F.col("total").alias("all_area"), "gap", "gap_pct")

@@ -70,3 +70,38 @@ def test_failing_series_do_not_change_healthy_results(spark):
     alone = {(r.area, r.candidate_id): r.smape for r in run(healthy, 3)[1].collect()}
     mixed = {(r.area, r.candidate_id): r.smape for r in scores.where(F.col("area").isin("A", "B")).collect()}
     assert alone == mixed
+
+
+def test_holdout_coverage_matches_kernel_per_series(spark):
+    from statistics import NormalDist
+
+    from tonnecast.models import sarima
+
+    # Made-up monthly random walks; the random-walk model is the true one, so about 95% of holdout
+    # actuals should fall inside its 95% bounds.
+    rng = np.random.default_rng(5)
+    months = [dt.date(2010 + i // 12, i % 12 + 1, 1) for i in range(120)]
+    lengths = {f"k{i}": int(n) for i, n in enumerate(rng.integers(40, 121, 30))}
+    data = {k: np.cumsum(rng.normal(0, 3.0, n)) + 100 for k, n in lengths.items()}
+    rows = [(k, months[i], float(v)) for k, ys in data.items() for i, v in enumerate(ys)]
+    series = spark.createDataFrame(rows, "kpi string, ds date, y double")
+    routed = (series.select("kpi").distinct()
+              .withColumns({"spec_id": F.lit(7), "split_fraction": F.lit(0.8), "holdout_align": F.lit("position"),
+                            "horizon": F.lit(12), "horizon_unit": F.lit("month"), "interval_width": F.lit(0.95),
+                            "holidays_country": F.lit(None).cast("string")}))
+    spec = {"model": "sarima", "p": 0, "d": 1, "q": 0, "sp": 0, "sd": 0, "sq": 0, "s": 12, "interval_width": 0.95}
+    winners = series.select("kpi").distinct().withColumn("candidate_id", F.lit(0))
+    got = {r.kpi: r for r in FC.holdout_coverage(series, winners, routed, {7: [(0, json.dumps(spec))]},
+                                                 ["kpi"]).collect()}
+    assert set(got) == set(data)
+    z = NormalDist().inv_cdf(0.975)
+    inside = total = 0
+    for k, ys in data.items():
+        nt = int(np.floor(0.8 * len(ys)))
+        mean, se = sarima.forecast(sarima.fit(ys[:nt], (0, 1, 0), (0, 0, 0, 12)), len(ys) - nt)
+        want = int(np.sum(np.abs(ys[nt:] - mean) <= z * se))
+        assert got[k].n_holdout == len(ys) - nt and got[k].inside == want, k
+        assert got[k].width == 0.95
+        inside += want
+        total += len(ys) - nt
+    assert 0.85 <= inside / total <= 1.0

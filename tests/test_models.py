@@ -163,3 +163,20 @@ def test_trend_season_bounds_cover_near_nominal():
         inside += int(np.sum((y[360:] >= lo) & (y[360:] <= up)))
         total += 40
     assert 0.72 <= inside / total <= 0.88
+
+
+def test_trend_gram_matches_dense_products():
+    from tonnecast.models.trend_season import _TrendGram, _knots, _trend_design
+
+    rng = np.random.default_rng(4)
+    for n in (3, 40, 900):
+        # Repeated days included: two rows may share a time.
+        days = np.sort(rng.integers(0, 2 * n, n)).astype(float)
+        t = (days - days.min()) / (days.max() - days.min())
+        for growth, cps in (("linear", 0), ("linear", 25), ("linear", 150), ("flat", 25)):
+            knots = _knots(t, TS.Spec(growth=growth, n_changepoints=cps))
+            A = _trend_design(t, knots, growth)
+            g = _TrendGram(t, knots, growth)
+            w, Z = rng.random(n), rng.normal(size=(n, 5))
+            np.testing.assert_allclose(g.gram(w), A.T @ (w[:, None] * A), rtol=1e-11, atol=1e-11)
+            np.testing.assert_allclose(g.cross(w, Z), A.T @ (w[:, None] * Z), rtol=1e-11, atol=1e-11)

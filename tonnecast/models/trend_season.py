@@ -125,6 +125,59 @@ def _features(days, holidays, blocks, holiday_names):
     return np.hstack(parts) if parts else np.zeros((len(days), 0))
 
 
+class _TrendGram:
+    """Weighted products with the trend design ``[t, 1, (t - s_j)+]`` without forming them densely.
+
+    ``t`` is sorted and so are the knots ``s``; a hinge column is zero up to
+    its knot, so each product is a suffix sum from the knot's first row:
+    ``Σ w (t - s_j)(t - s_k) = S2 - (s_j + s_k) S1 + s_j s_k S0`` over rows
+    past the later knot, where ``Sp = Σ w t^p``. This takes O(n K + K²)
+    instead of O(n K²) for K knots.
+    """
+
+    def __init__(self, t: np.ndarray, knots: np.ndarray, growth: str):
+        self.t, self.knots, self.flat = t, knots, growth == "flat"
+        self.first = np.searchsorted(t, knots, side="right")
+
+    def _suffix(self, v: np.ndarray) -> np.ndarray:
+        """``Σ_{i >= first_j} v_i`` for every knot j (rows of ``v`` summed)."""
+        tail = np.cumsum(v[::-1], axis=0)[::-1]
+        tail = np.concatenate([tail, np.zeros((1,) + v.shape[1:])])
+        return tail[self.first]
+
+    def gram(self, w: np.ndarray) -> np.ndarray:
+        """``A' diag(w) A``."""
+        if self.flat:
+            return np.array([[w.sum()]])
+        t, s = self.t, self.knots
+        wt = w * t
+        p = np.stack([w, wt, wt * t], axis=1)
+        tot = p.sum(axis=0)
+        k = len(s)
+        out = np.empty((k + 2, k + 2))
+        out[0, 0], out[0, 1], out[1, 1] = tot[2], tot[1], tot[0]
+        if k:
+            s0, s1, s2 = self._suffix(p).T
+            out[0, 2:] = s2 - s * s1
+            out[1, 2:] = s1 - s * s0
+            later = np.maximum.outer(np.arange(k), np.arange(k))
+            out[2:, 2:] = s2[later] - np.add.outer(s, s) * s1[later] + np.multiply.outer(s, s) * s0[later]
+        iu = np.tril_indices(k + 2, -1)
+        out[iu] = out.T[iu]
+        return out
+
+    def cross(self, w: np.ndarray, Z: np.ndarray) -> np.ndarray:
+        """``A' diag(w) Z`` for a matrix ``Z`` (rows as in ``t``)."""
+        wz = w[:, None] * Z
+        if self.flat:
+            return wz.sum(axis=0)[None, :]
+        wtz = self.t[:, None] * wz
+        rows = [wtz.sum(axis=0), wz.sum(axis=0)]
+        if len(self.knots):
+            rows.append(self._suffix(wtz) - self.knots[:, None] * self._suffix(wz))
+        return np.vstack(rows)
+
+
 def _trend_design(t: np.ndarray, knots: np.ndarray, growth: str) -> np.ndarray:
     if growth == "flat":
         return np.ones((len(t), 1))
@@ -177,6 +230,9 @@ def fit(days, y, holidays=None, spec: Spec | None = None, max_iter: int = 200, t
     beta = np.zeros(X.shape[1])
     mult = spec.mode == "multiplicative"
     n = len(ys)
+    n_par = n_tr + X.shape[1]
+    ones = np.ones(n)
+    trend = _TrendGram(t, knots, spec.growth)
 
     def mean_of(theta_t, beta):
         g = A @ theta_t
@@ -200,10 +256,18 @@ def fit(days, y, holidays=None, spec: Spec | None = None, max_iter: int = 200, t
     prev = np.inf
     iterations = 0
     for _ in range(max_iter):
-        if mult:
-            J = np.hstack([A * (1.0 + s)[:, None], X * g[:, None]])
-        else:
-            J = np.hstack([A, X])
+        # Normal equations of the Jacobian [A u, X v]: u = 1 + s, v = g (multiplicative),
+        # u = v = 1 (additive).
+        u = (1.0 + s) if mult else ones
+        v = g if mult else ones
+        r = ys - mu
+        Xv = X * v[:, None]
+        lhs = np.empty((n_par, n_par))
+        lhs[:n_tr, :n_tr] = trend.gram(u * u)
+        lhs[:n_tr, n_tr:] = trend.cross(u, Xv)
+        lhs[n_tr:, :n_tr] = lhs[:n_tr, n_tr:].T
+        lhs[n_tr:, n_tr:] = Xv.T @ Xv
+        jr = np.r_[trend.cross(u * r, ones[:, None])[:, 0], Xv.T @ r]
         theta = np.r_[theta_t, beta]
         # Reweighted ridge step on 0.5|r|² + σ²·penalty: the Gaussian priors are ridge terms
         # and the smoothed Laplace prior on δ is majorised by a ridge of weight 1/sqrt(δ² + eps²),
@@ -219,9 +283,8 @@ def fit(days, y, holidays=None, spec: Spec | None = None, max_iter: int = 200, t
             grad[2:n_tr] = curv[2:n_tr] * theta_t[2:]
         curv[n_tr:] = sigma2 / prior_beta ** 2
         grad[n_tr:] = curv[n_tr:] * beta
-        lhs = J.T @ J
         lhs[np.diag_indices_from(lhs)] += curv + 1e-10 * (1.0 + np.trace(lhs) / len(theta))
-        rhs = J.T @ (ys - mu) - grad
+        rhs = jr - grad
         try:
             step = np.linalg.solve(lhs, rhs)
         except np.linalg.LinAlgError:

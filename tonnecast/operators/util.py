@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Size checks already made in this process, by the semantic hash of the checked plan.
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+# Size checks already made in this process, by the checked plan and the files it reads.
+_SIZE_CHECKS: dict[tuple, bool] = {}
 
 
-def _plan_key(df: DataFrame) -> int | None:
+def _plan_key(df: DataFrame) -> tuple | None:
+    """The semantic hash of ``df``'s plan and its input files; rewritten inputs give a new key."""
     try:
-        return int(df._jdf.queryExecution().analyzed().semanticHash())
+        return int(df._jdf.queryExecution().analyzed().semanticHash()), tuple(sorted(df.inputFiles()))
     except Exception:
         return None
 
@@ -20,8 +21,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast-hint ``df`` only when its row count is at most ``max_rows``.
 
     The count is one cheap job over a dimension table (remembered for an
-    identical plan); above the bound the frame is returned unchanged so the
-    join falls back to a shuffle join.
+    identical plan over the same files); above the bound the frame is
+    returned unchanged so the join falls back to a shuffle join.
     """
     key = _plan_key(df)
     small = _SIZE_CHECKS.get((key, max_rows)) if key is not None else None

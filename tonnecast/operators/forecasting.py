@@ -46,8 +46,8 @@ FIT_FIELDS = [
 ]
 
 
-def candidate_json(cands: DataFrame, refit: bool = False) -> DataFrame:
-    """Pack each candidate's settings into one JSON text column ``_cand``.
+def candidate_json(cands: DataFrame, refit: bool = False, name: str = "_cand") -> DataFrame:
+    """Pack each candidate's settings into one JSON text column ``name``.
 
     With ``refit`` the spec's refit Fourier order, when set, replaces the
     tuning one.
@@ -57,7 +57,7 @@ def candidate_json(cands: DataFrame, refit: bool = False) -> DataFrame:
         order = F.coalesce(F.col("refit_fourier_order"), F.col("fourier_order"))
     fields = [(F.col(c) if c != "fourier_order" else order).alias(c) for c in CANDIDATE_FIELDS if c in cands.columns
               or c == "fourier_order"]
-    return cands.withColumn("_cand", F.to_json(F.struct(*fields)))
+    return cands.withColumn(name, F.to_json(F.struct(*fields)))
 
 
 def collect_spec_candidates(cands: DataFrame, max_rows: int = 100_000) -> dict[int, list[tuple[int, str]]]:
@@ -66,12 +66,18 @@ def collect_spec_candidates(cands: DataFrame, max_rows: int = 100_000) -> dict[i
     ``cands`` is :func:`candidate_json` over the expanded grid. The grid is a
     dimension table; its size is checked before it is gathered.
     """
-    rows = cands.select("spec_id", "candidate_id", "_cand").limit(max_rows + 1).collect()
+    return collect_candidate_sets(cands, ["_cand"], max_rows)[0]
+
+
+def collect_candidate_sets(cands: DataFrame, columns: list[str], max_rows: int = 100_000) -> list[dict]:
+    """One :func:`collect_spec_candidates` map per JSON column of ``cands``, gathered in one job."""
+    rows = cands.select("spec_id", "candidate_id", *columns).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"model grid expands to more than {max_rows} candidates")
-    out: dict[int, list[tuple[int, str]]] = {}
+    out: list[dict[int, list[tuple[int, str]]]] = [{} for _ in columns]
     for r in sorted(rows, key=lambda r: (r.spec_id, r.candidate_id)):
-        out.setdefault(int(r.spec_id), []).append((int(r.candidate_id), r._cand))
+        for m, c in zip(out, columns):
+            m.setdefault(int(r.spec_id), []).append((int(r.candidate_id), r[c]))
     return out
 
 

@@ -21,7 +21,7 @@ from tonnecast.operators import forecasting as FC
 from tonnecast.operators import reshape, scoring
 from tonnecast.operators.reconcile import reconcile
 from tonnecast.operators import series as S
-from tonnecast.plans.tuning import model_inputs
+from tonnecast.plans.tuning import model_and_refit_inputs, model_inputs
 from tonnecast.session import cut_lineage, job_folder
 from tonnecast.sources import schemas, sinks, tables
 
@@ -72,8 +72,7 @@ def monthly_report_rows(facts: DataFrame, grid: DataFrame, holidays: DataFrame |
     keys = MONTHLY_KEYS
     # The series feed the backtest, the refit and the actual rows: materialise them once.
     series = cut_lineage(S.kpi_monthly_series(facts))
-    routed, cands = model_inputs(series, grid, keys, "monthly")
-    _, refit_cands = model_inputs(series, grid, keys, "monthly", refit=True)
+    routed, cands, refit_cands = model_and_refit_inputs(series, grid, keys, "monthly")
     scores = FC.backtest(series, routed, cands, keys, holidays)
     winners = scoring.best_candidate(scores, keys)
     fits = FC.refit(series, winners, routed, refit_cands, keys, holidays)

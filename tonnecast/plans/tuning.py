@@ -42,6 +42,15 @@ def model_inputs(series: DataFrame, grid: DataFrame, keys: list[str], job: str,
     return routed, cands
 
 
+def model_and_refit_inputs(series: DataFrame, grid: DataFrame, keys: list[str], job: str, kpi_col: str = "kpi"):
+    """``(routed, tuning candidates, refit candidates)``; both candidate maps come from one job."""
+    routed = routed_specs(series.select(*keys).distinct(), grid, keys, job, kpi_col)
+    specs = G.spec_candidates(grid.where(F.col("job") == job))
+    both = FC.candidate_json(FC.candidate_json(specs), refit=True, name="_refit")
+    cands, refit_cands = FC.collect_candidate_sets(both, ["_cand", "_refit"])
+    return routed, cands, refit_cands
+
+
 def _monthly(spark: SparkSession, data_dir: str):
     series = cut_lineage(S.kpi_monthly_series(tables.kpi_facts(spark, data_dir)))
     grid = tables.model_grid(spark, data_dir)
@@ -73,8 +82,7 @@ def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each KPI's winner refitted on all rows: history plus 12 months with bounds."""
     series, grid = _monthly(spark, data_dir)
-    routed, cands = model_inputs(series, grid, KEYS, "monthly")
-    _, refit_cands = model_inputs(series, grid, KEYS, "monthly", refit=True)
+    routed, cands, refit_cands = model_and_refit_inputs(series, grid, KEYS, "monthly")
     scores = FC.backtest(series, routed, cands, KEYS)
     winners = scoring.best_candidate(scores, KEYS)
     fits = FC.refit(series, winners, routed, refit_cands, KEYS)
@@ -84,8 +92,7 @@ def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of holdout actuals inside the winner's bounds when refitted on the training part."""
     series, grid = _monthly(spark, data_dir)
-    routed, cands = model_inputs(series, grid, KEYS, "monthly")
-    _, refit_cands = model_inputs(series, grid, KEYS, "monthly", refit=True)
+    routed, cands, refit_cands = model_and_refit_inputs(series, grid, KEYS, "monthly")
     winners = scoring.best_candidate(FC.backtest(series, routed, cands, KEYS), KEYS)
     return FC.holdout_coverage(series, winners, routed, refit_cands, KEYS)
 

@@ -180,3 +180,23 @@ def test_trend_gram_matches_dense_products():
             w, Z = rng.random(n), rng.normal(size=(n, 5))
             np.testing.assert_allclose(g.gram(w), A.T @ (w[:, None] * A), rtol=1e-11, atol=1e-11)
             np.testing.assert_allclose(g.cross(w, Z), A.T @ (w[:, None] * Z), rtol=1e-11, atol=1e-11)
+
+
+def test_sarima_autocovariance_matches_psi_weight_sums():
+    rng = np.random.default_rng(12)
+    for _ in range(60):
+        phi, sphi = rng.uniform(-0.9, 0.9, 2) * rng.integers(0, 2, 2)
+        theta, stheta = rng.uniform(-2, 2, 2) * rng.integers(0, 2, 2)
+        s, nlags = int(rng.choice([1, 2, 4, 12])), int(rng.integers(1, 60))
+        ar, ma = sarima._ar_poly(phi, sphi, s), sarima._ma_poly(theta, stheta, s)
+        # ψ-weights of ma/ar by long division, long enough for 0.9^k to vanish.
+        k = 6000
+        psi = np.zeros(k)
+        for j in range(k):
+            acc = ma[j] if j < len(ma) else 0.0
+            for i in range(1, min(j, len(ar) - 1) + 1):
+                acc -= ar[i] * psi[j - i]
+            psi[j] = acc
+        brute = np.array([psi[: k - h] @ psi[h:] for h in range(nlags)])
+        got = sarima.sarima_acov(phi, theta, sphi, stheta, s, nlags)
+        np.testing.assert_allclose(got, brute, rtol=1e-9, atol=1e-9 * abs(brute[0]))

@@ -5,10 +5,10 @@ with each of p, q, P, Q in {0, 1}.
 
 The series is differenced first; the likelihood of the differenced series
 ``w`` is the exact Gaussian one, ``w ~ N(0, σ² R(params))``, where ``R`` is
-the Toeplitz autocorrelation of the ARMA part. Autocovariances come from
-the ARMA spectral density on an FFT grid sized to the AR decay, ``σ²`` is
-profiled out, and
-the remaining at most four parameters are found with Nelder-Mead. The AR
+the Toeplitz autocorrelation of the ARMA part. Autocovariances have a
+closed form (the convolution of a non-seasonal and a seasonal ARMA(1, 1)),
+``σ²`` is profiled out, and the remaining at most four parameters are found
+with Nelder-Mead. The AR
 part must be stationary for the exact likelihood to exist; the MA part is
 not restricted.
 
@@ -26,9 +26,6 @@ import numpy as np
 
 from tonnecast.models.optimize import nelder_mead
 
-# Longest FFT grid for autocovariances: exact to 1e-14 while the AR decay is below about 0.996.
-MAX_FFT = 8192
-
 @dataclass
 class SarimaFit:
     order: tuple
@@ -62,7 +59,10 @@ def apply_difference(y: np.ndarray, poly: np.ndarray) -> np.ndarray:
 def _seasonal_poly(a: float, b: float, s: int) -> np.ndarray:
     """Coefficients of ``(1 + aB)(1 + bB^s)``."""
     poly = np.zeros(s + 2)
-    poly[0], poly[1], poly[s], poly[s + 1] = 1.0, a, b, a * b
+    poly[0] = 1.0
+    poly[1] += a
+    poly[s] += b
+    poly[s + 1] += a * b
     return poly
 
 
@@ -74,30 +74,36 @@ def _ma_poly(theta: float, stheta: float, s: int) -> np.ndarray:
     return _seasonal_poly(theta, stheta, s)
 
 
-def arma_acov(ar: np.ndarray, ma: np.ndarray, nlags: int, decay: float = 0.0) -> np.ndarray:
-    """Autocovariances (unit innovation variance) of a stationary ARMA, lags 0..nlags-1.
+def sarima_acov(phi: float, theta: float, sphi: float, stheta: float, s: int, nlags: int) -> np.ndarray:
+    """Exact autocovariances (unit innovation variance) of ``(1 + θB)(1 + ΘB^s) / ((1 - φB)(1 - ΦB^s))``.
 
-    ``ar`` and ``ma`` are the polynomials ``1 - φ₁B - ...`` and ``1 + θ₁B + ...``;
-    ``decay`` is the largest modulus of the inverse AR roots. The spectral
-    density is inverted on an FFT grid long enough for the autocovariances
-    to fall below 1e-14 of their size before they wrap around, so the result
-    is exact to rounding (up to :data:`MAX_FFT` points, reached only near a
-    unit root).
+    The spectral density is the product of a non-seasonal and a seasonal
+    ARMA(1, 1), so the autocovariance is the convolution of their closed
+    forms ``g`` (lags 0, 1, 2, ...) and ``c`` (non-zero on multiples of s):
+    ``γ(h) = Σ_j c_|j| g_|h - js|``. Terms with ``js <= h`` are summed
+    directly; the two infinite tails are geometric series in ``Φφ^s``.
+    Requires ``|φ|, |Φ| < 1``; lags 0..nlags-1.
     """
-    span = 4 * nlags
-    if decay > 0:
-        span = max(span, nlags + int(np.ceil(np.log(1e-14) / np.log(decay))))
-    size = 256
-    while size < span and size < MAX_FFT:
-        size *= 2
-    a = np.fft.rfft(ar, size)
-    m = np.fft.rfft(ma, size)
-    return np.fft.irfft((m.real ** 2 + m.imag ** 2) / (a.real ** 2 + a.imag ** 2), size)[:nlags]
-
-
-def _decay(phi: float, sphi: float, s: int) -> float:
-    """Largest modulus of the inverse roots of ``(1 - φB)(1 - ΦB^s)``."""
-    return max(abs(phi), abs(sphi) ** (1.0 / s))
+    if nlags <= 0:
+        return np.zeros(0)
+    h = np.arange(nlags)
+    pw = phi ** np.arange(nlags + s)          # φ^0 .. φ^(nlags + s - 1)
+    g = np.empty(nlags)
+    g[0] = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
+    g1 = (1.0 + phi * theta) * (phi + theta) / (1.0 - phi * phi)
+    g[1:] = g1 * pw[:nlags - 1]
+    c0 = (1.0 + 2.0 * sphi * stheta + stheta * stheta) / (1.0 - sphi * sphi)
+    c1 = (1.0 + sphi * stheta) * (sphi + stheta) / (1.0 - sphi * sphi)
+    out = c0 * g
+    cj = c1
+    for shift in range(s, nlags, s):
+        out[shift:] += cj * g[:nlags - shift]
+        cj *= sphi
+    ratio = 1.0 - sphi * pw[s]
+    j0 = h // s + 1
+    later = (c1 * g1 / ratio) * sphi ** (j0 - 1) * pw[j0 * s - h - 1]
+    earlier = (c1 * g1 / ratio) * pw[h + s - 1]
+    return out + later + earlier
 
 
 def _unpack(x, p, q, sp, sq):
@@ -118,18 +124,28 @@ def _toeplitz(c: np.ndarray, m: int) -> np.ndarray:
     return c[_lag_index(m)]
 
 
-def _profile_nll(w: np.ndarray, ar: np.ndarray, ma: np.ndarray, decay: float) -> float:
+def _profile_nll(w: np.ndarray, acov: np.ndarray) -> float:
+    """Negative log-likelihood of ``w`` with ``σ²`` profiled out.
+
+    One Cholesky factor of ``[[R, w], [w', c]]`` gives both ``log det R``
+    and, in its last row, ``z = L⁻¹ w`` (that row does not depend on ``c``,
+    which only has to keep the matrix positive definite).
+    """
     m = len(w)
-    acov = arma_acov(ar, ma, m, decay)
+    border = np.empty((m + 1, m + 1))
+    border[:m, :m] = _toeplitz(acov, m)
+    border[m, :m] = w
+    border[:m, m] = w
+    border[m, m] = 1e250
     try:
-        chol = np.linalg.cholesky(_toeplitz(acov, m))
+        chol = np.linalg.cholesky(border)
     except np.linalg.LinAlgError:
         return np.inf
-    z = np.linalg.solve(chol, w)
+    z = chol[m, :m]
     sigma2 = z @ z / m
     if not np.isfinite(sigma2) or sigma2 <= 0:
         return np.inf
-    return 0.5 * m * np.log(sigma2) + np.sum(np.log(np.diag(chol)))
+    return 0.5 * m * np.log(sigma2) + np.sum(np.log(np.diag(chol)[:m]))
 
 
 def fit(y, order=(0, 0, 0), seasonal=(0, 0, 0, 12), max_evals: int = 400) -> SarimaFit:
@@ -154,15 +170,14 @@ def fit(y, order=(0, 0, 0), seasonal=(0, 0, 0, 12), max_evals: int = 400) -> Sar
         phi, theta, sphi, stheta = _unpack(x, p, q, sp, sq)
         if abs(phi) >= 0.999 or abs(sphi) >= 0.999 or abs(theta) > 20 or abs(stheta) > 20:
             return np.inf
-        return _profile_nll(ws, _ar_poly(phi, sphi, s), _ma_poly(theta, stheta, s), _decay(phi, sphi, s))
+        return _profile_nll(ws, sarima_acov(phi, theta, sphi, stheta, s, m))
 
     x0 = np.zeros(n_par)
     x, fval, _ = nelder_mead(nll, x0, step=0.2, max_evals=max_evals, xtol=1e-4, ftol=1e-7)
     if not np.isfinite(fval):
         raise ValueError("likelihood is not finite")
     phi, theta, sphi, stheta = _unpack(x, p, q, sp, sq)
-    ar, ma = _ar_poly(phi, sphi, s), _ma_poly(theta, stheta, s)
-    acov = arma_acov(ar, ma, m, _decay(phi, sphi, s))
+    acov = sarima_acov(phi, theta, sphi, stheta, s, m)
     chol = np.linalg.cholesky(_toeplitz(acov, m))
     z = np.linalg.solve(chol, ws)
     sigma2 = float(z @ z / m) * scale ** 2
@@ -173,14 +188,17 @@ def fit(y, order=(0, 0, 0), seasonal=(0, 0, 0, 12), max_evals: int = 400) -> Sar
 
 def _model_polys(f: SarimaFit):
     s = f.seasonal[3]
-    ar = _ar_poly(f.params["phi"], f.params["sphi"], s)
-    ma = _ma_poly(f.params["theta"], f.params["stheta"], s)
-    return ar, ma, _decay(f.params["phi"], f.params["sphi"], s)
+    return _ar_poly(f.params["phi"], f.params["sphi"], s), _ma_poly(f.params["theta"], f.params["stheta"], s)
+
+
+def _acov(f: SarimaFit, nlags: int) -> np.ndarray:
+    p = f.params
+    return sarima_acov(p["phi"], p["theta"], p["sphi"], p["stheta"], f.seasonal[3], nlags)
 
 
 def psi_weights(f: SarimaFit, k: int) -> np.ndarray:
     """First ``k`` ψ-weights of the integrated model ``θ(B)Θ(B^s) / (φ(B)Φ(B^s)δ(B))``."""
-    ar, ma, _ = _model_polys(f)
+    ar, ma = _model_polys(f)
     full_ar = np.convolve(ar, difference_poly(f.order[1], f.seasonal[1], f.seasonal[3]))
     psi = np.zeros(k)
     for j in range(k):
@@ -196,9 +214,8 @@ def forecast(f: SarimaFit, h: int):
     if h <= 0:
         return np.zeros(0), np.zeros(0)
     m = len(f.w)
-    ar, ma, decay = _model_polys(f)
     if f.sigma2 > 0:
-        acov = arma_acov(ar, ma, m + h, decay) * f.sigma2
+        acov = _acov(f, m + h) * f.sigma2
         gamma = _toeplitz(acov, m)
         sol = np.linalg.solve(gamma, f.w)
         # Covariance of w_{m+k} with w_1..w_m is acov[m + k - t] for t = 1..m.
@@ -238,9 +255,8 @@ def one_step_predictions(f: SarimaFit):
         startup[t] = True
     m = len(f.w)
     if m:
-        ar, ma, decay = _model_polys(f)
         if f.sigma2 > 0:
-            acov = arma_acov(ar, ma, m, decay)
+            acov = _acov(f, m)
             chol = np.linalg.cholesky(_toeplitz(acov, m))
             dvar = np.diag(chol) ** 2
             unit = chol / np.diag(chol)

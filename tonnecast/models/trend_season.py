@@ -355,6 +355,8 @@ def predict(f: TrendSeasonFit, days, holidays=None, seed: int = 0, with_bounds:
     tmax = t.max() if len(t) else 1.0
     rate = len(f.knots)
     scale = float(np.mean(np.abs(f.delta))) + 1e-8 if len(f.delta) else 0.0
+    # New slope changes fall after the history (t > 1), so they only move future rows.
+    t_future = t[future]
     for i in range(nsim):
         trend = g.copy()
         if f.spec.growth != "flat" and future.any() and rate > 0 and tmax > 1.0:
@@ -362,7 +364,7 @@ def predict(f: TrendSeasonFit, days, holidays=None, seed: int = 0, with_bounds:
             if n_new:
                 cps = rng.uniform(1.0, tmax, n_new)
                 deltas = rng.laplace(0.0, scale, n_new)
-                trend = trend + np.maximum(t[:, None] - cps[None, :], 0.0) @ deltas
+                trend[future] += np.maximum(t_future[:, None] - cps[None, :], 0.0) @ deltas
         mean = trend * (1.0 + s) if mult else trend + s
         sims[i] = (mean + rng.normal(0.0, f.sigma, len(days))) * f.y_scale
     lo_q = (1.0 - f.spec.interval_width) / 2.0

@@ -200,3 +200,8 @@ def test_sarima_autocovariance_matches_psi_weight_sums():
         brute = np.array([psi[: k - h] @ psi[h:] for h in range(nlags)])
         got = sarima.sarima_acov(phi, theta, sphi, stheta, s, nlags)
         np.testing.assert_allclose(got, brute, rtol=1e-9, atol=1e-9 * abs(brute[0]))
+
+
+def test_sarima_rejects_a_seasonal_period_below_one():
+    with pytest.raises(ValueError, match="seasonal period"):
+        sarima.fit(np.arange(40.0), (0, 1, 0), (1, 0, 0, 0))

@@ -152,6 +152,8 @@ def fit(y, order=(0, 0, 0), seasonal=(0, 0, 0, 12), max_evals: int = 400) -> Sar
     """Fit one seasonal ARIMA order to ``y`` (taken in order, gaps not filled)."""
     p, d, q = (int(v) for v in order)
     sp, sd, sq, s = (int(v) for v in seasonal)
+    if s < 1:
+        raise ValueError(f"seasonal period must be at least 1, got {s}")
     y = np.asarray(y, dtype=float)
     if not np.all(np.isfinite(y)):
         raise ValueError("series has non-finite values")

@@ -37,3 +37,31 @@ def test_daily_report_row_laws(spark, sf0001):
             assert counts[("Forecast", *key)] == r["count"] + 300
             assert counts[("Smape", *key)] == 1
     assert report.where(F.col("last_update") != F.lit(run_ts)).count() == 0
+
+
+def test_forecast_plan_gap_matches_report_rows(spark, sf0001):
+    facts = tables.production_facts(spark, sf0001)
+    report, _ = reports.daily_report_rows(facts, tables.model_grid(spark, sf0001),
+                                          tables.holiday_calendar(spark, sf0001))
+    rows = report.collect()
+    last, forecast, plan = {}, {}, {}
+    for r in rows:
+        key = (r.kategori, r.loc_src_Area_Name)
+        if r.jenis == L.DAILY_ACTUAL:
+            last[key] = max(last.get(key, r.tanggal), r.tanggal)
+    for r in rows:
+        key = (r.kategori, r.loc_src_Area_Name, r.tanggal)
+        if r.jenis == L.DAILY_FORECAST and key[:2] in last and r.tanggal > last[key[:2]]:
+            forecast[key] = r.tonase
+        elif r.jenis == L.DAILY_PLAN:
+            total, n = plan.get(key, (0.0, 0))
+            plan[key] = (total + (r.tonase or 0.0), n + 1)
+    want = {k: (f, *plan[k]) for k, f in forecast.items() if k in plan}
+    got = {(r.kategori, r.area, r.ds): r for r in reports.forecast_plan_gap(spark, sf0001).collect()}
+    assert want and set(got) == set(want)
+    for key, (f, p, n) in want.items():
+        r = got[key]
+        assert r.forecast == f and r.plan_rows == n
+        assert abs(r.plan - p) <= 1e-9 * max(1.0, abs(p))
+        assert abs(r.gap - (f - p)) <= 1e-9 * max(1.0, abs(p))
+        assert (r.gap_pct is None) == (r.plan == 0)

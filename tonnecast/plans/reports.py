@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tonnecast.functions import labels as L
 from tonnecast.functions import parse_day, round_half_even
+from tonnecast.functions.metrics import exact_sum
 from tonnecast.operators import forecasting as FC
 from tonnecast.operators import reshape, scoring
 from tonnecast.operators.reconcile import reconcile
@@ -278,3 +279,28 @@ def area_forecast_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
                     fc.where(F.col("loc_src_Area_Name") == L.ALL_AREA), ["kategori", "ds"], "tonase")
     return out.select("kategori", "ds", F.col("parts").alias("areas"), F.col("part_sum").alias("area_sum"),
                       F.col("total").alias("all_area"), "gap", "gap_pct")
+
+
+def forecast_plan_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, area and day after the last actual, the daily report's forecast against its plan.
+
+    The report keeps repeated plan rows apart, so plans are summed per
+    category, area and day first (map-side, before the shuffle). Only days
+    with both a forecast and a plan are returned; ``gap_pct`` is the gap in
+    percent of the plan, null when the plan is 0.
+    """
+    facts = tables.production_facts(spark, data_dir)
+    report, _ = daily_report_rows(facts, tables.model_grid(spark, data_dir), tables.holiday_calendar(spark, data_dir))
+    keys = ["kategori", "area"]
+    rows = cut_lineage(report.where(F.col("jenis").isin(L.DAILY_ACTUAL, L.DAILY_FORECAST, L.DAILY_PLAN))
+                       .select("kategori", F.col("loc_src_Area_Name").alias("area"), F.col("tanggal").alias("ds"),
+                               "jenis", "tonase"))
+    last = rows.where(F.col("jenis") == L.DAILY_ACTUAL).groupBy(*keys).agg(F.max("ds").alias("_last"))
+    forecast = (rows.where(F.col("jenis") == L.DAILY_FORECAST).join(last, keys)
+                .where(F.col("ds") > F.col("_last")).select(*keys, "ds", F.col("tonase").alias("forecast")))
+    plan = (rows.where(F.col("jenis") == L.DAILY_PLAN).groupBy(*keys, "ds")
+            .agg(exact_sum(F.col("tonase")).alias("plan"), F.count(F.lit(1)).alias("plan_rows")))
+    gap = F.col("forecast") - F.col("plan")
+    return (forecast.join(plan, [*keys, "ds"])
+            .select(*keys, "ds", "forecast", "plan", "plan_rows", gap.alias("gap"),
+                    F.when(F.col("plan") != 0, F.lit(100.0) * gap / F.abs(F.col("plan"))).alias("gap_pct")))

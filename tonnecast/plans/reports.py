@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.functions import labels as L
-from tonnecast.functions import parse_day, round_half_even
+from tonnecast.functions import round_half_even
 from tonnecast.functions.metrics import exact_sum
 from tonnecast.operators import forecasting as FC
 from tonnecast.operators import reshape, scoring
@@ -208,10 +208,13 @@ def daily_report_rows(facts: DataFrame, grid: DataFrame, holidays: DataFrame,
 
 def daily_production_report(spark: SparkSession, data_dir: str, target: str | None = None,
                             run_ts: dt.datetime = DAILY_RUN_TS) -> DataFrame:
-    """Build the daily production report and replace the report table with it."""
+    """Build the daily production report and replace the report table with it.
+
+    Tickets whose day does not parse fall out of the series; they are counted
+    by ``production_facts_ingest``, so the report does not scan the facts an
+    extra time to count them.
+    """
     facts = tables.production_facts(spark, data_dir)
-    bad_days = facts.where(F.col("tanggal").isNotNull() & parse_day(F.col("tanggal")).isNull()).count()
-    log.info("daily report: %d ticket rows have a day that does not parse", bad_days)
     report, failures = daily_report_rows(facts, tables.model_grid(spark, data_dir),
                                          tables.holiday_calendar(spark, data_dir), run_ts)
     _log_failures(failures, "%s / %s", ("kategori", "area"))

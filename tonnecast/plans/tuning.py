@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonnecast.operators import forecasting as FC
 from tonnecast.operators import grid as G
-from tonnecast.operators import scoring
+from tonnecast.operators import scenarios, scoring
 from tonnecast.operators.util import broadcast_if_small
 from tonnecast.operators import series as S
 from tonnecast.session import cut_lineage
@@ -89,6 +89,29 @@ def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.where(F.col("error").isNull()).select("kpi", "ds", "candidate_id", "yhat", "lower", "upper")
 
 
+def kpi_forecast_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each KPI's forecast for the months after its last actual against the newest plan versions.
+
+    One row per KPI, month and plan scenario (Budget, Outlook) that has both a
+    forecast from :func:`refit_best` and a plan: the forecast with its 95%
+    bounds, the plan amount and version, the gap in units and in percent of
+    the plan (null when the plan is 0), and whether the plan lies inside the
+    forecast's bounds.
+    """
+    facts = tables.kpi_facts(spark, data_dir)
+    last = S.kpi_monthly_series(facts).groupBy("kpi").agg(F.max("ds").alias("_last"))
+    forecast = (cut_lineage(refit_best(spark, data_dir)).join(last, "kpi")
+                .where(F.col("ds") > F.col("_last")).select("kpi", "ds", "yhat", "lower", "upper"))
+    plan = scenarios.plan_version_latest(facts).select("kpi", "ds", F.col("tipe").alias("scenario"),
+                                                       "version", F.col("amount").alias("plan"))
+    gap = F.col("yhat") - F.col("plan")
+    return (forecast.join(plan, ["kpi", "ds"])
+            .select("kpi", "ds", "scenario", "version", F.col("yhat").alias("forecast"), "lower", "upper",
+                    "plan", gap.alias("gap"),
+                    F.when(F.col("plan") != 0, F.lit(100.0) * gap / F.abs(F.col("plan"))).alias("gap_pct"),
+                    F.col("plan").between(F.col("lower"), F.col("upper")).alias("plan_inside")))
+
+
 def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of holdout actuals inside the winner's bounds when refitted on the training part."""
     series, grid = _monthly(spark, data_dir)

@@ -174,7 +174,9 @@ class _TrendGram:
         wtz = self.t[:, None] * wz
         rows = [wtz.sum(axis=0), wz.sum(axis=0)]
         if len(self.knots):
-            rows.append(self._suffix(wtz) - self.knots[:, None] * self._suffix(wz))
+            q = Z.shape[1]
+            both = self._suffix(np.hstack([wtz, wz]))
+            rows.append(both[:, :q] - self.knots[:, None] * both[:, q:])
         return np.vstack(rows)
 
 

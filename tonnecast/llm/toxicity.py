@@ -7,7 +7,7 @@ features with the clearest difference enter a logistic regression.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -120,17 +120,15 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     return ToxicityModel(weights, float(fitted[-1]))
 
 
-def _score(batches: Iterator[pd.DataFrame], model) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"id": batch["id"], "score": [model.value.score(t) for t in batch["text"]]})
+def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
+    """A column function: the toxicity (0 to 1) of a text column. Null texts are scored like empty ones."""
+    shared = spark.sparkContext.broadcast(model)
 
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(shared.value.score)
 
-def toxicity_scores(df: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and the toxicity ``score`` (0 to 1) of every row; null texts are scored like empty ones."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
-    scored = (df.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
-              .mapInPandas(partial(_score, model=shared), "id string, score double"))
-    return scored.select(F.col("id").cast(df.schema[id_col].dataType).alias(id_col), "score")
+    return score
 
 
 def held_out(doc_id: Column) -> Column:
@@ -151,6 +149,6 @@ def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3
     """Toxicity of every document by a classifier trained on the labelled ones that are not held out."""
     documents = read_corpus(spark, data_dir, "documents")
     model = fit_on_labels(documents, read_corpus(spark, data_dir, "labels"))
-    return toxicity_scores(documents, model).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-        (F.col("score") >= threshold).cast("int").alias("predicted"))
+    score = toxicity_score(spark, model)
+    return (documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))

@@ -34,7 +34,7 @@ MANTISSA_BITS = 10
 ESTIMATE_MARGIN = 0.16
 CHUNK_WORDS = 50_000
 LONG_WORD = 100
-BLOCK_ROWS = 512
+BLOCK_ROWS = 256
 BROADCAST_IDS = 2_000_000
 
 _RANDOM = np.random.default_rng(20170601)
@@ -115,44 +115,62 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["id", "n_shingles", "set_key", "sketch"])
 
 
+def _alike(one: np.ndarray, other: np.ndarray, threshold: float) -> bool:
+    """Whether two shingle sets are similar enough; the threshold counts in whole per cents."""
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * shared >= round(100 * threshold) * (len(one) + len(other) - shared)
+
+
 def _confirm(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
-    """Links whose full shingle sets are similar enough; the threshold is compared in whole per cents."""
+    """Links whose full shingle sets are similar enough."""
     last, one = None, np.empty(0)
     for batch in batches:
         keep = []
         for a, text_a, text_b in zip(batch["a"], batch["text_a"], batch["text_b"]):
             if a != last:
                 last, one = a, shingle_set(text_a)
-            other = shingle_set(text_b)
-            shared = len(np.intersect1d(one, other, assume_unique=True))
-            keep.append(100 * shared >= round(100 * threshold) * (len(one) + len(other) - shared))
+            keep.append(_alike(one, shingle_set(text_b), threshold))
         yield batch.loc[keep, ["a", "b"]]
 
 
-def _parts_links(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:
-    """Likely links between different components of each block of a candidate group; blocks arrive sorted."""
+def _block_links(block: pd.DataFrame, least: float, threshold: float) -> list[tuple[int, int]]:
+    """Links between different components of one block; as many as it takes to join them."""
+    side, band = block["side"].to_numpy(), block["band"].iat[0]
+    ids, sizes, texts = (block[c].to_numpy() for c in ("id", "n_shingles", "text"))
+    sketch = np.frombuffer(b"".join(block["sketch"]), "<u2").reshape(-1, REGISTERS)
+    bands = sketch.view("<u8")
+    part = block["component"].to_numpy().copy()
+    right = np.flatnonzero(side != 1)
+    sets: dict[int, np.ndarray] = {}
+    found = []
+    for one in np.flatnonzero(side != 2):
+        other = right[part[right] != part[one]]
+        other = other[estimated_similarity((sketch[other] == sketch[one]).mean(axis=1), sizes[one], sizes[other]) >= least]
+        # A pair that meets in several groups is looked at in that of its first common band.
+        other = other[(bands[other] == bands[one]).argmax(axis=1) == band]
+        for x in other:
+            if part[x] != part[one]:
+                for i in (one, x):
+                    if i not in sets:
+                        sets[i] = shingle_set(texts[i])
+                if _alike(sets[one], sets[x], threshold):
+                    found.append((ids[one], ids[x]))
+                    part[part == part[x]] = part[one]
+    return found
+
+
+def _parts_links(batches: Iterator[pd.DataFrame], least: float, threshold: float) -> Iterator[pd.DataFrame]:
+    """``_block_links`` of every block; the rows of a block arrive one after the other."""
     rest = None
-
-    def links(block: pd.DataFrame) -> pd.DataFrame:
-        left, right = block[block["side"] != 2], block[block["side"] != 1]
-        sketch = np.frombuffer(b"".join(right["sketch"]), "<u2").reshape(-1, REGISTERS)
-        ids, parts, sizes = (right[c].to_numpy() for c in ("id", "component", "n_shingles"))
-        found = []
-        for row_id, part, size, own in zip(left["id"], left["component"], left["n_shingles"], left["sketch"]):
-            other = np.flatnonzero(parts != part)
-            same = (sketch[other] == np.frombuffer(own, "<u2")).mean(axis=1)
-            other = other[estimated_similarity(same, size, sizes[other]) >= least]
-            found += [(min(row_id, x), max(row_id, x)) for x in ids[other]]
-        return pd.DataFrame(found, columns=["a", "b"]).drop_duplicates()
-
     for batch in batches:
         batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        group = (batch[["key", "block"]] != batch[["key", "block"]].shift()).any(axis=1).cumsum()
-        rest = batch[group == group.iloc[-1]] if len(batch) else batch
-        for _, block in batch[group != group.iloc[-1]].groupby(group) if len(batch) else ():
-            yield links(block)
+        key, block = batch["key"].to_numpy(), batch["block"].to_numpy()
+        cuts = np.r_[0, np.flatnonzero((key[1:] != key[:-1]) | (block[1:] != block[:-1])) + 1]
+        found = [x for i, j in zip(cuts[:-1], cuts[1:]) for x in _block_links(batch.iloc[i:j], least, threshold)]
+        yield pd.DataFrame(found, columns=["a", "b"])
+        rest = batch.iloc[cuts[-1]:]
     if rest is not None and len(rest):
-        yield links(rest)
+        yield pd.DataFrame(_block_links(rest, least, threshold), columns=["a", "b"])
 
 
 def _similar(links: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
@@ -168,12 +186,17 @@ def _similar(links: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     return links.join(side("a"), "a").join(side("b"), "b").mapInPandas(keep, "a long, b long")
 
 
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of some rows, materialised; other texts are not moved unless the ids are too many to broadcast."""
+    ids = cut_lineage(ids.distinct())
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return cut_lineage(texts.join(ids, "id", "left_semi"))
+
+
 def _confirmed(links: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """``links`` (materialised) that hold on full shingle sets. Only texts of linked rows are moved."""
-    linked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    if linked.count() <= BROADCAST_IDS:
-        linked = F.broadcast(linked)
-    texts = cut_lineage(texts.join(linked, "id", "left_semi"))
+    """``links`` (materialised) that hold on full shingle sets."""
+    texts = _texts_of(links.select(F.explode(F.array("a", "b")).alias("id")), texts)
     return (links.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .mapInPandas(partial(_confirm, threshold=threshold), "a long, b long"))
@@ -197,7 +220,7 @@ def near_duplicates(df: DataFrame, threshold: float = 0.75, id_col: str = "doc_i
     single = sets.where("id is not null")
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
     rows = single.select("id", "sketch", band.alias("band")).select(
-        F.xxhash64("band", F.expr(f"substring(sketch, band * {2 * BAND_REGISTERS} + 1, {2 * BAND_REGISTERS})")).alias("key"), "id")
+        "band", F.xxhash64("band", F.expr(f"substring(sketch, band * {2 * BAND_REGISTERS} + 1, {2 * BAND_REGISTERS})")).alias("key"), "id")
     groups = rows.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
     members = cut_lineage(rows.join(groups, "key"))
 
@@ -214,14 +237,15 @@ def near_duplicates(df: DataFrame, threshold: float = 0.75, id_col: str = "doc_i
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         (F.least("own", other) * F.col("blocks") + F.greatest("own", other)).alias("block"),
         F.when(F.col("own") == other, 0).when(F.col("own") < other, 1).otherwise(2).alias("side")))
-    left = (placed.join(split.select("key"), "key").withColumns({"blocks": blocks, "own": own})
-            .select("key", "id", "component", F.explode(meets).alias("at"))
-            .join(single.select("id", "sketch", "n_shingles"), "id")
-            .select("key", "at.block", "at.side", "id", "component", "n_shingles", "sketch")
-            .repartition("key", "block").sortWithinPartitions("key", "block"))
-    more = cut_lineage(left.mapInPandas(partial(_parts_links, least=least), "a long, b long").distinct())
+    left = cut_lineage(placed.join(split.select("key"), "key"))
+    full = single.select("id", "sketch", "n_shingles").join(_texts_of(left.select("id"), texts), "id")
+    more = cut_lineage(left.withColumns({"blocks": blocks, "own": own})
+                       .select("key", "band", "id", "component", F.explode(meets).alias("at")).join(full, "id")
+                       .select("key", "band", "at.block", "at.side", "id", "component", "n_shingles", "sketch", "text")
+                       .repartition("key", "block").sortWithinPartitions("key", "block")
+                       .mapInPandas(partial(_parts_links, least=least, threshold=threshold), "a long, b long"))
     if more.count():
-        components = connected_components(links.union(_confirmed(more, texts, threshold)))
+        components = connected_components(links.union(more))
 
     of_set = sets.join(components, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     return (sketched.join(of_set, "set_key", "left")

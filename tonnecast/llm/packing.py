@@ -12,7 +12,8 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from tonnecast.llm.text import read_corpus
 
 END_OF_TEXT = 1
 WAITING = 256
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 TEXT_BLOCK_CHARS = 4_000_000
 
 _SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
@@ -32,17 +33,23 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that drop white space and never join words across it.
+    """Token ids of texts, for tokenizers that drop white space and mark the last token of each word.
 
     Such a tokenizer treats each stretch between white space alone, so the ids of
     a stretch are computed once and remembered, up to ``CACHED_WORDS`` of them.
     """
 
+    WORD_END = "</w>"
+    JOINED = 1000
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(self.WORD_END)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -50,32 +57,64 @@ class WordTokenizer:
         self.starts = self.lengths = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
+    def _encode_each(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and number of ids of each part."""
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, encoded), np.int64, len(parts))
+        return np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum()), lengths
+
+    def _encode_joined(self, parts: list[str], words: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same for parts of ``words`` tokenizer words each: one call for all of them, cut after word ends."""
+        ids = np.array(self.tokenizer.encode(" ".join(parts), add_special_tokens=False).ids, np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != words * len(parts):
+            return self._encode_each(parts)
+        return ids, np.diff(ends[words - 1::words], prepend=0)
+
+    def _learn(self, parts: list[str]) -> None:
+        """Remember the ids of new parts; ``numbers`` lists them in this order after the known ones."""
+        kinds = np.fromiter((1 if p.isalpha() else 2 if p[-1] in ",." and p[:-1].isalpha() else 0 for p in parts),
+                            np.int64, len(parts))
+        starts, lengths = np.zeros((2, len(parts)), np.int64)
+        blocks, size = [self.ids], len(self.ids)
+        for kind in range(3):
+            of_kind = np.flatnonzero(kinds == kind)
+            for at in range(0, len(of_kind), self.JOINED):
+                rows = of_kind[at:at + self.JOINED]
+                some = [parts[i] for i in rows]
+                ids, lengths[rows] = self._encode_joined(some, kind) if kind else self._encode_each(some)
+                starts[rows] = size + np.cumsum(lengths[rows]) - lengths[rows]
+                blocks.append(ids)
+                size += len(ids)
+        self.ids = np.concatenate(blocks)
+        self.starts, self.lengths = np.r_[self.starts, starts], np.r_[self.lengths, lengths]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the tokenizer gives them without special tokens."""
         if len(self.numbers) > CACHED_WORDS:
             self._forget()
         known = len(self.numbers)
-        number = self.numbers.setdefault
-        found = []
-        for text in texts:
-            # str.split also splits at four control characters that are no white space to the tokenizer.
-            parts = text.split() if not _SEPARATORS.search(text) else [p for p in _SPACES.split(text) if p]
-            found.append(np.fromiter((number(p, len(self.numbers)) for p in parts), np.int64, len(parts)))
-        new = list(self.numbers)[known:] if len(self.numbers) > known else []
+        # str.split also splits at four control characters that are no white space to the tokenizer.
+        split = [t.split() if not _SEPARATORS.search(t) else [p for p in _SPACES.split(t) if p] for t in texts]
+        new = [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in self.numbers]
+        self.numbers.update(zip(new, range(known, known + len(new))))
         if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            lengths = np.array([len(e) for e in encoded], np.int64)
-            self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
-            self.lengths = np.r_[self.lengths, lengths]
-            self.ids = np.r_[self.ids, np.fromiter((i for e in encoded for i in e), np.uint32, lengths.sum())]
+            self._learn(new)
         out = []
-        for parts in found:
+        for parts in split:
+            parts = np.fromiter(map(self.numbers.__getitem__, parts), np.int64, len(parts))
             lengths = self.lengths[parts]
             before = np.cumsum(lengths) - lengths
             out.append(self.ids[np.repeat(self.starts[parts] - before, lengths) + np.arange(lengths.sum())])
         return out
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process; later tasks in the same process go on with the words it knows."""
+    return WordTokenizer(path)
+
+
 @dataclass
 class Example:
     """Token ids of one example; those from ``loss_from`` on bear loss."""
@@ -155,7 +194,7 @@ class Packer:
 
 
 def _pack(batches: Iterator[pd.DataFrame], tokenizer_path: str, limits: tuple[int, int, int]) -> Iterator[pd.DataFrame]:
-    tokenizer, packer = WordTokenizer(tokenizer_path), Packer(*limits)
+    tokenizer, packer = shared_tokenizer(tokenizer_path), Packer(*limits)
     first = TaskContext.get().partitionId() << 40
 
     def rows(placed: list[tuple]) -> pd.DataFrame:

@@ -45,6 +45,7 @@ MERGED_DIAGONALS = 3
 LEAST_VOTES = 0.3
 LEAST_SIMILARITY = 0.7
 BROADCAST_IDS = 2_000_000
+ROWS_PER_BATCH = 500
 
 
 def _word_hashes(text_words: list[bytes]) -> np.ndarray:
@@ -71,10 +72,15 @@ def _templates() -> list[tuple[str, str, int]]:
 
 def _grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Hashes of word pairs and of four-word sequences of each text, by position."""
+    def both(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        split = words(text)
+        return gram_hashes(split, PHRASE_GRAM), gram_hashes(split, NOTICE_GRAM)
+
     for batch in batches:
-        split = [words(t) for t in batch["text"]]
-        yield pd.DataFrame({"id": batch["id"], "pairs": [gram_hashes(w, PHRASE_GRAM) for w in split],
-                            "fours": [gram_hashes(w, NOTICE_GRAM) for w in split]})
+        for at in range(0, len(batch), ROWS_PER_BATCH):
+            part = batch.iloc[at:at + ROWS_PER_BATCH]
+            pairs, fours = zip(*map(both, part["text"]))
+            yield pd.DataFrame({"id": part["id"].to_numpy(), "pairs": pairs, "fours": fours})
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -34,7 +34,7 @@ MANTISSA_BITS = 10
 ESTIMATE_MARGIN = 0.16
 CHUNK_WORDS = 50_000
 LONG_WORD = 100
-BLOCK_ROWS = 256
+BLOCK_ROWS = 1024
 BROADCAST_IDS = 2_000_000
 
 _RANDOM = np.random.default_rng(20170601)

@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -28,10 +28,36 @@ WAITING = 256
 CACHED_WORDS = 1_000_000
 TEXT_BLOCK_CHARS = 4_000_000
 
-_SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
+_SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+_PUNCTUATION_RUN = re.compile(r"[,.](?:[^\w\s]|_)|(?:[^\w\s,.]|_)[,.]")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
+class Numbers(dict):
+    """Gives every new key the next number."""
+
+    def __missing__(self, key: str) -> int:
+        number = self[key] = len(self)
+        return number
+
+
+def _simplified(text: str) -> str:
+    """A text with the same tokens and fewer different words, for a tokenizer that lower-cases.
+
+    Only for Latin-1 texts, where letter case and composed letters are simple, and
+    without what could be a special token. Commas and full stops are set apart
+    unless they touch other punctuation, which the tokenizer would join with them.
+    """
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    if "<|" in text or _SEPARATORS.search(text):
+        return text
+    text = text.lower()
+    return text if _PUNCTUATION_RUN.search(text) else text.replace(",", " , ").replace(".", " . ")
+
+
 class WordTokenizer:
     """Token ids of texts, for tokenizers that drop white space and mark the last token of each word.
 
@@ -53,7 +79,7 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.numbers = Numbers()
         self.starts = self.lengths = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
@@ -94,15 +120,16 @@ class WordTokenizer:
         if len(self.numbers) > CACHED_WORDS:
             self._forget()
         known = len(self.numbers)
-        # str.split also splits at four control characters that are no white space to the tokenizer.
-        split = [t.split() if not _SEPARATORS.search(t) else [p for p in _SPACES.split(t) if p] for t in texts]
-        new = [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in self.numbers]
-        self.numbers.update(zip(new, range(known, known + len(new))))
-        if new:
-            self._learn(new)
+        split = []
+        for text in texts:
+            text = _simplified(text)
+            # str.split also splits at four control characters that are no white space to the tokenizer.
+            parts = text.split() if not _SEPARATORS.search(text) else [p for p in _SPACES.split(text) if p]
+            split.append(np.fromiter(map(self.numbers.__getitem__, parts), np.int64, len(parts)))
+        if len(self.numbers) > known:
+            self._learn(list(islice(self.numbers, known, None)))
         out = []
         for parts in split:
-            parts = np.fromiter(map(self.numbers.__getitem__, parts), np.int64, len(parts))
             lengths = self.lengths[parts]
             before = np.cumsum(lengths) - lengths
             out.append(self.ids[np.repeat(self.starts[parts] - before, lengths) + np.arange(lengths.sum())])

@@ -85,3 +85,11 @@ def test_kpi_refresh_equals_recompute(spark):
     out = {(r.kpi, str(r.ds)): (r.y, r.changed) for r in incremental.refresh_kpi_series(facts, root).collect()}
     assert out == {("SR", "2024-01-01"): (1.5, True), ("SR", "2024-02-01"): (2.0, False),
                    ("SR", "2024-03-01"): (4.0, True)}
+
+
+def test_stream_replaces_a_ticket_sent_again_after_months(spark):
+    src, folder = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for i, hours in enumerate((0, 130 * 24)):
+        _tickets(spark, [(1, "2024-02-28", 10.0, "Real", "Mine Brand", "MTB", hours)]).write.parquet(os.path.join(src, f"part{i}"))
+        out = ticket_totals.run_ticket_totals(spark, src + "/*", folder)
+    assert [(r.y, r.tickets) for r in out.collect()] == [(10.0, 1)]

@@ -55,7 +55,7 @@ def _log_failures(failures: DataFrame, label: str, keys: tuple[str, ...], sample
 
 def fit_failures(scores: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:
     """Series with no winning candidate, with the first failure message."""
-    first_err = F.min_by("error", "candidate_id")
+    first_err = F.min_by("error", F.when(F.col("error").isNotNull(), F.col("candidate_id")))
     return (scores.groupBy(*keys).agg(first_err.alias("message"),
                                       F.count(F.when(F.col("error").isNotNull(), 1)).alias("candidates_failed"))
             .join(winners.select(*keys), keys, "left_anti"))
@@ -166,7 +166,7 @@ def monthly_report_replace(spark: SparkSession, data_dir: str, target: str | Non
     facts = tables.kpi_facts(spark, data_dir)
     report, _ = monthly_report_rows(facts, tables.model_grid(spark, data_dir))
     target = target or job_folder(spark, "monthly_report_replace", "table")
-    written = sinks.replace_report_table(report, target)
+    written = replace_checked(report, facts, target, MONTHLY_RUN_TS)
     return spark.createDataFrame([(written,)], "rows_written bigint")
 
 
@@ -228,9 +228,10 @@ def daily_report_truncate_load(spark: SparkSession, data_dir: str, target: str |
     """Load the daily report into an existing table, keeping its definition; one row with the count."""
     facts = tables.production_facts(spark, data_dir)
     report, _ = daily_report_rows(facts, tables.model_grid(spark, data_dir), tables.holiday_calendar(spark, data_dir))
-    target = target or job_folder(spark, "daily_report_truncate_load", "table")
-    # The deployment defines the table once; loads then require it to exist.
-    sinks.create_report_table(spark, target, schemas.DAILY_REPORT, not_null=("tanggal", "jenis", "kategori"))
+    if target is None:
+        # Without a table of the caller's the job loads one of its own; a named table must exist.
+        target = job_folder(spark, "daily_report_truncate_load", "table")
+        sinks.create_report_table(spark, target, schemas.DAILY_REPORT, not_null=("tanggal", "jenis", "kategori"))
     written = sinks.truncate_load(report, target)
     return spark.createDataFrame([(written,)], "rows_written bigint")
 

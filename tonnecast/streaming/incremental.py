@@ -51,8 +51,8 @@ def _overwrite_months(df: DataFrame, root: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        # One writer per month keeps each rewritten partition to a few files.
-        (df.withColumn("month", F.trunc("ds", "MM")).repartition("month")
+        # Few files per month, but more than one writer for a large one.
+        (df.withColumn("month", F.trunc("ds", "MM")).hint("rebalance", "month")
          .write.mode("overwrite").partitionBy("month").parquet(f"{root}/data"))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -29,7 +29,10 @@ CACHED_WORDS = 1_000_000
 TEXT_BLOCK_CHARS = 4_000_000
 
 _SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-_PUNCTUATION_RUN = re.compile(r"[,.](?:[^\w\s]|_)|(?:[^\w\s,.]|_)[,.]")
+#: Latin-1 characters by kind: comma or full stop, a control character that only Python takes for a space,
+#: letter, digit or space, and anything else.
+_KINDS = bytes(ord("." if chr(c) in ",." else "#" if 0x1c <= c <= 0x1f else "a" if chr(c).isalnum() or chr(c).isspace() else "!")
+               for c in range(256))
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
@@ -49,13 +52,15 @@ def _simplified(text: str) -> str:
     unless they touch other punctuation, which the tokenizer would join with them.
     """
     try:
-        text.encode("latin-1")
+        kinds = text.encode("latin-1").translate(_KINDS)
     except UnicodeEncodeError:
         return text
-    if "<|" in text or _SEPARATORS.search(text):
+    if "<|" in text or b"#" in kinds:
         return text
     text = text.lower()
-    return text if _PUNCTUATION_RUN.search(text) else text.replace(",", " , ").replace(".", " . ")
+    if b".." in kinds or b".!" in kinds or b"!." in kinds:
+        return text
+    return text.replace(",", " , ").replace(".", " . ")
 
 
 class WordTokenizer:

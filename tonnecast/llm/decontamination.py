@@ -1,7 +1,7 @@
 """Passages of benchmark items inside training documents.
 
 Every task builds full-text indexes (:mod:`tonnecast.llm.fm_index`) over shards
-of about a million words of its documents, searches all windows of the benchmark
+of about 400,000 words of its documents, searches all windows of the benchmark
 items backwards in them and merges the places found into spans. Documents are
 not shuffled. Benchmark texts travel to the tasks in blocks of bounded size.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tonnecast.llm.fm_index import FMIndex
 from tonnecast.llm.text import read_corpus, words
 
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 400_000
 BLOCK_BYTES = 4_000_000
 
 

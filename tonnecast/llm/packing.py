@@ -25,7 +25,7 @@ from tonnecast.llm.text import read_corpus
 
 END_OF_TEXT = 1
 WAITING = 256
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 TEXT_BLOCK_CHARS = 4_000_000
 
 _SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")

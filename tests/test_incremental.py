@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tonnecast.operators import series as S
@@ -73,6 +74,29 @@ def test_daily_upsert_equals_recompute_and_is_idempotent(spark):
     assert incremental.recorded_cut(spark, root) == end
 
 
+def test_daily_upsert_stopped_before_its_commit_adds_nothing_twice(spark, monkeypatch):
+    facts = _tickets(spark, [(1, "2024-02-28", 10.0, "Real", "Mine Brand", "MTB", 0),
+                             (2, "2024-02-28", 5.0, "Real", "Mine Brand", "MTB", 30)])
+    cut, end = T0 + dt.timedelta(hours=20), T0 + dt.timedelta(hours=100)
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "series")
+    incremental.store_series(S.production_area_series(facts.where(F.col("loaded_at") < cut)), root, cut)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "_create_exclusive", stop)
+        with pytest.raises(KeyboardInterrupt):
+            incremental.merge_new_tickets(facts, root, end)
+    assert incremental.recorded_cut(spark, root) == cut
+    assert [r.y for r in incremental.read_area_series(spark, root).collect()] == [10.0]
+    # A commit file that its writer left unfinished counts for nothing either.
+    with open(os.path.join(root, "_commits", "000002"), "w") as f:
+        f.write('{"cut": 17')
+    assert [r.y for r in incremental.merge_new_tickets(facts, root, end).collect()] == [15.0]
+    assert incremental.recorded_cut(spark, root) == end
+
+
 def test_kpi_refresh_equals_recompute(spark):
     a, late = dt.datetime(2024, 1, 5), dt.datetime(2024, 6, 1)
     rows = [(1, 1, dt.date(2024, 1, 1), "SR", "Actual", 1.0, a, a), (2, 1, dt.date(2024, 2, 1), "SR", "Actual", 2.0, a, a),

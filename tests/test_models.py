@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from itertools import product
 
 import numpy as np
 import pytest
@@ -20,6 +21,17 @@ def test_random_walk_forecasts_last_value():
     assert np.all(np.diff(se) > 0)
 
 
+def test_arima_finds_the_highest_of_several_peaks(monkeypatch):
+    order, seasonal, t = (1, 1, 1), (1, 0, 1, 12), np.arange(60)
+    for seed in (3, 15, 36):
+        rng = np.random.default_rng(seed)
+        y = np.cumsum(rng.normal(size=60)) + 5 * np.sin(t * np.pi / 6) * (1 + 0.3 * rng.normal(size=60))
+        found = sarima.fit(y, order, seasonal).loglik
+        with monkeypatch.context() as patch:
+            patch.setattr(sarima, "_starts", lambda *_: [np.array(c) for c in product((-0.7, 0.0, 0.7), repeat=4)])
+            assert found > sarima.fit(y, order, seasonal).loglik - 0.05
+
+
 def test_seasonal_difference_repeats_last_season():
     f = sarima.fit(np.arange(1, 25, dtype=float), (0, 0, 0), (0, 1, 0, 12))
     assert np.allclose(sarima.forecast(f, 12)[0], np.arange(13, 25))

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tonnecast.functions import labels as L
+from tonnecast.functions import parse_day
 from tonnecast.operators import series as S
 from tonnecast.plans import reports
 from tonnecast.sources import tables
@@ -39,6 +40,25 @@ def test_daily_report_row_laws(spark, sf0001):
     assert report.where(F.col("last_update") != F.lit(run_ts)).count() == 0
 
 
+def test_daily_report_counts_unreadable_days(spark, sf0001, caplog):
+    facts = tables.production_facts(spark, sf0001)
+    clean = facts.where(parse_day(F.col("tanggal")).isNotNull())
+    spoilt = clean.limit(3).withColumn("tanggal", F.lit("no day"))
+    with caplog.at_level("WARNING"):
+        reports.daily_report_rows(clean.unionByName(spoilt), tables.model_grid(spark, sf0001),
+                                  tables.holiday_calendar(spark, sf0001))
+    assert "3 tickets have a day that does not parse" in caplog.text
+
+
+def test_failures_name_untuned_series_and_failed_refits(spark):
+    scores = spark.createDataFrame([("a", 0, None), ("b", 0, None), ("b", 1, "too short"), ("c", 0, None), ("c", 1, "flat")],
+                                   "kpi string, candidate_id int, error string")
+    winners = spark.createDataFrame([("a", 0), ("b", 0)], "kpi string, candidate_id int")
+    fits = spark.createDataFrame([("a", None), ("b", "not finite")], "kpi string, error string")
+    got = {tuple(r) for r in reports.fit_failures(scores, winners, fits, ["kpi"]).collect()}
+    assert got == {("b", "refit: not finite", 1), ("c", "flat", 1)}
+
+
 def test_forecast_plan_gap_matches_report_rows(spark, sf0001):
     facts = tables.production_facts(spark, sf0001)
     report, _ = reports.daily_report_rows(facts, tables.model_grid(spark, sf0001),

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tonnecast.sources import tables
+from tonnecast.sources import ingest, schemas, tables
 
 EXPORT = StructType([
     StructField("tanggal", StringType()),
@@ -34,3 +34,12 @@ def test_csv_export_maps_spaced_headers_and_nulls_bad_cells(spark):
 def test_tables_are_read_with_their_declared_schema(spark, sf0001):
     for name, schema in tables.TABLE_SCHEMAS.items():
         assert tables.read_table(spark, sf0001, name).schema == schema
+
+
+def test_an_empty_export_is_ingested_as_an_empty_table(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "tickets")
+    flagged = ingest.flag_production_facts(spark.createDataFrame([], schemas.PRODUCTION_FACTS))
+    assert ingest.write_flagged(flagged, path) == {}
+    for quality in (None, "clean", "quarantine"):
+        back = ingest.read_flagged(spark, path, flagged.schema, quality)
+        assert back.columns == flagged.columns and back.count() == 0

@@ -8,9 +8,8 @@ The series is differenced first; the likelihood of the differenced series
 the Toeplitz autocorrelation of the ARMA part. Autocovariances have a
 closed form (the convolution of a non-seasonal and a seasonal ARMA(1, 1)),
 ``σ²`` is profiled out, and the remaining at most four parameters are found
-with Nelder-Mead. The AR
-part must be stationary for the exact likelihood to exist; the MA part is
-not restricted.
+with Nelder-Mead from a few starting points. The AR part must be stationary for
+the exact likelihood to exist; the MA part is not restricted.
 
 Forecasts are the best linear predictors of the future differences given
 all observed ones, integrated back; their error variance is ``σ²`` times the
@@ -21,11 +20,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 
 from tonnecast.models.optimize import nelder_mead
 
+
 @dataclass
 class SarimaFit:
     order: tuple
@@ -148,6 +149,16 @@ def _profile_nll(w: np.ndarray, acov: np.ndarray) -> float:
     return 0.5 * m * np.log(sigma2) + np.sum(np.log(np.diag(chol)[:m]))
 
 
+def _starts(p: int, q: int, sp: int, sq: int) -> list[np.ndarray]:
+    """Where to start the search: all zero, and near the other peaks of the likelihood.
+
+    An AR and an MA term of the same lag nearly cancel out when their signs
+    differ, which gives the likelihood a peak for either order of the signs.
+    """
+    sides = [[(0.7, -0.9), (-0.7, 0.9)] if ar and ma else [(0.0,) * (ar + ma)] for ar, ma in ((p, q), (sp, sq))]
+    return [np.zeros(p + q + sp + sq), *(np.array(a + b) for a, b in product(*sides) if any(a + b))]
+
+
 def fit(y, order=(0, 0, 0), seasonal=(0, 0, 0, 12), max_evals: int = 400) -> SarimaFit:
     """Fit one seasonal ARIMA order to ``y`` (taken in order, gaps not filled)."""
     p, d, q = (int(v) for v in order)
@@ -174,8 +185,8 @@ def fit(y, order=(0, 0, 0), seasonal=(0, 0, 0, 12), max_evals: int = 400) -> Sar
             return np.inf
         return _profile_nll(ws, sarima_acov(phi, theta, sphi, stheta, s, m))
 
-    x0 = np.zeros(n_par)
-    x, fval, _ = nelder_mead(nll, x0, step=0.2, max_evals=max_evals, xtol=1e-4, ftol=1e-7)
+    x, fval = min((nelder_mead(nll, x0, step=0.2, max_evals=max_evals, xtol=1e-4, ftol=1e-7)[:2]
+                   for x0 in _starts(p, q, sp, sq)), key=lambda found: found[1])
     if not np.isfinite(fval):
         raise ValueError("likelihood is not finite")
     phi, theta, sphi, stheta = _unpack(x, p, q, sp, sq)

@@ -134,9 +134,10 @@ FROM s
 def kpi_facts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag invalid KPI facts, write clean and quarantined rows, and return all flagged rows."""
     path = job_folder(spark, "kpi_facts_ingest", "current")
-    counts = ingest.write_flagged(ingest.flag_kpi_facts(tables.kpi_facts(spark, data_dir)), path)
+    flagged = ingest.flag_kpi_facts(tables.kpi_facts(spark, data_dir))
+    counts = ingest.write_flagged(flagged, path)
     log.info("kpi facts ingested: rows per reason %s", counts)
-    return ingest.read_flagged(spark, path)
+    return ingest.read_flagged(spark, path, flagged.schema)
 
 
 KPI_FACTS_INGEST_SQL = f"""

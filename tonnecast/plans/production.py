@@ -67,9 +67,10 @@ SELECT tanggal, 'Plan', kategori, 'All Area', {round_sql('sum(coalesce(tonase, 0
 def production_facts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and flag raw tickets, write clean and quarantined rows, return all flagged rows."""
     path = job_folder(spark, "production_facts_ingest", "current")
-    counts = ingest.write_flagged(ingest.flag_production_facts(tables.production_facts(spark, data_dir)), path)
+    flagged = ingest.flag_production_facts(tables.production_facts(spark, data_dir))
+    counts = ingest.write_flagged(flagged, path)
     log.info("tickets ingested: rows per reason %s", counts)
-    return ingest.read_flagged(spark, path)
+    return ingest.read_flagged(spark, path, flagged.schema)
 
 
 PRODUCTION_FACTS_INGEST_SQL = f"""

@@ -12,11 +12,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.functions import labels as L
-from tonnecast.functions import round_half_even
+from tonnecast.functions import parse_day, round_half_even
 from tonnecast.functions.metrics import exact_sum
 from tonnecast.operators import forecasting as FC
 from tonnecast.operators import reshape, scoring
@@ -53,12 +53,17 @@ def _log_failures(failures: DataFrame, label: str, keys: tuple[str, ...], sample
     failures.unpersist()
 
 
-def fit_failures(scores: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:
-    """Series with no winning candidate, with the first failure message."""
+def fit_failures(scores: DataFrame, winners: DataFrame, fits: DataFrame, keys: list[str]) -> DataFrame:
+    """Series without a forecast, each with a message.
+
+    Either no candidate won, or the winner failed when it was refitted on all rows.
+    """
     first_err = F.min_by("error", F.when(F.col("error").isNotNull(), F.col("candidate_id")))
-    return (scores.groupBy(*keys).agg(first_err.alias("message"),
-                                      F.count(F.when(F.col("error").isNotNull(), 1)).alias("candidates_failed"))
-            .join(winners.select(*keys), keys, "left_anti"))
+    untuned = (scores.groupBy(*keys).agg(first_err.alias("message"),
+                                         F.count(F.when(F.col("error").isNotNull(), 1)).alias("candidates_failed"))
+               .join(winners.select(*keys), keys, "left_anti"))
+    return untuned.unionByName(fits.where(F.col("error").isNotNull()).select(
+        *keys, F.concat(F.lit("refit: "), "error").alias("message"), F.lit(1).cast("long").alias("candidates_failed")))
 
 
 def monthly_report_rows(facts: DataFrame, grid: DataFrame, holidays: DataFrame | None = None,
@@ -87,7 +92,7 @@ def monthly_report_rows(facts: DataFrame, grid: DataFrame, holidays: DataFrame |
                            ts.alias("last_updated"), ts.alias("Updated_Date"))
     report = modelled.unionByName(S.kpi_scenario_sums(facts, places=2))
     _require_columns(report, schemas.MONTHLY_REPORT)
-    return report.select(*schemas.MONTHLY_REPORT.fieldNames()), fit_failures(scores, winners, keys)
+    return report.select(*schemas.MONTHLY_REPORT.fieldNames()), fit_failures(scores, winners, fits, keys)
 
 
 def monthly_kpi_report(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -186,7 +191,13 @@ def daily_report_rows(facts: DataFrame, grid: DataFrame, holidays: DataFrame,
     row is stamped with ``run_ts``.
     """
     keys = DAILY_KEYS
-    series = cut_lineage(daily_series(facts, start, as_of))
+    # Tickets without a readable day fall out of the series; the scan that builds it counts them.
+    unread = Observation()
+    seen = (facts.select("tanggal", "tonase", "jenis", "product_type_name", "loc_src_area_name")
+            .observe(unread, F.count_if(parse_day(F.col("tanggal")).isNull()).alias("tickets")))
+    series = cut_lineage(daily_series(seen, start, as_of))
+    if unread.get["tickets"]:
+        log.warning("%d tickets have a day that does not parse", unread.get["tickets"])
     routed, cands = model_inputs(series, grid, keys, "daily")
     scores = FC.backtest(series, routed, cands, keys, holidays)
     winners = scoring.best_candidate(scores, keys)
@@ -203,16 +214,15 @@ def daily_report_rows(facts: DataFrame, grid: DataFrame, holidays: DataFrame,
               .withColumn("tonase", round_half_even(F.col("tonase"), 3))
               .withColumn("last_update", ts))
     _require_columns(report, schemas.DAILY_REPORT)
-    return report.select(*schemas.DAILY_REPORT.fieldNames()), fit_failures(scores, winners, keys)
+    return report.select(*schemas.DAILY_REPORT.fieldNames()), fit_failures(scores, winners, fits, keys)
 
 
 def daily_production_report(spark: SparkSession, data_dir: str, target: str | None = None,
                             run_ts: dt.datetime = DAILY_RUN_TS) -> DataFrame:
     """Build the daily production report and replace the report table with it.
 
-    Tickets whose day does not parse fall out of the series; they are counted
-    by ``production_facts_ingest``, so the report does not scan the facts an
-    extra time to count them.
+    Returns the committed table. Tickets whose day does not parse are counted
+    in the log, and so are series without a forecast.
     """
     facts = tables.production_facts(spark, data_dir)
     report, failures = daily_report_rows(facts, tables.model_grid(spark, data_dir),

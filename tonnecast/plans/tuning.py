@@ -79,9 +79,15 @@ def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.tuning_report(scores, KEYS)
 
 
-def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each KPI's winner refitted on all rows: history plus 12 months with bounds."""
+def refit_best(spark: SparkSession, data_dir: str, interval_width: float | None = None) -> DataFrame:
+    """Each KPI's winner refitted on all rows: history plus 12 months with bounds.
+
+    The bounds have the width that the model grid gives each KPI, unless
+    ``interval_width`` sets one for all.
+    """
     series, grid = _monthly(spark, data_dir)
+    if interval_width is not None:
+        grid = grid.withColumn("interval_width", F.lit(interval_width))
     routed, cands, refit_cands = model_and_refit_inputs(series, grid, KEYS, "monthly")
     scores = FC.backtest(series, routed, cands, KEYS)
     winners = scoring.best_candidate(scores, KEYS)
@@ -100,7 +106,7 @@ def kpi_forecast_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     facts = tables.kpi_facts(spark, data_dir)
     last = S.kpi_monthly_series(facts).groupBy("kpi").agg(F.max("ds").alias("_last"))
-    forecast = (cut_lineage(refit_best(spark, data_dir)).join(last, "kpi")
+    forecast = (cut_lineage(refit_best(spark, data_dir, interval_width=0.95)).join(last, "kpi")
                 .where(F.col("ds") > F.col("_last")).select("kpi", "ds", "yhat", "lower", "upper"))
     plan = scenarios.plan_version_latest(facts).select("kpi", "ds", F.col("tipe").alias("scenario"),
                                                        "version", F.col("amount").alias("plan"))

@@ -8,8 +8,9 @@ size; the per-reason counts are then read from the written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tonnecast.functions import parse_day
 from tonnecast.functions import labels as L
@@ -58,14 +59,17 @@ def write_flagged(flagged: DataFrame, path: str) -> dict[str, int]:
     """
     quality = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     flagged.withColumn("quality", quality).write.mode("overwrite").partitionBy("quality").parquet(path)
-    written = flagged.sparkSession.read.parquet(path)
+    written = read_flagged(flagged.sparkSession, path, flagged.schema)
     counts = written.groupBy("reason").count().collect()
     return {r["reason"]: r["count"] for r in counts}
 
 
-def read_flagged(spark, path: str, quality: str | None = None) -> DataFrame:
-    """Read back a flagged table, optionally one partition (``clean`` or ``quarantine``)."""
-    df = spark.read.parquet(path)
+def read_flagged(spark: SparkSession, path: str, schema: StructType, quality: str | None = None) -> DataFrame:
+    """Read back a flagged table of the given ``schema``, optionally one partition (``clean`` or ``quarantine``).
+
+    An export without rows gives an empty table.
+    """
+    df = spark.read.schema(StructType([*schema.fields, StructField("quality", StringType())])).parquet(path)
     if quality:
         df = df.where(F.col("quality") == quality)
     return df.drop("quality")

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tonnecast.sources import ingest, schemas, tables
@@ -36,6 +37,15 @@ def test_tables_are_read_with_their_declared_schema(spark, sf0001):
         assert tables.read_table(spark, sf0001, name).schema == schema
 
 
+def test_csv_export_with_reordered_columns_is_refused(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    with open(os.path.join(folder, "export.csv"), "w") as fh:
+        fh.write("Jenis,Tanggal,Tonase,Product Type Name,Loc Src Area Name\nReal,2024-01-02,12.5,Mine Brand,MTB\n")
+    names = ["Tanggal", "Tonase", "Jenis", "Product Type Name", "Loc Src Area Name"]
+    with pytest.raises(Exception, match="header"):
+        tables.read_csv_export(spark, folder, EXPORT, names).collect()
+
+
 def test_an_empty_export_is_ingested_as_an_empty_table(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "tickets")
     flagged = ingest.flag_production_facts(spark.createDataFrame([], schemas.PRODUCTION_FACTS))

@@ -48,7 +48,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType,
 
     Exports name their columns with spaces (``Loc Src Area Name``); pass the
     header names in file order and they are mapped onto the schema by
-    position. Every value is read as text first so that a malformed cell
+    position. A file whose header differs from them, as when its columns are
+    reordered, is an error. Every value is read as text first so that a malformed cell
     becomes a null instead of failing the scan, then cast to the schema type.
     """
     from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType,
 
     names = header_names or schema.fieldNames()
     text_schema = StructType([StructField(n, StringType()) for n in names])
-    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE").option("enforceSchema", False)
            .schema(text_schema).csv(path))
     return raw.select([F.col(f"`{n}`").try_cast(f.dataType).alias(f.name)
                        for n, f in zip(names, schema.fields)])
@@ -74,8 +75,9 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, schema: Struct
     from pyspark.sql import functions as F
 
     reader = spark.read.format("jdbc").option("url", url)
+    # A query is read as a derived table, which a range-partitioned read accepts too.
     is_query = table_or_query.lstrip().lower().startswith("select")
-    reader = reader.option("query" if is_query else "dbtable", table_or_query)
+    reader = reader.option("dbtable", f"({table_or_query}) rows_read" if is_query else table_or_query)
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     if partition_column:

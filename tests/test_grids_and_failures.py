@@ -11,6 +11,8 @@ from tonnecast.operators import forecasting as FC
 from tonnecast.operators import grid as G
 from tonnecast.sources import schemas, tables
 
+CANDIDATES = "spec_id long, candidates array<string>"
+
 
 def test_param_grid_matches_itertools_product(spark, sf0001):
     grid = tables.model_grid(spark, sf0001)
@@ -58,8 +60,9 @@ def test_failing_series_do_not_change_healthy_results(spark):
                   .withColumns({"spec_id": F.lit(3), "split_fraction": F.lit(0.9), "holdout_align": F.lit("position"),
                                 "horizon": F.lit(30), "horizon_unit": F.lit("day"),
                                 "holidays_country": F.lit(None).cast("string")}))
-        spec_cands = {3: [(0, json.dumps(spec)), (1, json.dumps({**spec, "mode": "additive"}))]}
-        scores = FC.backtest(series, routed, spec_cands, keys, batch_size=1, partitions=partitions)
+        settings = [json.dumps({"candidate_id": 0, **spec}), json.dumps({"candidate_id": 1, **spec, "mode": "additive"})]
+        candidates = spark.createDataFrame([(3, settings)], CANDIDATES)
+        scores = FC.backtest(series, routed, candidates, keys, batch_size=1, partitions=partitions)
         return FC.failure_summary(scores, series.select(*keys).distinct(), keys), scores
 
     summary, scores = run(healthy + odd, 6)
@@ -72,6 +75,29 @@ def test_failing_series_do_not_change_healthy_results(spark):
     assert alone == mixed
 
 
+def test_backtest_pairs_the_holdout_by_position_or_date(spark):
+    # Made-up days with gaps after the training part; a random walk forecasts its last value for every step.
+    start = dt.date(2024, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in (0, 1, 2, 3, 4, 5, 7, 20)]
+    values = [3.0, 5.0, 4.0, 6.0, 8.0, 10.0, 12.0, 20.0]
+    series = _daily(spark, [("Coal", align, d, y) for align in ("position", "date") for d, y in zip(days, values)])
+    keys = ["kategori", "area"]
+    routed = (series.select(*keys).distinct()
+              .withColumns({"spec_id": F.lit(3), "split_fraction": F.lit(0.625), "holdout_align": F.col("area"),
+                            "horizon_unit": F.lit("day"), "holidays_country": F.lit(None).cast("string")}))
+    settings = json.dumps({"candidate_id": 0, "model": "sarima", "p": 0, "d": 1, "q": 0, "s": 12})
+    scores = FC.backtest(series, routed, spark.createDataFrame([(3, [settings])], CANDIDATES), keys).collect()
+    got = {r.area: r for r in scores}
+
+    def smape(actual):
+        return 100 * np.mean([2 * abs(y - 8) / (y + 8) for y in actual])
+
+    assert {(r.n_train, r.n_holdout) for r in scores} == {(5, 3)}
+    assert np.isclose(got["position"].smape, smape([10, 12, 20]))
+    # The forecast covers the 6th to the 8th of January; only two holdout days are among them.
+    assert np.isclose(got["date"].smape, smape([10, 12]))
+
+
 def test_holdout_coverage_matches_kernel_per_series(spark):
     from statistics import NormalDist
 
@@ -89,10 +115,10 @@ def test_holdout_coverage_matches_kernel_per_series(spark):
               .withColumns({"spec_id": F.lit(7), "split_fraction": F.lit(0.8), "holdout_align": F.lit("position"),
                             "horizon": F.lit(12), "horizon_unit": F.lit("month"), "interval_width": F.lit(0.95),
                             "holidays_country": F.lit(None).cast("string")}))
-    spec = {"model": "sarima", "p": 0, "d": 1, "q": 0, "sp": 0, "sd": 0, "sq": 0, "s": 12, "interval_width": 0.95}
+    spec = {"candidate_id": 0, "model": "sarima", "p": 0, "d": 1, "q": 0, "sp": 0, "sd": 0, "sq": 0, "s": 12, "interval_width": 0.95}
     winners = series.select("kpi").distinct().withColumn("candidate_id", F.lit(0))
-    got = {r.kpi: r for r in FC.holdout_coverage(series, winners, routed, {7: [(0, json.dumps(spec))]},
-                                                 ["kpi"]).collect()}
+    got = {r.kpi: r for r in FC.holdout_coverage(
+        series, winners, routed, spark.createDataFrame([(7, [json.dumps(spec)])], CANDIDATES), ["kpi"]).collect()}
     assert set(got) == set(data)
     z = NormalDist().inv_cdf(0.975)
     inside = total = 0

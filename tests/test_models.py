@@ -132,14 +132,14 @@ def test_grouped_fit_matches_closed_forms_and_isolates_failures(spark):
     rows.append(("one_row", base, 5.0))
     series = spark.createDataFrame(rows, "kpi string, ds date, y double")
     orders = [(0, 1, 0, 0, 0, 0), (0, 0, 0, 0, 1, 0), (0, 1, 0, 0, 1, 0)]
-    spec_cands = {7: [(cid, json.dumps({"model": "sarima", "p": o[0], "d": o[1], "q": o[2], "sp": o[3],
-                                         "sd": o[4], "sq": o[5], "s": 12, "interval_width": 0.95}))
-                      for cid, o in enumerate(orders)]}
+    settings = [json.dumps({"candidate_id": cid, "model": "sarima", "p": o[0], "d": o[1], "q": o[2], "sp": o[3],
+                            "sd": o[4], "sq": o[5], "s": 12, "interval_width": 0.95}) for cid, o in enumerate(orders)]
+    candidates = spark.createDataFrame([(7, settings)], "spec_id long, candidates array<string>")
     assignments = series.select("kpi").distinct().withColumn("spec_id", F.lit(7))
     last = series.groupBy("kpi").agg(F.max("ds").alias("_last"))
     targets = (last.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(12))))
                .withColumn("ds", F.add_months(F.trunc("_last", "MM"), F.col("step"))))
-    fits = FC.grouped_fit(series, targets.select("kpi", "ds", "step"), assignments, spec_cands, ["kpi"],
+    fits = FC.grouped_fit(series, targets.select("kpi", "ds", "step"), assignments, candidates, ["kpi"],
                           batch_size=2).collect()
     errors = {(r.kpi, r.candidate_id) for r in fits if r.error}
     assert errors == {("one_row", 1), ("one_row", 2), ("one_row", 0)}

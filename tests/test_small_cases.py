@@ -140,16 +140,3 @@ def test_changepoint_knots_match_even_spacing(spark):
     got = [(r.pos, r.ds) for r in features.changepoint_knots(s, ["kpi"], 25).orderBy("knot").collect()]
     pos = np.rint(np.linspace(0, 79, 26)).astype(int)[1:]
     assert got == [(int(p), days[p]) for p in pos]
-
-
-def test_broadcast_check_sees_a_rewritten_table(spark, tmp_path):
-    from tonnecast.operators.util import broadcast_if_small
-
-    def hinted(df):
-        return "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
-
-    path = str(tmp_path / "dim")
-    spark.range(3).write.parquet(path)
-    assert hinted(broadcast_if_small(spark.read.parquet(path), 5))
-    spark.range(30).write.mode("overwrite").parquet(path)
-    assert not hinted(broadcast_if_small(spark.read.parquet(path), 5))

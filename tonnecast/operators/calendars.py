@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonnecast.operators.util import broadcast_if_small
 
 
 def _future_steps(series: DataFrame, keys: list[str], h: int) -> DataFrame:
@@ -54,15 +53,9 @@ def holidays_by_date(holidays: DataFrame, country: str) -> DataFrame:
             .groupBy("ds").agg(F.array_sort(F.collect_set("holiday")).alias("holidays")))
 
 
-def holiday_flags(calendar: DataFrame, holidays: DataFrame, country: str = "ID",
-                  max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Attach to each calendar row the sorted holiday names of ``country`` on that date.
-
-    The per-date holiday table has one row per holiday date; it is broadcast
-    when its counted size is under ``max_broadcast_rows`` and shuffle-joined
-    otherwise.
-    """
-    by_date = broadcast_if_small(holidays_by_date(holidays, country), max_broadcast_rows)
+def holiday_flags(calendar: DataFrame, holidays: DataFrame, country: str = "ID") -> DataFrame:
+    """Attach to each calendar row the sorted holiday names of ``country`` on that date."""
+    by_date = holidays_by_date(holidays, country)
     empty = F.array().cast("array<string>")
     return (calendar.join(by_date, on="ds", how="left")
             .withColumn("holidays", F.coalesce(F.col("holidays"), empty)))

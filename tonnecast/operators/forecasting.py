@@ -1,11 +1,11 @@
 """Grouped model fits: backtest a grid, pick winners, refit and forecast.
 
 Fits run in ``applyInPandas`` tasks, one group per series and batch of
-candidates. A group holds the series' observed rows and the dates to
-predict; the candidates themselves never become rows: each series carries
-only its spec id, and the candidates of every spec (a table bounded by the
-model grid, size-checked) travel with the fit function. A series is shipped
-once per batch of candidates, never once per candidate. The series are explicitly
+candidates. A group holds the series' observed rows, the dates to predict
+and one row with the settings of the batch's candidates, so a series is shipped
+once per batch, never once per candidate. A backtest pairs each date to
+predict with its holdout value before the fit; what is kept of a candidate
+is its score, not its forecast. The series are explicitly
 repartitioned on the group keys first: fits are small in bytes but heavy in
 CPU, and adaptive coalescing would otherwise pack them into a few tasks.
 
@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, StringType,
                                StructField, StructType)
 
-from tonnecast.operators.scoring import holdout_alignment, smape_score
-from tonnecast.operators.util import broadcast_if_small
+from tonnecast.operators.scoring import smape_score
 from tonnecast.session import cut_lineage
 
 # Settings of a candidate that the kernels read, besides its grid values.
@@ -38,6 +37,7 @@ FIT_FIELDS = [
     StructField("candidate_id", IntegerType()),
     StructField("ds", DateType()),
     StructField("step", IntegerType()),
+    StructField("y", DoubleType()),
     StructField("yhat", DoubleType()),
     StructField("lower", DoubleType()),
     StructField("upper", DoubleType()),
@@ -46,39 +46,20 @@ FIT_FIELDS = [
 ]
 
 
-def candidate_json(cands: DataFrame, refit: bool = False, name: str = "_cand") -> DataFrame:
-    """Pack each candidate's settings into one JSON text column ``name``.
+def candidate_sets(cands: DataFrame, refit: bool = False) -> DataFrame:
+    """One row per spec, ``(spec_id, candidates)``: its candidates' settings as JSON texts in candidate order.
 
-    With ``refit`` the spec's refit Fourier order, when set, replaces the
-    tuning one.
+    ``cands`` has one row per spec and candidate. With ``refit`` the spec's
+    refit Fourier order, when set, replaces the tuning one.
     """
     order = F.col("fourier_order")
     if refit and "refit_fourier_order" in cands.columns:
-        order = F.coalesce(F.col("refit_fourier_order"), F.col("fourier_order"))
-    fields = [(F.col(c) if c != "fourier_order" else order).alias(c) for c in CANDIDATE_FIELDS if c in cands.columns
-              or c == "fourier_order"]
-    return cands.withColumn(name, F.to_json(F.struct(*fields)))
-
-
-def collect_spec_candidates(cands: DataFrame, max_rows: int = 100_000) -> dict[int, list[tuple[int, str]]]:
-    """Candidates per spec, ``{spec_id: [(candidate_id, settings json), ...]}``, for the fit tasks.
-
-    ``cands`` is :func:`candidate_json` over the expanded grid. The grid is a
-    dimension table; its size is checked before it is gathered.
-    """
-    return collect_candidate_sets(cands, ["_cand"], max_rows)[0]
-
-
-def collect_candidate_sets(cands: DataFrame, columns: list[str], max_rows: int = 100_000) -> list[dict]:
-    """One :func:`collect_spec_candidates` map per JSON column of ``cands``, gathered in one job."""
-    rows = cands.select("spec_id", "candidate_id", *columns).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"model grid expands to more than {max_rows} candidates")
-    out: list[dict[int, list[tuple[int, str]]]] = [{} for _ in columns]
-    for r in sorted(rows, key=lambda r: (r.spec_id, r.candidate_id)):
-        for m, c in zip(out, columns):
-            m.setdefault(int(r.spec_id), []).append((int(r.candidate_id), r[c]))
-    return out
+        order = F.coalesce(F.col("refit_fourier_order"), order)
+    fields = [order.alias(c) if c == "fourier_order" else F.col(c)
+              for c in ("candidate_id", *CANDIDATE_FIELDS) if c in cands.columns]
+    numbered = F.struct("candidate_id", F.to_json(F.struct(*fields)).alias("settings"))
+    return (cands.groupBy(F.col("spec_id").cast("long").alias("spec_id"))
+            .agg(F.array_sort(F.collect_list(numbered))["settings"].alias("candidates")))
 
 
 def _days(values) -> np.ndarray:
@@ -101,7 +82,7 @@ def _spec_of(c: dict):
 
 
 def _fit_one(c: dict, obs: pd.DataFrame, tgt: pd.DataFrame, seed: int, history: bool, bounds: bool):
-    """Fit one candidate; return (ds, step, yhat, lower, upper, startup) arrays."""
+    """Fit one candidate; return (ds, step, y, yhat, lower, upper, startup) arrays."""
     y = obs["y"].to_numpy(dtype=float)
     width = float(c.get("interval_width") or 0.8)
     if c.get("model") == "sarima":
@@ -112,12 +93,12 @@ def _fit_one(c: dict, obs: pd.DataFrame, tgt: pd.DataFrame, seed: int, history:
         f = sarima.fit(y, order, seas)
         z = NormalDist().inv_cdf(0.5 + width / 2.0)
         mean, se = sarima.forecast(f, len(tgt))
-        parts = [(tgt["ds"].to_numpy(), tgt["step"].to_numpy(), mean, mean - z * se, mean + z * se,
+        parts = [(tgt["ds"].to_numpy(), tgt["step"].to_numpy(), tgt["y"].to_numpy(), mean, mean - z * se, mean + z * se,
                   np.zeros(len(tgt), dtype=bool))]
         if history:
             hy, hse, start = sarima.one_step_predictions(f)
-            parts.insert(0, (obs["ds"].to_numpy(), np.zeros(len(obs), dtype=int), hy, hy - z * hse, hy + z * hse,
-                             start))
+            parts.insert(0, (obs["ds"].to_numpy(), np.zeros(len(obs), dtype=int), y, hy, hy - z * hse,
+                             hy + z * hse, start))
     else:
         from tonnecast.models import trend_season
 
@@ -130,39 +111,34 @@ def _fit_one(c: dict, obs: pd.DataFrame, tgt: pd.DataFrame, seed: int, history:
         yhat, lo, up = trend_season.predict(f, _days(allrows["ds"]), hol, seed=seed, with_bounds=bounds)
         if lo is None:
             lo = up = np.full(len(yhat), np.nan)
-        parts = [(allrows["ds"].to_numpy(), allrows["step"].to_numpy(), yhat, lo, up,
+        parts = [(allrows["ds"].to_numpy(), allrows["step"].to_numpy(), allrows["y"].to_numpy(), yhat, lo, up,
                   np.zeros(len(allrows), dtype=bool))]
     ds = np.concatenate([p[0] for p in parts])
-    cols = [np.concatenate([p[i] for p in parts]) for i in range(1, 6)]
-    if not np.all(np.isfinite(cols[1])):
+    cols = [np.concatenate([p[i] for p in parts]) for i in range(1, 7)]
+    if not np.all(np.isfinite(cols[2])):
         raise ValueError("forecast is not finite")
     return ds, *cols
 
 
-def _make_fit_fn(keys: list[str], spec_cands: dict, batch_size: int, history: bool, bounds: bool):
+def _make_fit_fn(keys: list[str], history: bool, bounds: bool):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         kind = pdf["_kind"]
         obs = pdf[kind == "obs"].sort_values("ds", kind="stable")
         tgt = pdf[kind == "tgt"].sort_values("step", kind="stable")
-        head = pdf[kind == "spec"].iloc[0]
         key_vals = {k: pdf[k].iloc[0] for k in keys}
         seed = int(pdf["_seed"].iloc[0]) & 0x7FFFFFFF
-        cands = spec_cands.get(int(head["spec_id"]), [])
-        if pd.notna(head["candidate_id"]):
-            cands = [c for c in cands if c[0] == int(head["candidate_id"])]
-        else:
-            batch = int(head["_batch"])
-            cands = cands[batch * batch_size:(batch + 1) * batch_size]
         out = []
-        for cid, text in cands:
+        for text in pdf.loc[kind == "spec", "candidates"].iloc[0]:
+            settings = json.loads(text)
+            cid = settings["candidate_id"]
             try:
-                ds, step, yhat, lo, up, start = _fit_one(json.loads(text), obs, tgt, seed + cid, history, bounds)
-                frame = pd.DataFrame({"candidate_id": cid, "ds": ds, "step": step.astype("int32"),
+                ds, step, y, yhat, lo, up, start = _fit_one(settings, obs, tgt, seed + cid, history, bounds)
+                frame = pd.DataFrame({"candidate_id": cid, "ds": ds, "step": step.astype("int32"), "y": y,
                                       "yhat": yhat, "lower": lo, "upper": up, "startup": start,
                                       "error": None})
             except Exception as exc:  # a failed fit is reported, never fatal
-                frame = pd.DataFrame({"candidate_id": [cid], "ds": [None], "step": [None], "yhat": [np.nan],
-                                      "lower": [np.nan], "upper": [np.nan], "startup": [None],
+                frame = pd.DataFrame({"candidate_id": [cid], "ds": [None], "step": [None], "y": [np.nan],
+                                      "yhat": [np.nan], "lower": [np.nan], "upper": [np.nan], "startup": [None],
                                       "error": [f"{type(exc).__name__}: {exc}"[:300]]})
             out.append(frame)
         if not out:
@@ -179,47 +155,45 @@ def _holiday_col(df: DataFrame) -> list[str]:
     return ["_holidays"] if "_holidays" in df.columns else []
 
 
-def grouped_fit(obs: DataFrame, targets: DataFrame, assignments: DataFrame, spec_cands: dict,
+def grouped_fit(obs: DataFrame, targets: DataFrame, assignments: DataFrame, candidates: DataFrame,
                 keys: list[str], history: bool = False, bounds: bool = True, batch_size: int = 4,
                 partitions: int | None = None) -> DataFrame:
     """Fit the candidates of every series and predict its target dates.
 
     ``obs``: ``(keys, ds, y[, _holidays])`` rows to fit on.
-    ``targets``: ``(keys, ds, step[, _holidays])`` future rows to predict, in step order.
+    ``targets``: ``(keys, ds, step[, y][, _holidays])`` rows to predict, in step order; the fit never sees their ``y``.
     ``assignments``: one row per series, ``(keys, spec_id[, candidate_id])``; with
     ``candidate_id`` only that candidate is fitted, otherwise every candidate
-    of the spec in :func:`collect_spec_candidates` ``spec_cands``.
-    Returns ``(keys, candidate_id, ds, step, yhat, lower, upper, startup, error)``;
+    of the spec in :func:`candidate_sets` ``candidates``.
+    Returns ``(keys, candidate_id, ds, step, y, yhat, lower, upper, startup, error)``;
     with ``history`` the observed dates are predicted too (step 0). A failed
     candidate gives one row with ``error`` set.
     """
     spark = obs.sparkSession
     hol_type = "array<string>"
-    only = "candidate_id" in assignments.columns
-    spec = assignments.select(*keys, F.col("spec_id").cast("long").alias("spec_id"),
-                              (F.col("candidate_id") if only else F.lit(None)).cast("int").alias("candidate_id"))
-    if only:
-        spec = spec.withColumn("_batch", F.lit(0))
+    spec = assignments.join(candidates, "spec_id")
+    if "candidate_id" in assignments.columns:
+        is_it = lambda c: F.get_json_object(c, "$.candidate_id").cast("int") == F.col("candidate_id")
+        spec = spec.select(*keys, F.lit(0).alias("_batch"), F.filter("candidates", is_it).alias("candidates"))
     else:
-        counts = spark.createDataFrame(
-            [(sid, (len(c) + batch_size - 1) // batch_size) for sid, c in spec_cands.items()] or [(-1, 0)],
-            "spec_id long, _batches int")
-        # One row per spec of the grid, whose size was checked when it was collected.
-        spec = (spec.join(F.broadcast(counts), "spec_id")
-                .withColumn("_batch", F.explode(F.sequence(F.lit(0), F.col("_batches") - 1))).drop("_batches"))
+        spec = (spec.withColumn("_batch", F.explode(F.sequence(
+                    F.lit(0), F.floor((F.size("candidates") - 1) / batch_size).cast("int"))))
+                .select(*keys, "_batch", F.slice("candidates", F.col("_batch") * batch_size + 1,
+                                                 F.lit(batch_size)).alias("candidates")))
     batches = spec.select(*keys, "_batch")
 
     def shape(df, kind):
         cols = {"_kind": F.lit(kind)}
-        for name, typ in (("ds", "date"), ("y", "double"), ("step", "int"), ("spec_id", "long"),
-                          ("candidate_id", "int"), ("_holidays", hol_type)):
+        for name, typ in (("ds", "date"), ("y", "double"), ("step", "int"),
+                          ("candidates", "array<string>"), ("_holidays", hol_type)):
             if name not in df.columns:
                 cols[name] = F.lit(None).cast(typ)
         return df.withColumns(cols).select(*keys, "_batch", "_kind", "ds", "y", F.col("step").cast("int"),
-                                           "spec_id", "candidate_id", F.col("_holidays").cast(hol_type))
+                                           "candidates", F.col("_holidays").cast(hol_type))
 
     obs_rows = shape(obs.select(*keys, "ds", "y", *_holiday_col(obs)).join(batches, keys), "obs")
-    tgt_rows = shape(targets.select(*keys, "ds", "step", *_holiday_col(targets)).join(batches, keys), "tgt")
+    known = [c for c in ("y", "_holidays") if c in targets.columns]
+    tgt_rows = shape(targets.select(*keys, "ds", "step", *known).join(batches, keys), "tgt")
     frame = obs_rows.unionByName(tgt_rows).unionByName(shape(spec, "spec"))
     frame = frame.withColumns({"_seed": F.xxhash64(*keys), "_gid": F.xxhash64(*keys, "_batch")})
     parts = partitions or max(spark.sparkContext.defaultParallelism * 4, 8)
@@ -229,19 +203,16 @@ def grouped_fit(obs: DataFrame, targets: DataFrame, assignments: DataFrame, spec
     # satisfies the grouping, so the fit adds no second shuffle.
     return (frame.repartitionByRange(parts, "_gid")
             .groupBy("_gid", *keys, "_batch")
-            .applyInPandas(_make_fit_fn(keys, spec_cands, batch_size, history, bounds), schema))
+            .applyInPandas(_make_fit_fn(keys, history, bounds), schema))
 
 
-def attach_holidays(df: DataFrame, holidays: DataFrame | None, country_col: str = "holidays_country",
-                    max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def attach_holidays(df: DataFrame, holidays: DataFrame | None, country_col: str = "holidays_country") -> DataFrame:
     """Add ``_holidays``, the holiday names of the row's country on its date (empty when none)."""
     empty = F.array().cast("array<string>")
     if holidays is None:
         return df.withColumn("_holidays", empty)
-    countries = holidays.select("country").distinct()
-    table = holidays.join(countries, "country").groupBy("country", "ds").agg(
+    table = holidays.groupBy(F.col("country").alias("_hc"), "ds").agg(
         F.array_sort(F.collect_set("holiday")).alias("_holidays"))
-    table = broadcast_if_small(table.withColumnRenamed("country", "_hc"), max_broadcast_rows)
     out = df.join(table, (F.col(country_col) == F.col("_hc")) & (df["ds"] == table["ds"]), "left")
     return out.drop(table["ds"]).drop("_hc").withColumn("_holidays", F.coalesce("_holidays", empty))
 
@@ -252,17 +223,17 @@ def future_dates(last_ds, step, unit_col):
     return F.when(unit_col == "month", F.add_months(F.trunc(last_ds, "MM"), step)).otherwise(F.date_add(last_ds, step))
 
 
-def backtest(series: DataFrame, routed: DataFrame, spec_cands: dict, keys: list[str],
+def backtest(series: DataFrame, routed: DataFrame, candidates: DataFrame, keys: list[str],
              holidays: DataFrame | None = None, batch_size: int = 4,
              partitions: int | None = None) -> DataFrame:
     """Score every candidate of every series on its holdout.
 
     ``routed``: ``(keys, spec_id, split_fraction, holdout_align, horizon_unit,
-    holidays_country)`` per series; ``spec_cands`` from :func:`collect_spec_candidates`.
+    holidays_country)`` per series; ``candidates`` from :func:`candidate_sets`.
     Training is the first ``floor(f n)`` rows; each candidate forecasts the
     holdout length ahead of the training end and is paired with the holdout
     by position or date. Returns ``(keys, candidate_id, n_train, n_holdout,
-    smape, error)``.
+    smape, error)``, materialised in the checkpoint folder.
     """
     by_key = Window.partitionBy(*keys)
     sp = (series.select(*keys, "ds", "y").join(routed, keys)
@@ -270,48 +241,39 @@ def backtest(series: DataFrame, routed: DataFrame, spec_cands: dict, keys: list[
                         "_n": F.count(F.lit(1)).over(by_key)})
           .withColumn("_nt", F.floor(F.col("split_fraction") * F.col("_n")).cast("int")))
     train = sp.where(F.col("_pos") < F.col("_nt"))
-    hold = sp.where(F.col("_pos") >= F.col("_nt")).select(*keys, "ds", "y", "holdout_align")
+    # Where a holdout row meets its forecast: at the step of its position, or on its day.
+    place = lambda step, ds: F.when(F.col("holdout_align") == "position", step).otherwise(F.unix_date(ds))
+    hold = sp.where(F.col("_pos") >= F.col("_nt")).select(
+        *keys, place(F.col("_pos") - F.col("_nt") + 1, F.col("ds")).alias("_place"), "y")
     sizes = sp.groupBy(*keys).agg(F.max("_nt").alias("n_train"), F.max(F.col("_n") - F.col("_nt")).cast("int").alias("n_holdout"),
                                   F.max(F.when(F.col("_pos") < F.col("_nt"), F.col("ds"))).alias("_last"),
                                   F.first("horizon_unit").alias("horizon_unit"),
+                                  F.first("holdout_align").alias("holdout_align"),
                                   F.first("holidays_country").alias("holidays_country"))
     targets = (sizes.where(F.col("n_holdout") > 0)
                .withColumn("step", F.explode(F.sequence(F.lit(1), F.col("n_holdout"))))
                .withColumn("ds", future_dates(F.coalesce(F.col("_last"), F.lit("1970-01-01").cast("date")),
-                                              F.col("step"), F.col("horizon_unit"))))
+                                              F.col("step"), F.col("horizon_unit")))
+               .withColumn("_place", place(F.col("step"), F.col("ds")))
+               .join(hold, [*keys, "_place"], "left"))
     train = attach_holidays(train, holidays)
     targets = attach_holidays(targets, holidays)
     fits = grouped_fit(train.select(*keys, "ds", "y", "_holidays"),
-                       targets.select(*keys, "ds", "step", "_holidays"),
-                       routed.select(*keys, "spec_id"), spec_cands, keys, history=False, bounds=False,
+                       targets.select(*keys, "ds", "step", "y", "_holidays"),
+                       routed.select(*keys, "spec_id"), candidates, keys, history=False, bounds=False,
                        batch_size=batch_size, partitions=partitions)
-    # Scoring reads the fits three times; materialise them once in the checkpoint folder.
-    return score_forecasts(cut_lineage(fits), hold, sizes, keys)
-
-
-def score_forecasts(fits: DataFrame, hold: DataFrame, sizes: DataFrame, keys: list[str]) -> DataFrame:
-    """SMAPE of each candidate's holdout forecast, paired as the series' spec says."""
-    errors = fits.where(F.col("error").isNotNull()).select(*keys, "candidate_id", "error")
-    ok = fits.where(F.col("error").isNull()).select(*keys, "candidate_id", "ds", "yhat")
-    hk = [*keys, "candidate_id"]
-    cand_ids = fits.select(*keys, "candidate_id").distinct()
-    hold_c = hold.join(cand_ids, keys)
-    pairs_pos = holdout_alignment(hold_c.where(F.col("holdout_align") == "position"), ok, hk, "position")
-    pairs_date = holdout_alignment(hold_c.where(F.col("holdout_align") != "position"), ok, hk, "date")
-    scores = smape_score(pairs_pos.unionByName(pairs_date), hk)
-    return (cand_ids.join(sizes.select(*keys, "n_train", "n_holdout"), keys)
-            .join(scores, hk, "left").join(errors, hk, "left")
-            .select(*keys, "candidate_id", F.col("n_train").cast("int"), F.col("n_holdout").cast("int"),
-                    F.when(F.col("error").isNull(), F.col("smape")).alias("smape"), "error"))
-
-
-def refit(series: DataFrame, winners: DataFrame, routed: DataFrame, spec_cands: dict, keys: list[str],
+    scores = smape_score(fits, [*keys, "candidate_id"], F.max("error").alias("error"))
+    return cut_lineage(scores.join(sizes.select(*keys, "n_train", "n_holdout"), keys)
+                       .select(*keys, "candidate_id", "n_train", "n_holdout", "smape", "error"))
+
+
+def refit(series: DataFrame, winners: DataFrame, routed: DataFrame, candidates: DataFrame, keys: list[str],
           holidays: DataFrame | None = None, horizon_col: str = "horizon", bounds: bool = True,
           partitions: int | None = None, materialize: bool = True) -> DataFrame:
     """Refit each series' winning candidate on all rows and predict history plus horizon.
 
-    ``winners``: ``(keys, candidate_id, ...)``; ``spec_cands`` must hold the
-    refit settings (see :func:`candidate_json` with ``refit``). Returns the rows of
+    ``winners``: ``(keys, candidate_id, ...)``; ``candidates`` must hold the
+    refit settings (see :func:`candidate_sets` with ``refit``). Returns the rows of
     :func:`grouped_fit` with ``history``, materialised in the checkpoint
     folder unless ``materialize`` is false.
     """
@@ -327,11 +289,11 @@ def refit(series: DataFrame, winners: DataFrame, routed: DataFrame, spec_cands:
     targets = attach_holidays(targets, holidays)
     fits = grouped_fit(obs.join(winners.select(*keys), keys).select(*keys, "ds", "y", "_holidays"),
                        targets.select(*keys, "ds", "step", "_holidays"),
-                       win, spec_cands, keys, history=True, bounds=bounds, partitions=partitions)
+                       win, candidates, keys, history=True, bounds=bounds, partitions=partitions)
     return cut_lineage(fits) if materialize else fits
 
 
-def holdout_coverage(series: DataFrame, winners: DataFrame, routed: DataFrame, spec_cands: dict,
+def holdout_coverage(series: DataFrame, winners: DataFrame, routed: DataFrame, candidates: DataFrame,
                      keys: list[str], holidays: DataFrame | None = None) -> DataFrame:
     """Refit each winner on the training part and count holdout actuals inside its bounds.
 
@@ -347,7 +309,7 @@ def holdout_coverage(series: DataFrame, winners: DataFrame, routed: DataFrame, s
     hold = sp.where(F.col("_pos") >= F.col("_nt")).select(*keys, (F.col("_pos") - F.col("_nt") + 1).alias("step"), "y")
     m = hold.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("_m"))
     r = routed.join(m, keys).withColumn("_h", F.col("_m"))
-    fits = refit(train, winners.join(m, keys).select(*keys, "candidate_id"), r, spec_cands, keys, holidays,
+    fits = refit(train, winners.join(m, keys).select(*keys, "candidate_id"), r, candidates, keys, holidays,
                  horizon_col="_h")
     fut = fits.where((F.col("step") > 0) & F.col("error").isNull()).select(*keys, "step", "lower", "upper")
     pairs = hold.join(fut, [*keys, "step"])

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonnecast.operators.util import broadcast_if_small
-
 # Grid axes a spec may list in ``axis_order``, with the type of one candidate value.
 AXES = {
     "cps": "double", "mode": "string", "sps": "double", "n_changepoints": "int",
@@ -46,21 +44,17 @@ def param_grid_expand(grid: DataFrame) -> DataFrame:
     return out.select(*cols)
 
 
-def route_daily_series(series_keys: DataFrame, grid: DataFrame, job: str = "daily",
-                       max_broadcast_rows: int = 100_000) -> DataFrame:
+def route_daily_series(series_keys: DataFrame, grid: DataFrame, job: str = "daily") -> DataFrame:
     """Spec of each ``(kategori, area)`` series: the exact area row, else the category default.
 
     The default of a category is its spec row with a null area. Series of a
     category without specs get a null ``spec_id``.
     """
     specs = grid.where(F.col("job") == job).select("spec_id", "kategori", "area")
-    exact = broadcast_if_small(
-        specs.where(F.col("area").isNotNull()).select(
-            F.col("kategori").alias("_k"), F.col("area").alias("_a"), F.col("spec_id").alias("_exact")),
-        max_broadcast_rows)
-    default = broadcast_if_small(
-        specs.where(F.col("area").isNull()).groupBy(F.col("kategori").alias("_k2"))
-        .agg(F.min("spec_id").alias("_default")), max_broadcast_rows)
+    exact = specs.where(F.col("area").isNotNull()).select(
+        F.col("kategori").alias("_k"), F.col("area").alias("_a"), F.col("spec_id").alias("_exact"))
+    default = (specs.where(F.col("area").isNull()).groupBy(F.col("kategori").alias("_k2"))
+               .agg(F.min("spec_id").alias("_default")))
     keys = series_keys.select("kategori", "area").distinct()
     routed = (keys.join(exact, (F.col("kategori") == F.col("_k")) & (F.col("area") == F.col("_a")), "left")
               .join(default, F.col("kategori") == F.col("_k2"), "left"))
@@ -68,12 +62,10 @@ def route_daily_series(series_keys: DataFrame, grid: DataFrame, job: str = "dail
 
 
 def route_monthly_series(series_keys: DataFrame, grid: DataFrame, kpi_col: str = "kpi",
-                         job: str = "monthly", max_broadcast_rows: int = 100_000) -> DataFrame:
+                         job: str = "monthly") -> DataFrame:
     """Spec of each monthly series, matched on its KPI label (``breakdown``)."""
-    specs = broadcast_if_small(
-        grid.where((F.col("job") == job) & F.col("breakdown").isNotNull())
-        .groupBy(F.col("breakdown").alias("_b")).agg(F.min("spec_id").alias("spec_id")),
-        max_broadcast_rows)
+    specs = (grid.where((F.col("job") == job) & F.col("breakdown").isNotNull())
+             .groupBy(F.col("breakdown").alias("_b")).agg(F.min("spec_id").alias("spec_id")))
     return series_keys.join(specs, F.col(kpi_col) == F.col("_b"), "left").drop("_b")
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonnecast.functions.metrics import finite, smape_term
 
 
-def smape_score(pairs: DataFrame, keys: list[str], y: str = "y", yhat: str = "yhat") -> DataFrame:
-    """SMAPE in percent per group of ``keys`` over paired values, and the pairs used.
+def smape_score(pairs: DataFrame, keys: list[str], *others: Column, y: str = "y", yhat: str = "yhat") -> DataFrame:
+    """SMAPE in percent per group of ``keys`` over paired values, the pairs used and ``others``, more aggregates.
 
     Pairs with a null, NaN or infinite side, or with both sides 0, are
     skipped; a group with no usable pair scores null. A partial aggregate,
@@ -19,6 +19,7 @@ def smape_score(pairs: DataFrame, keys: list[str], y: str = "y", yhat: str = "yh
     return pairs.groupBy(*keys).agg(
         (F.lit(100.0) * F.avg(term)).alias("smape"),
         F.count(term).alias("n_pairs"),
+        *others,
     )
 
 

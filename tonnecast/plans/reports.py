@@ -208,7 +208,9 @@ def daily_report_rows(facts: DataFrame, grid: DataFrame, holidays: DataFrame,
         F.col("area").alias("loc_src_Area_Name"), F.col("yhat").alias("tonase"))
     actual = series.select(F.col("ds").alias("tanggal"), F.lit(L.DAILY_ACTUAL).alias("jenis"), "kategori",
                            F.col("area").alias("loc_src_Area_Name"), F.col("y").alias("tonase"))
-    score_rows = reshape.daily_score_rows(winners, run_ts).drop("last_update")
+    # A winner whose refit fails has no forecast that its score could describe.
+    refitted = winners.join(fits.where(F.col("error").isNull()), keys, "left_semi")
+    score_rows = reshape.daily_score_rows(refitted, run_ts).drop("last_update")
     plans = S.production_plan_rows(facts, start)
     report = (forecast.unionByName(actual).unionByName(score_rows).unionByName(plans)
               .withColumn("tonase", round_half_even(F.col("tonase"), 3))

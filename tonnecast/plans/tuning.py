@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tonnecast.operators import forecasting as FC
 from tonnecast.operators import grid as G
 from tonnecast.operators import scenarios, scoring
-from tonnecast.operators.util import broadcast_if_small
 from tonnecast.operators import series as S
 from tonnecast.session import cut_lineage
 from tonnecast.sources import tables
@@ -24,31 +23,25 @@ def routed_specs(series_keys: DataFrame, grid: DataFrame, keys: list[str], job:
         routed = G.route_daily_series(series_keys, grid, job)
     else:
         routed = G.route_monthly_series(series_keys.select(*keys).distinct(), grid, kpi_col, job)
-    settings = broadcast_if_small(grid.select("spec_id", "model", *ROUTE_FIELDS), 100_000)
+    settings = grid.select("spec_id", "model", *ROUTE_FIELDS)
     return routed.where(F.col("spec_id").isNotNull()).join(settings, "spec_id")
 
 
 def model_inputs(series: DataFrame, grid: DataFrame, keys: list[str], job: str, refit: bool = False,
                  kpi_col: str = "kpi"):
-    """``(routed, spec candidates)`` for a series table and the grid rows of ``job``.
+    """``(routed, candidates)`` for a series table and the grid rows of ``job``.
 
-    ``routed`` has one row per series with its spec and settings; the spec
-    candidates are the bounded ``{spec_id: [(candidate_id, settings)]}`` map
-    that the fit tasks carry (see :func:`~tonnecast.operators.forecasting.grouped_fit`).
+    ``routed`` has one row per series with its spec and settings, ``candidates``
+    one row per spec (see :func:`~tonnecast.operators.forecasting.candidate_sets`).
     """
     routed = routed_specs(series.select(*keys).distinct(), grid, keys, job, kpi_col)
-    specs = grid.where(F.col("job") == job)
-    cands = FC.collect_spec_candidates(FC.candidate_json(G.spec_candidates(specs), refit=refit))
-    return routed, cands
+    return routed, FC.candidate_sets(G.spec_candidates(grid.where(F.col("job") == job)), refit=refit)
 
 
 def model_and_refit_inputs(series: DataFrame, grid: DataFrame, keys: list[str], job: str, kpi_col: str = "kpi"):
-    """``(routed, tuning candidates, refit candidates)``; both candidate maps come from one job."""
-    routed = routed_specs(series.select(*keys).distinct(), grid, keys, job, kpi_col)
-    specs = G.spec_candidates(grid.where(F.col("job") == job))
-    both = FC.candidate_json(FC.candidate_json(specs), refit=True, name="_refit")
-    cands, refit_cands = FC.collect_candidate_sets(both, ["_cand", "_refit"])
-    return routed, cands, refit_cands
+    """``(routed, tuning candidates, refit candidates)``, see :func:`model_inputs`."""
+    routed, cands = model_inputs(series, grid, keys, job, kpi_col=kpi_col)
+    return routed, cands, model_inputs(series, grid, keys, job, refit=True, kpi_col=kpi_col)[1]
 
 
 def _monthly(spark: SparkSession, data_dir: str):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tonnecast.functions import exact_sum, parse_day, round_half_even
 from tonnecast.functions import labels as L
+from tonnecast.session import cut_lineage
 
 # Default window of the daily report: actuals from the start day up to the as-of day.
 DAILY_START = dt.date(2020, 1, 1)
@@ -159,14 +160,14 @@ def production_plan_rows(facts: DataFrame, start: dt.date = DAILY_START,
 
     No as-of cut applies, so future plan days stay; zero and repeated rows
     stay in the detail. Totals are a separate aggregation (a rollup would
-    merge the detail rows).
+    merge the detail rows); both read the plan rows from the checkpoint
+    folder, so the tickets are scanned once.
     """
     plans = (classify_tickets(facts)
              .where((F.col("jenis") == L.TICKET_PLAN) & F.col("kategori").isNotNull()
                     & (F.col("day") >= F.lit(start))))
-    detail = plans.select(F.col("day").alias("tanggal"), "kategori",
-                          F.col("loc_src_area_name").alias("loc_src_Area_Name"),
-                          F.col("tonase"))
+    detail = cut_lineage(plans.select(F.col("day").alias("tanggal"), "kategori",
+                                      F.col("loc_src_area_name").alias("loc_src_Area_Name"), "tonase"))
     totals = (detail.groupBy("tanggal", "kategori")
               .agg(F.sum(F.coalesce(F.col("tonase"), F.lit(0.0))).alias("tonase"))
               .withColumn("loc_src_Area_Name", F.lit(L.ALL_AREA)))

@@ -135,6 +135,19 @@ def test_near_duplicates_in_chains_and_a_large_group(spark, monkeypatch):
     assert [found[i].component_id for i in range(len(texts))] == components(texts)[1]
 
 
+def test_long_words_hash_alike_in_every_text(spark):
+    # Invented words of 60 and 140 bytes; three short words more bring their average length below 100.
+    words = [hashlib.sha512(str(i).encode()).hexdigest()[:60] + "x" * (i % 2 * 80) for i in range(200)]
+    texts = [" ".join(words), " ".join(words + ["a", "b", "c"])]
+    one, other = map(near_dedup.shingle_set, texts)
+    assert (len(one), len(other), len(np.intersect1d(one, other))) == (196, 199, 196)
+    # The same shingles again, past the first chunk of a text and among short words only.
+    again = near_dedup.shingle_set(" ".join(words + ["a"] * near_dedup.CHUNK_WORDS + words[:100]))
+    assert len(again) == 196 + 5 + 4
+    found = by_id(near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].component_id for i in range(2)] == [0, 0]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made up: one harmless word stands for insults.
     rows = [(i, prose(100 + i, 60) + (" grumbleface" if i % 4 == 0 else "") + " ok", int(i % 4 == 0)) for i in range(240)]

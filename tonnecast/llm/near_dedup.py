@@ -72,11 +72,10 @@ def shingle_set(text: str | None) -> np.ndarray:
     found = []
     for start in range(0, len(words) - width + 1, CHUNK_WORDS):
         chunk = words[start:start + CHUNK_WORDS + width - 1]
-        data = b" ".join(chunk)
-        if len(data) > LONG_WORD * len(chunk):
-            data = b" ".join(w if len(w) <= LONG_WORD else b"\0" + hashlib.blake2b(w).hexdigest().encode()[:64]
-                             for w in chunk)
-        data = np.frombuffer(data + b" ", np.uint8)
+        # Each long word goes by its digest whatever stands around it, so equal shingles have equal hashes in all texts.
+        if max(map(len, chunk)) > LONG_WORD:
+            chunk = [w if len(w) <= LONG_WORD else b"\0" + hashlib.blake2b(w).hexdigest().encode()[:64] for w in chunk]
+        data = np.frombuffer(b" ".join(chunk) + b" ", np.uint8)
         power, inverse = _powers(len(data))
         total = np.r_[np.uint64(0), np.cumsum(_BYTE_VALUES[data] * power[:len(data)])]
         ends = np.flatnonzero(data == 32)

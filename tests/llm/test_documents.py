@@ -215,6 +215,21 @@ def test_terms_that_disclose_an_entity(spark):
     assert shown.first()[0] == "call [email] now"
 
 
+def test_terms_far_from_what_they_disclose(spark):
+    # Invented letters: the name stands in the head, the address in a footer that is the same everywhere.
+    footer = " Yours truly, all of us here at the office, write to zeb@example.com or come and see us on any day of the week"
+    letters = [f"Zebulon {prose(i, 60)}{' of' * 30}{footer}" for i in range(5)]
+    # One text in many copies is no evidence for its own words; one more text has the name without the address.
+    copies = [f"Quillon {prose(70, 60)} ask quill@example.com"] * 6
+    texts = letters + copies + ["İpek met ZEBULON, then Zebulon left"] + [f"{prose(200 + i, 20)}{footer[:60]}" for i in range(300)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: [texts[i][s.start:s.end] for s in r.term] for i, r in by_id(pii.private_spans(df)).items()}
+    assert all("Zebulon" in found[i] for i in range(5)) and found[11] == ["ZEBULON", "Zebulon"]
+    assert not any(found[i] for i in range(5, 11)) and not any("zeb" in f or "example" in f for f in found.values())
+    # An address in every text tells nothing apart.
+    assert not any(r.term for r in pii.private_spans(df.where("doc_id < 5")).collect())
+
+
 def test_packing_keeps_every_token_once(documents, texts):
     from tokenizers import Tokenizer
 

@@ -1,4 +1,4 @@
-"""Personal data in texts, and the words near it that give it away.
+"""Personal data in texts, and the words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
 Then, after Sanchez and Batet (2012), the corpus tells which terms disclose such
@@ -10,6 +10,8 @@ functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +29,13 @@ CARD_LIKE = r"[0-9][0-9 -]{11,}[0-9]"
 DOUBLE_SEPARATOR = r"[ -](?=[ -])|(?<=[ -])[ -]"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 TERM = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?![\p{L}\p{N}])"
-CONTEXT_CHARS = 60
+BROADCAST_ROWS = 200_000
 
 SPANS = "array<struct<start:bigint,end:bigint,found:string>>"
 
 
-def _matches(text: Column, pattern: str, possible: Column) -> Column:
-    """Leftmost matches that do not overlap, with their places in code points (end exclusive)."""
+def _matches(text: Column, pattern: str, possible: Column, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """Leftmost matches that do not overlap, with their places in code points (end exclusive); only ``wanted`` ones, if given."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
@@ -42,7 +44,10 @@ def _matches(text: Column, pattern: str, possible: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
         end = begin + F.length(pair["found"])
         span = F.struct(begin.alias("start"), end.alias("end"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        spans = F.concat(state["spans"], F.array(span))
+        if wanted is not None:
+            spans = F.when(wanted(pair["found"]), spans).otherwise(state["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, x: F.struct(gap.alias("gap"), x.alias("found")))
     return F.when(possible & (F.size(found) > 0), F.aggregate(pairs, start, step, lambda state: state["spans"])).otherwise(
@@ -66,38 +71,55 @@ def personal_data(text: Column) -> dict[str, Column]:
     }
 
 
-def _terms(text: Column, mention: Column) -> Column:
-    """Terms close to a mention, lower-cased, with their places in the text."""
-    def side(begin: Column, end: Column) -> Column:
-        # One more character on either side shows whether a word is cut.
-        first = F.greatest(begin - 1, F.lit(0))
-        part = F.substring(text, (first + 1).cast("int"), (end + 1 - first).cast("int"))
-        inside = F.filter(_matches(part, TERM, F.lit(True)), lambda x: (x["start"] + first >= begin) & (x["end"] + first <= end))
-        return F.transform(inside, lambda x: F.struct((x["start"] + first).alias("start"), (x["end"] + first).alias("end"),
-                                                      F.lower(x["found"]).alias("term")))
+def _without_addresses(text: Column) -> Column:
+    """``text`` with the letters of its e-mail addresses as zeros: places stay, and no term stands inside an address."""
+    hidden = F.zip_with(F.split(text, EMAIL, -1), F.regexp_extract_all(text, F.lit(EMAIL), F.lit(0)),
+                        lambda gap, x: F.array(gap, F.regexp_replace(x, "[A-Za-z]", "0")))
+    return F.when(F.contains(text, F.lit("@")), F.array_join(F.flatten(hidden), "")).otherwise(text)
+
+
+def _terms(text: Column) -> Column:
+    """The different terms of a text, lower-cased."""
+    found = F.array_distinct(F.regexp_extract_all(_without_addresses(text), F.lit(TERM), F.lit(0)))
+    return F.array_distinct(F.transform(found, F.lower))
+
 
-    return F.concat(side(F.greatest(mention["start"] - CONTEXT_CHARS, F.lit(0)), mention["start"]),
-                    side(mention["end"], mention["end"] + CONTEXT_CHARS))
+def _looked_up(df: DataFrame) -> DataFrame:
+    """``df`` materialised, and sent to every task unless it has too many rows."""
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def disclosing_terms(mentions: DataFrame, texts: DataFrame, threshold: float, support: int) -> DataFrame:
+def disclosing_terms(texts: DataFrame, threshold: float, support: int) -> DataFrame:
     """Pairs of ``entity`` and ``term`` whose term discloses the entity, with the degree (at most 1).
 
-    Counted over all texts. Only pairs that stand together in at least ``support``
-    different surroundings count as evidence, so copies of one text are no proof.
+    Counted over all texts, wherever in a text the two stand. Only pairs that share
+    at least ``support`` different texts count as evidence: in a single text every
+    word that stands nowhere else would disclose all entities of that text.
     """
-    pairs = (mentions.select("entity", "surroundings", F.explode(F.array_distinct(F.transform("terms", lambda t: t["term"]))).alias("term"))
-             .distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= support))
-    entities = mentions.select("entity", "id").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
-    # Pairs of the same term share one count, taken over the words of every text.
-    split = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    frequency = texts.select(F.explode(split).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    found = texts.select("text", *(spans.alias(kind) for kind, spans in personal_data(F.col("text")).items()))
+    entities = F.array_distinct(F.transform(F.concat(*KINDS), lambda x: ascii_lower(x["found"])))
+    some = F.size(F.concat(*KINDS)) > 0
+    found = cut_lineage(found.select(F.when(some, F.sha2("text", 256)).alias("text_key"), F.when(some, entities).alias("entities"),
+                                     F.when(some, _terms(F.col("text"))).alias("terms")))
+    # Copies of a text go on as one row with their number.
+    different = cut_lineage(found.where("text_key is not null").groupBy("text_key").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms")))
+    counts = F.sum("copies"), F.count(F.lit(1)).alias("n_texts")
+    mentions = different.select(F.explode("entities").alias("entity"), "copies", "terms")
+    entities = _looked_up(mentions.groupBy("entity").agg(counts[0].alias("with_entity"), counts[1])
+                          .where(F.col("n_texts") >= support).drop("n_texts"))
+    pairs = cut_lineage(mentions.join(entities, "entity").select("entity", "with_entity", "copies", F.explode("terms").alias("term"))
+                        .groupBy("entity", "with_entity", "term").agg(counts[0].alias("together"), counts[1])
+                        .where(F.col("n_texts") >= support))
+    frequency = (texts.select(F.explode(_terms(F.col("text"))).alias("term"))
+                 .join(_looked_up(pairs.select("term").distinct()), "term", "left_semi")
+                 .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
     total = F.lit(texts.count())
-    both = F.least("together", "with_entity", "with_term")
-    information = F.log2(total / F.col("with_entity"))
-    degree = F.log2(both * total / (F.col("with_entity") * F.col("with_term"))) / information
-    return (pairs.join(entities, "entity").join(frequency, "term")
-            .select("entity", "term", degree.alias("degree")).where(F.col("degree") >= threshold))
+    # An entity that stands in every text carries no information, and nothing discloses it.
+    information = F.nullif(F.log2(total / F.col("with_entity")), F.lit(0.0))
+    degree = F.log2(F.col("together") / F.col("with_entity") * (total / F.col("with_term"))) / information
+    return pairs.join(frequency, "term").select("entity", "term", degree.alias("degree")).where(F.col("degree") >= threshold)
 
 
 def private_spans(df: DataFrame, threshold: float = 0.8, support: int = 3, id_col: str = "doc_id",
@@ -105,24 +127,18 @@ def private_spans(df: DataFrame, threshold: float = 0.8, support: int = 3, id_co
     """Personal data and disclosing terms of every row.
 
     Returns the id, one array of spans for each of ``email``, ``ip``, ``card`` and
-    ``phone``, and ``term``: disclosing terms within 60 characters of what they
-    disclose. Places are in code points, end exclusive. Null texts are empty.
+    ``phone``, and ``term``: terms that disclose an entity of any text, wherever
+    they stand. Places are in code points, end exclusive. Null texts are empty.
     Ids should be unique; rows without an id get no terms. Other columns are ignored.
     """
     texts = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    found = texts.select("id", "text", *(spans.alias(kind) for kind, spans in personal_data(F.col("text")).items()))
-    mentions = F.transform(F.concat(*KINDS), lambda x: F.struct(
-        ascii_lower(x["found"]).alias("entity"), _terms(F.col("text"), x).alias("terms"),
-        F.xxhash64(F.substring(F.col("text"), F.greatest(x["start"] - CONTEXT_CHARS, F.lit(0)).cast("int") + 1,
-                               (x["end"] - x["start"]).cast("int") + 2 * CONTEXT_CHARS)).alias("surroundings")))
-    found = cut_lineage(found.select("id", *KINDS, mentions.alias("mentions")))
-    mentions = found.select("id", F.explode("mentions").alias("m")).select("id", "m.*")
-    disclosing = disclosing_terms(mentions, texts, threshold, support)
-    terms = (mentions.select("id", "entity", F.explode("terms").alias("t")).select("id", "entity", "t.*")
-             .join(disclosing, ["entity", "term"])
-             .groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end", F.col("term").alias("found")))).alias("term")))
-    return found.drop("mentions").join(terms, "id", "left").select(
-        F.col("id").alias(id_col), *KINDS, F.coalesce("term", F.array().cast(SPANS)).alias("term"))
+    disclosing = _looked_up(disclosing_terms(texts, threshold, support).select("term").distinct())
+    held = _looked_up(texts.where("id is not null").select("id", F.explode(_terms(F.col("text"))).alias("term"))
+                      .join(disclosing, "term", "left_semi").groupBy("id").agg(F.collect_set("term").alias("held")))
+    places = _matches(_without_addresses(F.col("text")), TERM, F.col("held").isNotNull(),
+                      lambda x: F.array_contains("held", F.lower(x)))
+    return texts.join(held, "id", "left").select(
+        F.col("id").alias(id_col), *(spans.alias(kind) for kind, spans in personal_data(F.col("text")).items()), places.alias("term"))
 
 
 def generalised(text: Column, spans: Column, kind: str) -> Column:

@@ -211,7 +211,7 @@ def test_terms_that_disclose_an_entity(spark):
     df = spark.createDataFrame(near + rest, "doc_id long, text string")
     found = pii.private_spans(df).join(df, "doc_id").collect()
     assert {(r.doc_id, r.text[s.start:s.end]) for r in found for s in r.term} == {(i, "Zebulon") for i in range(5)}
-    shown = df.select(pii.generalised(F.lit("call a@b.c now"), F.array(F.struct(F.lit(5).cast("long").alias("start"), F.lit(10).cast("long").alias("end"))), "email"))
+    shown = df.select(pii.generalised(F.lit("call a@b.c now"), {"email": F.array(F.struct(F.lit(5).cast("long").alias("start"), F.lit(10).cast("long").alias("end")))}))
     assert shown.first()[0] == "call [email] now"
 
 
@@ -230,6 +230,14 @@ def test_terms_far_from_what_they_disclose(spark):
     assert not any(r.term for r in pii.private_spans(df.where("doc_id < 5")).collect())
 
 
+def test_sanitised_text_of_several_kinds(spark):
+    # Invented contact data; the last card number lies within a phone number.
+    texts = ["é😀 +1 (017) 555-7713 or x@y.com, from 1.2.3.4 with 4111 1111 1111 1111.", "nothing here", None, "a@b.com", "+4111 1111 1111 111 +4222222222222 x"]
+    found = by_id(pii.private_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].sanitised for i in range(4)] == ["é😀 [phone] or [email], from [ip] with [card].", "nothing here", "", "[email]"]
+    assert len(found[4].card) == 1 and re.fullmatch(r"(\[phone\]|\[card\]| )+x", found[4].sanitised)
+
+
 def test_packing_keeps_every_token_once(documents, texts):
     from tokenizers import Tokenizer
 

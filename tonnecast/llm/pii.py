@@ -128,7 +128,8 @@ def private_spans(df: DataFrame, threshold: float = 0.8, support: int = 3, id_co
 
     Returns the id, one array of spans for each of ``email``, ``ip``, ``card`` and
     ``phone``, and ``term``: terms that disclose an entity of any text, wherever
-    they stand. Places are in code points, end exclusive. Null texts are empty.
+    they stand. Places are in code points, end exclusive. ``sanitised`` is the text
+    with the kind of each span in its place. Null texts are empty.
     Ids should be unique; rows without an id get no terms. Other columns are ignored.
     """
     texts = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -137,16 +138,26 @@ def private_spans(df: DataFrame, threshold: float = 0.8, support: int = 3, id_co
                       .join(disclosing, "term", "left_semi").groupBy("id").agg(F.collect_set("term").alias("held")))
     places = _matches(_without_addresses(F.col("text")), TERM, F.col("held").isNotNull(),
                       lambda x: F.array_contains("held", F.lower(x)))
-    return texts.join(held, "id", "left").select(
-        F.col("id").alias(id_col), *(spans.alias(kind) for kind, spans in personal_data(F.col("text")).items()), places.alias("term"))
+    found = texts.join(held, "id", "left").select(
+        "id", "text", *(spans.alias(kind) for kind, spans in personal_data(F.col("text")).items()), places.alias("term"))
+    return found.select(F.col("id").alias(id_col), *KINDS, "term",
+                        generalised(F.col("text"), {kind: F.col(kind) for kind in (*KINDS, "term")}).alias("sanitised"))
 
 
-def generalised(text: Column, spans: Column, kind: str) -> Column:
-    """``text`` with each of the sorted spans, which must not overlap, replaced by its kind in brackets."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
+def generalised(text: Column, spans: dict[str, Column]) -> Column:
+    """``text`` with every span replaced by its kind in brackets; spans that overlap go as one, named after the first."""
+    of_kind = lambda kind: lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.lit(kind).alias("kind"))
+    merged = F.array_sort(F.concat(*(F.transform(places, of_kind(kind)) for kind, places in spans.items())))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
     kept = lambda state, end: F.substring(text, (state["at"] + 1).cast("int"), (end - state["at"]).cast("int"))
-    step = lambda state, x: F.struct(x["end"].alias("at"), F.concat(state["done"], kept(state, x["start"]), F.lit(f"[{kind}]")).alias("done"))
-    return F.aggregate(spans, start, step, lambda state: F.concat(state["done"], kept(state, F.length(text).cast("long"))))
+
+    def step(state: Column, x: Column) -> Column:
+        parts = F.concat(state["parts"], F.array(kept(state, x["start"]), F.concat(F.lit("["), x["kind"], F.lit("]"))))
+        return F.struct(F.greatest(state["at"], x["end"]).alias("at"),
+                        F.when(x["start"] >= state["at"], parts).otherwise(state["parts"]).alias("parts"))
+
+    end = lambda state: F.array_join(F.concat(state["parts"], F.array(kept(state, F.length(text).cast("long")))), "")
+    return F.aggregate(merged, start, step, end)
 
 
 def document_private_spans(spark: SparkSession, data_dir: str) -> DataFrame:

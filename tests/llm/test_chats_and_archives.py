@@ -34,6 +34,14 @@ def test_windows_hold_every_turn_once(spark):
         assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
 
 
+def test_windows_keep_to_counted_tokens(spark):
+    # Invented turns of 130 tokens each; by their characters they would all fit into one window.
+    rows = [(1, i, "user", "漢字" * 50, 130) for i in range(6)]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, n_tokens int")
+    windows = chat_format.chat_windows(df, max_tokens=300, history_tokens=0, tokens_col="n_tokens").collect()
+    assert sorted((w.window, w.formatted.count(chat_format.TURN)) for w in windows) == [(0, 2), (1, 2), (2, 2)]
+
+
 def test_archives_store_equal_pages_once(spark, tmp_path):
     page = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 60
     pages = [(1, "http://a\r\nb", page), (2, None, page), (3, "u", page), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", "x" * 999)]

@@ -32,7 +32,8 @@ def estimated_tokens(formatted: Column) -> Column:
 
 
 def chat_windows(turns: DataFrame, max_tokens: int = 1024, history_tokens: int = 256, conversation_col: str = "conv_id",
-                 turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
+                 turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
+                 tokens_col: str | None = None) -> DataFrame:
     """One row per window: the conversation, ``window`` (from 0), ``formatted``, ``loss`` and ``n_repeated``.
 
     ``loss`` lists the spans of ``formatted`` (code points, end exclusive) that bear
@@ -40,15 +41,20 @@ def chat_windows(turns: DataFrame, max_tokens: int = 1024, history_tokens: int =
     hold too. A turn larger than the budget gets a window of its own. Null roles
     and texts are empty. Turns are ordered by number (nulls first), then role and
     text. Conversations without an id count as one. The turns of one conversation
-    are gathered in one row. Other columns are ignored.
+    are gathered in one row. ``tokens_col`` holds the tokens of each turn with its
+    control strings; without it, or where it is null, they are estimated from the
+    characters, far too low for Chinese, Japanese or dense code. Other columns are
+    ignored.
     """
+    counted = F.lit(None) if tokens_col is None else F.col(tokens_col)
     head = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT))
     order = Window.partitionBy("conversation").orderBy("turn", "role", "text")
     parts = (turns.select(F.col(conversation_col).alias("conversation"), F.col(turn_col).alias("turn"),
-                          F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))
+                          F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"),
+                          counted.cast("long").alias("counted"))
              .withColumns({"at": F.row_number().over(order), "lead": F.length(head),
                            "part": F.concat(head, escaped(F.col("text")), F.lit(END))})
-             .withColumn("tokens", estimated_tokens(F.col("part")))
+             .withColumn("tokens", F.coalesce("counted", estimated_tokens(F.col("part"))))
              .withColumn("until", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0))))
     whole = parts.groupBy("conversation").agg(F.array_sort(F.collect_list(
         F.struct("at", "role", "lead", "part", "tokens", "until"))).alias("turns"))

@@ -1,7 +1,7 @@
 """Spelling variants: words one edit apart, found through a reduced alphabet (Boytsov, 2011).
 
 Letters are hashed to a few symbols. Words one edit apart have reduced words at
-most one edit apart, so each word looks its reduced word's neighbourhood up in
+most one edit apart, so the neighbourhoods of all reduced words are looked up in
 the reduced vocabulary. What it finds is verified on the original words.
 """
 
@@ -22,7 +22,7 @@ from tonnecast.session import cut_lineage
 #: The remainder by 8 tells the eight commonest letters of English apart, but for a and i.
 SYMBOLS = 8
 #: Distinct words that a task counts before it passes the counts on.
-HELD_WORDS = 1_000_000
+HELD_WORDS = 100_000
 _RANDOM = np.random.default_rng(2011)
 _SYMBOL_VALUES = _RANDOM.integers(1, 2**64, SYMBOLS, np.uint64)
 _BASE = int(_RANDOM.integers(1, 2**63)) * 2 + 1
@@ -70,28 +70,26 @@ def word_counts(df: DataFrame, min_length: int = 5, min_count: int = 3, text_col
 
 
 def neighbourhood(reduced: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of reduced words of one length (a row each), and of everything within one edit of them.
+    """Hashes of reduced words of one length (a row each), and of what each must look up to meet all within one edit.
 
+    Of two neighbours one looks the other up: the longer one, or the one with the
+    larger hash. So insertions are left to the other side, and replacements
+    with a larger hash give the word's own hash instead.
     A word's hash is the sum of its symbols' values times powers of a base, modulo
     2^64, so an edit changes it by a difference of prefix sums.
     """
     count, length = reduced.shape
-    power = np.array([pow(_BASE, i, 2**64) for i in range(length + 1)], np.uint64)
-    terms = _SYMBOL_VALUES[reduced] * power[:length]
-    before = np.concatenate([np.zeros((count, 1), np.uint64), np.cumsum(terms, axis=1, dtype=np.uint64)], axis=1)
-    own = before[:, -1:]
-    deleted = before[:, :-1] + (own - before[:, 1:]) * np.uint64(_BASE_INVERSE)
-    replaced = (own - terms)[:, :, None] + power[:length, None] * _SYMBOL_VALUES
-    inserted = (before + (own - before) * np.uint64(_BASE))[:, :, None] + power[:, None] * _SYMBOL_VALUES
-    return own[:, 0], np.concatenate([own, deleted, replaced.reshape(count, -1), inserted.reshape(count, -1)], axis=1)
+    power = np.array([pow(_BASE, i, 2**64) for i in range(length)], np.uint64)
+    terms = _SYMBOL_VALUES[reduced] * power
+    until = np.cumsum(terms, axis=1, dtype=np.uint64)
+    own = until[:, -1:]
+    deleted = until - terms + (own - until) * np.uint64(_BASE_INVERSE)
+    replaced = (own - terms)[:, :, None] + power[:, None] * _SYMBOL_VALUES
+    return own[:, 0], np.concatenate([deleted, np.minimum(replaced.reshape(count, -1), own)], axis=1)
 
 
 def _reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word with the hash of its reduced word, and the distinct hashes around it that aren't larger.
-
-    The reduced words of two near words lie in each other's neighbourhoods, so the
-    one with the larger hash finds the other.
-    """
+    """Each word with the hash of its reduced word, and the distinct hashes that it looks up."""
     for batch in batches:
         words = batch.column("word").to_pylist()
         length = np.fromiter(map(len, words), np.int64, len(words))
@@ -100,12 +98,12 @@ def _reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             letters = np.frombuffer("".join(words[i] for i in rows).encode("utf-32-le", "surrogatepass"), "<u4")
             own, around = neighbourhood(letters.reshape(-1, size) % SYMBOLS)
             around.sort(axis=1)
-            wanted = np.c_[np.ones(len(rows), bool), around[:, 1:] != around[:, :-1]] & (around <= own[:, None])
-            ends = np.r_[0, wanted.sum(axis=1).cumsum()].astype(np.int32)
+            new = np.c_[np.ones(len(rows), bool), around[:, 1:] != around[:, :-1]]
+            ends = np.r_[0, new.sum(axis=1).cumsum()].astype(np.int32)
             some = batch.take(pa.array(rows))
             yield pa.RecordBatch.from_arrays(
                 [some.column("word"), some.column("n"), pa.array(own.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(around[wanted].view(np.int64)))],
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(around[new].view(np.int64)))],
                 ["word", "n", "code", "around"])
 
 
@@ -114,7 +112,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` holds distinct words and their number ``n``.
     """
-    reduced = cut_lineage(words.select("word", "n").mapInArrow(_reduce, "word string, n long, code long, around array<long>"))
+    reduced = words.select("word", "n").mapInArrow(_reduce, "word string, n long, code long, around array<long>")
     one = reduced.select(F.col("word").alias("a"), F.col("n").alias("n_a"), F.col("code").alias("own"), F.explode("around").alias("code"))
     other = reduced.select("code", F.col("word").alias("b"), F.col("n").alias("n_b"))
     return (one.join(other, "code").where((F.col("own") != F.col("code")) | (F.col("a") < F.col("b")))

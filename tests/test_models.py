@@ -217,3 +217,48 @@ def test_sarima_autocovariance_matches_psi_weight_sums():
 def test_sarima_rejects_a_seasonal_period_below_one():
     with pytest.raises(ValueError, match="seasonal period"):
         sarima.fit(np.arange(40.0), (0, 1, 0), (1, 0, 0, 0))
+
+
+def test_sparse_minimum_meets_its_optimality_conditions():
+    rng = np.random.default_rng(8)
+    for size in (1, 3, 40):
+        root = rng.normal(size=(size + 5, size)) @ np.diag(10.0 ** rng.uniform(-2, 1, size))
+        H, b = root.T @ root + 1e-6 * np.eye(size), rng.normal(size=size) * 3
+        weight = np.where(rng.random(size) < 0.3, 0.0, rng.uniform(0.1, 2, size))
+        for start in (np.zeros(size), rng.normal(size=size)):
+            x = TS.sparse_minimum(H, b, weight, start)
+            gradient = H @ x - b
+            assert np.allclose(gradient[x != 0], -(weight * np.sign(x))[x != 0], atol=1e-6)
+            assert (np.abs(gradient[x == 0]) <= weight[x == 0] + 1e-6).all()
+
+
+def test_trend_fit_with_a_far_outlier_reaches_its_optimum():
+    """One day a hundred times too large must not end the search early."""
+    rng = np.random.default_rng(9)
+    days = np.sort(rng.choice(np.arange(18_000, 19_750), 528, replace=False)).astype(float)
+    y = 80 + 0.05 * (days - days[0]) + 15 * np.sin(2 * np.pi * days / 365.25) + rng.normal(0, 8, len(days))
+    y[300] *= 100
+    spec = TS.Spec(mode="multiplicative", cps=0.1, sps=0.5, n_changepoints=50, yearly="on", weekly="on", daily="on",
+                             custom=(("custom", 30.5, 5),))
+    fitted = TS.fit(days, y, spec=spec)
+    t, scaled = (days - fitted.t0) / fitted.span, y / fitted.y_scale
+    hinges = np.maximum(t[:, None] - fitted.knots, 0)
+    X = np.hstack([TS.fourier(days, period, order) for _, period, order in fitted.blocks])
+    trend, season = fitted.m + fitted.k * t + hinges @ fitted.delta, 1 + X @ fitted.beta
+    residual = (scaled - trend * season) / fitted.sigma
+
+    def imbalance(columns, prior_slope):
+        """The slope of the log posterior along each parameter, in units of the parameter's own precision."""
+        columns = columns / fitted.sigma
+        return (residual @ columns - prior_slope) / np.sqrt((columns ** 2).sum(axis=0))
+
+    assert np.abs(imbalance(np.c_[t, np.ones(len(t))] * season[:, None], np.array([fitted.k, fitted.m]) / 25)).max() < 0.01
+    assert np.abs(imbalance(X * trend[:, None], fitted.beta / spec.sps ** 2)).max() < 0.01
+    used, slopes = fitted.delta != 0, hinges * season[:, None]
+    assert used.any() and not used.all()
+    assert np.abs(imbalance(slopes, np.sign(fitted.delta) / spec.cps)[used]).max() < 0.01
+    # An unused slope change gains less than its prior costs.
+    beyond = np.abs(imbalance(slopes, 0.0)) - 1 / spec.cps / np.sqrt((slopes ** 2).sum(axis=0)) * fitted.sigma
+    assert beyond[~used].max() < 0.01
+    with pytest.raises(ValueError, match="no optimum found in 2 steps"):
+        TS.fit(days, y, spec=spec, max_iter=2)

@@ -33,6 +33,8 @@ CASES = [
     ("mixed_date_parse", production.mixed_date_parse, production.MIXED_DATE_PARSE_SQL),
     ("area_label_audit", production.area_label_audit, production.AREA_LABEL_AUDIT_SQL),
     ("plan_attainment_daily", production.plan_attainment_daily, production.PLAN_ATTAINMENT_DAILY_SQL),
+    ("strip_ratio_monthly", production.strip_ratio_monthly, production.STRIP_RATIO_MONTHLY_SQL),
+    ("ticket_tonnage_outliers", production.ticket_tonnage_outliers, production.TICKET_TONNAGE_OUTLIERS_SQL),
     ("series_extent", production.series_extent, production.SERIES_EXTENT_SQL),
     ("series_health_check", production.series_health_check, production.SERIES_HEALTH_CHECK_SQL),
     ("report_rounding", production.report_rounding, production.REPORT_ROUNDING_SQL),

@@ -13,10 +13,9 @@ posterior mode:
 - priors ``k, m ~ N(0, 5)``, ``δ ~ Laplace(0, cps)``, seasonal ``β ~ N(0, sps)``,
   holiday ``β ~ N(0, 10)``, noise ``σ ~ half-N(0, 0.5)``.
 
-The mode is found by Gauss-Newton steps on the penalised least-squares form,
-with the Laplace prior (``|δ|`` smoothed as ``sqrt(δ² + 1e-10)``) handled by
-iteratively reweighted ridge penalties and ``σ`` updated in closed form
-between steps. Bounds are quantiles of
+The mode is found by Gauss-Newton steps on the penalised least-squares form. Each
+step solves its quadratic problem exactly, Laplace prior included, so unneeded
+slope changes are exactly 0; ``σ`` is updated in closed form between steps. Bounds are quantiles of
 simulated paths in which future slope changes arrive at the historical rate
 with Laplace scale ``mean |δ|``, plus Gaussian noise.
 """
@@ -187,9 +186,50 @@ def _trend_design(t: np.ndarray, knots: np.ndarray, growth: str) -> np.ndarray:
     return np.column_stack([t, np.ones(len(t)), hinge])
 
 
-def fit(days, y, holidays=None, spec: Spec | None = None, max_iter: int = 200, tol: float = 1e-9,
-        fit_tol: float = 1e-5) -> TrendSeasonFit:
-    """Fit the model to observed ``(days, y)``; ``holidays`` lists names per row."""
+def sparse_minimum(H: np.ndarray, b: np.ndarray, weight: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The minimum of ``½ x'Hx - b'x + Σ weight |x|`` for a positive definite ``H``, searched from ``x``.
+
+    Active sets as in Lee et al. (2007): with the signs held, the minimum over the
+    entries in use is a linear solve; the step there ends early where an entry's
+    change of sign gives a lower value. Then the unused entry that most wants to
+    leave zero joins, until none does.
+    """
+    x, gradient = x.copy(), H @ x - b
+    sign = np.sign(x) * (weight > 0)
+    used = (weight == 0) | (x != 0)
+    slack = 1e-9 * (np.abs(b).max() + weight.max(initial=0))
+    for _ in range(20 * len(x)):
+        at = np.flatnonzero(used)
+        step = np.linalg.solve(H[np.ix_(at, at)], -(gradient[at] + weight[at] * sign[at]))
+        bent = (weight[at] > 0) & ((x[at] + step) * sign[at] < 0)
+        if bent.any():
+            turns = np.append(np.clip(-x[at][bent] / step[bent], 0, 1), 1.0)
+            slope, curve = gradient[at] @ step, step @ H[np.ix_(at, at)] @ step
+            value = slope * turns + curve * turns ** 2 / 2 + np.abs(x[at] + turns[:, None] * step) @ weight[at]
+            best = int(value.argmin())
+            x[at] += turns[best] * step
+            if best < len(turns) - 1:
+                x[at[bent][best]] = 0
+        else:
+            x[at] += step
+        gradient = H @ x - b
+        sign = np.sign(x) * (weight > 0)
+        used = (weight == 0) | (x != 0)
+        if not bent.any():
+            wish = np.where(used, 0, np.abs(gradient) - weight)
+            joins = int(wish.argmax())
+            if wish[joins] <= slack:
+                break
+            used[joins], sign[joins] = True, -np.sign(gradient[joins])
+    return x
+
+
+def fit(days, y, holidays=None, spec: Spec | None = None, max_iter: int = 200, tol: float = 1e-5) -> TrendSeasonFit:
+    """Fit the model to observed ``(days, y)``; ``holidays`` lists names per row.
+
+    The fit ends when a step changes the negative log posterior by less than
+    ``tol``. One that has not ended after ``max_iter`` steps raises an error.
+    """
     spec = spec or Spec()
     days = np.asarray(days, dtype=float)
     y = np.asarray(y, dtype=float)
@@ -231,83 +271,76 @@ def fit(days, y, holidays=None, spec: Spec | None = None, max_iter: int = 200, t
     ones = np.ones(n)
     trend = _TrendGram(t, knots, spec.growth)
 
-    def mean_of(theta_t, beta):
-        g = A @ theta_t
-        s = X @ beta
+    def mean_of(theta):
+        g, s = A @ theta[:n_tr], X @ theta[n_tr:]
         return (g * (1.0 + s)) if mult else (g + s), g, s
 
-    # |δ| is smoothed as sqrt(δ² + eps²) so that the reweighted steps converge.
-    eps = 1e-5
-
-    def penalised(theta, sigma2):
-        tt, bb = theta[:n_tr], theta[n_tr:]
-        r = ys - mean_of(tt, bb)[0]
-        val = float(r @ r) / (2 * sigma2) + float(bb ** 2 @ (0.5 / prior_beta ** 2))
-        if spec.growth == "flat":
-            return val + tt[0] ** 2 / 50.0
-        return val + (tt[0] ** 2 + tt[1] ** 2) / 50.0 + float(np.sum(np.sqrt(tt[2:] ** 2 + eps ** 2))) / spec.cps
-
-    mu, g, s = mean_of(theta_t, beta)
-    rss = float(np.sum((ys - mu) ** 2))
-    sigma2 = max((-n + np.sqrt(n * n + 16.0 * rss)) / 8.0, 1e-10)
-    prev = np.inf
-    iterations = 0
-    for _ in range(max_iter):
+    # Precisions of the Gaussian priors and rate of the Laplace prior, by parameter.
+    ridge = np.r_[np.full(min(n_tr, 2), 1 / 25.0), np.zeros(n_cp), prior_beta ** -2.0]
+    lasso = np.r_[np.zeros(min(n_tr, 2)), np.full(n_cp, 1 / spec.cps), np.zeros(X.shape[1])]
+
+    def loss(theta, sigma2):
+        r = ys - mean_of(theta)[0]
+        return float(r @ r) / (2 * sigma2) + 0.5 * float(ridge @ theta ** 2) + float(lasso @ np.abs(theta))
+
+    def variance(theta):
+        rss = float(np.sum((ys - mean_of(theta)[0]) ** 2))
+        return max((-n + np.sqrt(n * n + 16.0 * rss)) / 8.0, 1e-10)
+
+    # Columns of X that are 1 in every row, such as the cosines of a day on whole days.
+    constant = n_tr + np.flatnonzero(np.abs(X - 1).max(axis=0, initial=0) < 1e-9)
+    others = np.setdiff1d(np.arange(n_tr, n_par), constant)
+
+    def balanced(theta):
+        """The same mean at the lowest prior cost: the trend times ``a``, the seasonal factor divided by it."""
+        if not (mult and len(constant)):
+            return theta
+        factor, weight = 1 + theta[constant].sum(), ridge[constant[0]] / len(constant)
+        square, linear = ridge[:n_tr] @ theta[:n_tr] ** 2, lasso @ np.abs(theta)
+        inverse = ridge[others] @ theta[others] ** 2 + weight * factor ** 2
+        a = 1.0
+        for _ in range(8):
+            slope = square * a ** 2 + linear * a - inverse / a ** 2 + weight * factor / a
+            curve = 2 * square * a ** 2 + linear * a + 2 * inverse / a ** 2 + weight * abs(factor) / a
+            a *= np.exp(np.clip(-slope / max(curve, 1e-300), -1, 1))
+        scaled = theta.copy()
+        scaled[:n_tr] *= a
+        scaled[others] /= a
+        scaled[constant] = (factor / a - 1) / len(constant)
+        return scaled if loss(scaled, sigma2) < loss(theta, sigma2) else theta
+
+    theta = np.r_[theta_t, beta]
+    sigma2 = variance(theta)
+    value = np.inf
+    for iterations in range(1, max_iter + 1):
+        theta = balanced(theta)
         # Normal equations of the Jacobian [A u, X v]: u = 1 + s, v = g (multiplicative),
         # u = v = 1 (additive).
+        mu, g, s = mean_of(theta)
         u = (1.0 + s) if mult else ones
-        v = g if mult else ones
         r = ys - mu
-        Xv = X * v[:, None]
+        Xv = X * g[:, None] if mult else X
         lhs = np.empty((n_par, n_par))
         lhs[:n_tr, :n_tr] = trend.gram(u * u)
         lhs[:n_tr, n_tr:] = trend.cross(u, Xv)
         lhs[n_tr:, :n_tr] = lhs[:n_tr, n_tr:].T
         lhs[n_tr:, n_tr:] = Xv.T @ Xv
-        jr = np.r_[trend.cross(u * r, ones[:, None])[:, 0], Xv.T @ r]
-        theta = np.r_[theta_t, beta]
-        # Reweighted ridge step on 0.5|r|² + σ²·penalty: the Gaussian priors are ridge terms
-        # and the smoothed Laplace prior on δ is majorised by a ridge of weight 1/sqrt(δ² + eps²),
-        # so every accepted step lowers the objective.
-        grad = np.empty(len(theta))
-        curv = np.empty(len(theta))
-        if spec.growth == "flat":
-            grad[0], curv[0] = sigma2 / 25.0 * theta[0], sigma2 / 25.0
-        else:
-            grad[:2], curv[:2] = sigma2 / 25.0 * theta[:2], sigma2 / 25.0
-            root = np.sqrt(theta_t[2:] ** 2 + eps ** 2)
-            curv[2:n_tr] = sigma2 / (spec.cps * root)
-            grad[2:n_tr] = curv[2:n_tr] * theta_t[2:]
-        curv[n_tr:] = sigma2 / prior_beta ** 2
-        grad[n_tr:] = curv[n_tr:] * beta
-        lhs[np.diag_indices_from(lhs)] += curv + 1e-10 * (1.0 + np.trace(lhs) / len(theta))
-        rhs = jr - grad
-        try:
-            step = np.linalg.solve(lhs, rhs)
-        except np.linalg.LinAlgError:
-            step = np.linalg.lstsq(lhs, rhs, rcond=None)[0]
-        # Backtrack until the penalised objective does not increase.
-        base = penalised(theta, sigma2)
-        cand, rate = theta, 1.0
-        for _ in range(12):
-            trial = theta + rate * step
-            if penalised(trial, sigma2) <= base + 1e-12 * abs(base):
-                cand = trial
-                break
-            rate *= 0.5
-        step = cand - theta
-        theta_t, beta = cand[:n_tr], cand[n_tr:]
-        mu_prev = mu
-        mu, g, s = mean_of(theta_t, beta)
-        rss = float(np.sum((ys - mu) ** 2))
-        sigma2 = max((-n + np.sqrt(n * n + 16.0 * rss)) / 8.0, 1e-10)
-        obj = penalised(np.r_[theta_t, beta], sigma2) + 0.5 * n * np.log(sigma2) + 2 * sigma2
-        iterations += 1
-        # Stop when the objective or the fitted values (in units of max |y|) no longer move.
-        if np.isfinite(prev) and (abs(prev - obj) <= tol * (1 + abs(obj))
-                                  or np.max(np.abs(mu - mu_prev)) <= fit_tol):
+        rhs = np.r_[trend.cross(u * r, ones[:, None])[:, 0], Xv.T @ r] + lhs @ theta
+        lhs[np.diag_indices_from(lhs)] += sigma2 * ridge + 1e-12 * (1.0 + np.trace(lhs) / n_par)
+        # The mean is linear in the parameters near theta; there the penalised fit is exact.
+        step = sparse_minimum(lhs, rhs, sigma2 * lasso, theta) - theta
+        base, rate = loss(theta, sigma2), 1.0
+        while rate > 1e-4 and loss(theta + rate * step, sigma2) > base:
+            rate /= 2
+        if rate > 1e-4:
+            theta = theta + rate * step
+        sigma2 = variance(theta)
+        before, value = value, loss(theta, sigma2) + 0.5 * n * np.log(sigma2) + 2 * sigma2
+        if abs(before - value) <= tol:
             break
-        prev = obj
+    else:
+        raise ValueError(f"no optimum found in {max_iter} steps")
+    theta_t, beta = theta[:n_tr], theta[n_tr:]
     if not (np.all(np.isfinite(theta_t)) and np.all(np.isfinite(beta))):
         raise ValueError("fit did not converge to finite values")
     if spec.growth == "flat":

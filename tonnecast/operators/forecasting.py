@@ -293,6 +293,35 @@ def refit(series: DataFrame, winners: DataFrame, routed: DataFrame, candidates:
     return cut_lineage(fits) if materialize else fits
 
 
+def past_forecasts(series: DataFrame, winners: DataFrame, routed: DataFrame, candidates: DataFrame, keys: list[str],
+                   holidays: DataFrame | None = None, horizon: int = 300, period: int = 150, initial: int = 900) -> DataFrame:
+    """What each daily series' winner would have forecast at several past cut-offs.
+
+    The cut-offs lie ``horizon`` days before the series' last day and every
+    ``period`` days further back, none before its first day plus ``initial``.
+    At each the winner is fitted on the rows up to it and predicts the observed
+    days of the next ``horizon``. Returns ``(keys, cutoff, candidate_id, ds,
+    step, y, naive, yhat, error)``, materialised: ``step`` counts days from the
+    cut-off and ``naive`` is the last value up to it. A failed fit gives
+    one row with ``error`` set.
+    """
+    first, last = F.date_add(F.min("ds"), initial), F.date_sub(F.max("ds"), horizon)
+    count = F.floor(F.datediff("_last", "_first") / period).cast("int")
+    cuts = (series.groupBy(*keys).agg(first.alias("_first"), last.alias("_last")).where(F.col("_last") >= F.col("_first"))
+            .join(winners.select(*keys, "candidate_id"), keys).join(routed.select(*keys, "spec_id", "holidays_country"), keys)
+            .withColumn("_back", F.explode(F.sequence(F.lit(0), count)))
+            .withColumn("cutoff", F.date_sub("_last", F.col("_back") * period)))
+    rows = attach_holidays(series.select(*keys, "ds", "y").join(cuts.select(*keys, "cutoff", "holidays_country"), keys), holidays)
+    each = [*keys, "cutoff"]
+    step = F.datediff("ds", "cutoff")
+    known = rows.where(step <= 0)
+    asked = rows.where(step.between(1, horizon)).withColumn("step", step)
+    fits = grouped_fit(known.select(*each, "ds", "y", "_holidays"), asked.select(*each, "ds", "step", "y", "_holidays"),
+                       cuts.select(*each, "spec_id", "candidate_id"), candidates, each, bounds=False)
+    naive = known.groupBy(*each).agg(F.max_by("y", "ds").alias("naive"))
+    return cut_lineage(fits.join(naive, each).select(*each, "candidate_id", "ds", "step", "y", "naive", "yhat", "error"))
+
+
 def holdout_coverage(series: DataFrame, winners: DataFrame, routed: DataFrame, candidates: DataFrame,
                      keys: list[str], holidays: DataFrame | None = None) -> DataFrame:
     """Refit each winner on the training part and count holdout actuals inside its bounds.

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.functions import round_half_even
-from tonnecast.operators import audits, calendars, features, grid, scenarios, scoring, splits
+from tonnecast.operators import audits, calendars, features, grid, outliers, scenarios, scoring, splits
 from tonnecast.operators import series as S
-from tonnecast.plans.sqlparts import (AREA_SERIES_SQL, TICKETS_SQL, day_sql,
-                                      round_sql)
-from tonnecast.session import job_folder
+from tonnecast.plans.sqlparts import AREA_SERIES_SQL, CATEGORY_SQL, TICKETS_SQL, day_sql, round_sql
+from tonnecast.session import cut_lineage, job_folder
 from tonnecast.sources import ingest, tables
 
 KEYS = ["kategori", "area"]
@@ -185,6 +184,49 @@ GROUP BY ALL
 """
 
 
+def strip_ratio_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overburden per tonne of coal, actual and planned, per area and month and for the whole mine."""
+    return scenarios.strip_ratio_monthly(tables.production_facts(spark, data_dir))
+
+
+_STRIP_AMOUNTS_SQL = ", ".join(
+    round_sql(f"coalesce(sum(tonase::decimal(38, 10)) FILTER (WHERE kategori = '{category}' AND jenis = '{jenis}' AND NOT isnan(tonase)), 0)", 3)
+    + f" AS {name}" for name, category, jenis in (("coal", "Coal", "Real"), ("overburden", "Overburden", "Real"),
+                                                  ("coal_plan", "Coal", "Plan"), ("overburden_plan", "Overburden", "Plan")))
+
+STRIP_RATIO_MONTHLY_SQL = f"""
+WITH t AS (SELECT loc_src_area_name AS area, date_trunc('month', day)::date AS month, kategori, jenis, tonase FROM ({TICKETS_SQL})
+           WHERE jenis IN ('Real', 'Plan') AND kategori IS NOT NULL AND day BETWEEN DATE '2020-01-01' AND DATE '2024-10-21'),
+s AS (SELECT area, month, {_STRIP_AMOUNTS_SQL} FROM t WHERE area <> 'All Area' GROUP BY area, month
+      UNION ALL SELECT 'All Area', month, {_STRIP_AMOUNTS_SQL} FROM t GROUP BY month)
+SELECT *, CASE WHEN coal <> 0 THEN overburden / coal END AS ratio,
+       CASE WHEN coal_plan <> 0 THEN overburden_plan / coal_plan END AS ratio_plan
+FROM s
+"""
+
+
+def ticket_tonnage_outliers(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:
+    """Loads of more than ``factor`` times their category's typical tonnage.
+
+    The daily area series without these tickets is written as a table beside them.
+    """
+    facts = tables.production_facts(spark, data_dir)
+    found = cut_lineage(outliers.tonnage_outliers(facts, factor))
+    path = job_folder(spark, "ticket_tonnage_outliers", "area_series")
+    S.production_area_series(facts.join(found, "ticket_id", "left_anti")).write.mode("overwrite").parquet(path)
+    log.info("%d loads out of proportion; area series without them at %s", found.count(), path)
+    return found
+
+
+TICKET_TONNAGE_OUTLIERS_SQL = f"""
+WITH t AS (SELECT *, {CATEGORY_SQL} AS kategori FROM ({PRODUCTION_TICKET_LATEST_SQL})),
+k AS (SELECT * FROM t WHERE jenis = 'Real' AND kategori IS NOT NULL AND tonase IS NOT NULL AND NOT isnan(tonase)),
+m AS (SELECT kategori, median(abs(tonase)) AS typical FROM k WHERE tonase <> 0 GROUP BY kategori)
+SELECT ticket_id, kategori, loc_src_area_name AS area, tanggal, tonase, typical, abs(tonase) / typical AS ratio
+FROM k JOIN m USING (kategori) WHERE abs(tonase) > 10 * typical
+"""
+
+
 def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length and date range of every daily area series."""
     return splits.series_extent(area_series(spark, data_dir), KEYS)

@@ -27,6 +27,8 @@ from dataclasses import dataclass, field
 import numpy as np
 
 DAY_SECONDS = 86400.0
+#: Noise, in units of max |y|, below which a fit passes through all rows.
+LEAST_NOISE = 1e-4
 BLOCK_ORDERS = {"yearly": (365.25, 10), "weekly": (7.0, 3), "daily": (1.0, 4)}
 
 
@@ -228,7 +230,8 @@ def fit(days, y, holidays=None, spec: Spec | None = None, max_iter: int = 200, t
     """Fit the model to observed ``(days, y)``; ``holidays`` lists names per row.
 
     The fit ends when a step changes the negative log posterior by less than
-    ``tol``. One that has not ended after ``max_iter`` steps raises an error.
+    ``tol``, or when it passes through all rows, as it can where they are few. One
+    that has not ended after ``max_iter`` steps raises an error.
     """
     spec = spec or Spec()
     days = np.asarray(days, dtype=float)
@@ -285,7 +288,7 @@ def fit(days, y, holidays=None, spec: Spec | None = None, max_iter: int = 200, t
 
     def variance(theta):
         rss = float(np.sum((ys - mean_of(theta)[0]) ** 2))
-        return max((-n + np.sqrt(n * n + 16.0 * rss)) / 8.0, 1e-10)
+        return max((-n + np.sqrt(n * n + 16.0 * rss)) / 8.0, LEAST_NOISE ** 2)
 
     # Columns of X that are 1 in every row, such as the cosines of a day on whole days.
     constant = n_tr + np.flatnonzero(np.abs(X - 1).max(axis=0, initial=0) < 1e-9)
@@ -336,7 +339,7 @@ def fit(days, y, holidays=None, spec: Spec | None = None, max_iter: int = 200, t
             theta = theta + rate * step
         sigma2 = variance(theta)
         before, value = value, loss(theta, sigma2) + 0.5 * n * np.log(sigma2) + 2 * sigma2
-        if abs(before - value) <= tol:
+        if abs(before - value) <= tol or sigma2 == LEAST_NOISE ** 2:
             break
     else:
         raise ValueError(f"no optimum found in {max_iter} steps")

@@ -282,3 +282,15 @@ def test_empty_tables(spark, documents):
     assert decontamination.benchmark_passages(none, benchmark).count() == pii.private_spans(none).count() == 0
     assert packing.pack_texts(none, packing.default_tokenizer()).count() == licenses.license_places(none).count() == 0
     assert all(not r.item_ids for r in decontamination.benchmark_passages(documents, benchmark).collect())
+
+
+@pytest.mark.parametrize("length", [1, 5, 300])
+def test_short_examples_leave_little_padding(length):
+    packer = packing.Packer(2048, 2048, 2048)
+    placed = [p for i in range(40_000 // length) for p in packer.add(packing.Example(i, np.zeros(length, np.uint32)))]
+    placed += packer.finish()
+    filled = Counter()
+    for _, _, size, sequence, _ in placed:
+        filled[sequence] += size
+    assert sum(filled.values()) == 40_000 // length * length
+    assert all(size & (size - 1) == 0 for size in filled.values())

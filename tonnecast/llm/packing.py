@@ -25,7 +25,7 @@ from tonnecast.llm.text import read_corpus
 
 END_OF_TEXT = 1
 WAITING = 256
-CACHED_WORDS = 700_000
+CACHED_WORDS = 400_000
 TEXT_BLOCK_CHARS = 4_000_000
 
 _SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -81,9 +81,10 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(self.WORD_END)]] = True
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Give the memory of all known words back."""
         self.numbers = Numbers()
         self.starts = self.lengths = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
@@ -123,7 +124,7 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the tokenizer gives them without special tokens."""
         if len(self.numbers) > CACHED_WORDS:
-            self._forget()
+            self.forget()
         known = len(self.numbers)
         split = []
         for text in texts:
@@ -143,7 +144,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def shared_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of this process; later tasks in the same process go on with the words it knows."""
+    """The tokenizer of this process, loaded once."""
     return WordTokenizer(path)
 
 
@@ -165,14 +166,16 @@ class Packer:
     def __init__(self, tokens: int, segments: int, loss_tokens: int):
         self.limits = np.array([tokens, segments, loss_tokens], np.int64)
         self.waiting: list[tuple[Example, int]] = []
-        # Tokens, segments and loss-bearing tokens of what waits, row by row.
-        self.demand = np.zeros((WAITING + 1, 3), np.int64)
+        # Tokens, segments and loss-bearing tokens of what waits, row by row. A piece has a token at least.
+        self.demand = np.zeros((max(WAITING, 2 * tokens) + 2, 3), np.int64)
+        self.tokens = 0
         self.sequence = 0
 
     def add(self, example: Example) -> list[tuple]:
         self._wait(example, 0)
         placed = []
-        while len(self.waiting) > WAITING:
+        # Short examples wait until they can fill a sequence.
+        while len(self.waiting) > WAITING and self.tokens > 2 * self.limits[0]:
             placed += self._fill(int(self.limits[0]))
         return placed
 
@@ -180,18 +183,19 @@ class Packer:
         """Place what waits. The last tokens go to shorter sequences whose lengths are powers of two."""
         placed = []
         while self.waiting:
-            left = int(self.demand[:len(self.waiting), 0].sum())
-            placed += self._fill(min(int(self.limits[0]), 1 << (left.bit_length() - 1)))
+            placed += self._fill(min(int(self.limits[0]), 1 << (self.tokens.bit_length() - 1)))
         return placed
 
     def _wait(self, example: Example, start: int) -> None:
         end = len(example.ids)
         self.demand[len(self.waiting)] = end - start, 1, end - max(start, example.loss_from)
+        self.tokens += end - start
         self.waiting.append((example, start))
 
     def _take(self, at: int) -> tuple[Example, int]:
         """Remove a waiting piece; the last one takes its place."""
         piece, last = self.waiting[at], self.waiting.pop()
+        self.tokens -= len(piece[0].ids) - piece[1]
         if at < len(self.waiting):
             self.waiting[at] = last
             self.demand[at] = self.demand[len(self.waiting)]
@@ -249,17 +253,20 @@ def _pack(batches: Iterator[pd.DataFrame], tokenizer_path: str, limits: tuple[in
                 placed += packer.add(Example(row_id, np.r_[prompt, text, np.uint32(END_OF_TEXT)], len(prompt)))
             yield rows(placed)
             at = until
+    # A worker process outlives its tasks.
+    tokenizer.forget()
     yield rows(packer.finish())
 
 
-def pack_texts(df: DataFrame, tokenizer_path: str, max_tokens: int = 2048, max_segments: int = 256,
+def pack_texts(df: DataFrame, tokenizer_path: str, max_tokens: int = 2048, max_segments: int | None = None,
                max_loss_tokens: int | None = None, id_col: str = "doc_id", text_col: str = "text",
                prompt_col: str | None = None) -> DataFrame:
     """Pack every row's tokens, followed by an end token, into sequences.
 
     ``tokenizer_path`` names a tokenizer file whose tokenizer drops white space;
     every executor must have it. For instruction data ``prompt_col`` names the
-    text before the answer, whose tokens bear no loss. Returns a row per piece:
+    text before the answer, whose tokens bear no loss. Without ``max_segments`` or
+    ``max_loss_tokens`` only ``max_tokens`` limits a sequence. Returns a row per piece:
     the row's id, ``start`` (tokens of the row before the piece), ``length``,
     ``token_ids`` (little-endian unsigned 32-bit), ``example_tokens`` (of the
     whole row), ``sequence_id`` and ``offset`` in the sequence.
@@ -268,7 +275,7 @@ def pack_texts(df: DataFrame, tokenizer_path: str, max_tokens: int = 2048, max_s
     have none are packed each for itself. An empty table gives no pieces. Other
     columns are ignored.
     """
-    limits = (max_tokens, max_segments, max_loss_tokens or max_tokens)
+    limits = (max_tokens, max_segments or max_tokens, max_loss_tokens or max_tokens)
     if min(limits) < 1 or max_tokens & (max_tokens - 1):
         raise ValueError("the limits must be positive and max_tokens a power of two")
     prompt = F.col(prompt_col) if prompt_col else F.lit("")

@@ -23,6 +23,33 @@ def test_monthly_report_row_laws(spark, sf0001):
     assert report.where(F.col("amount").isNull() & (F.col("tipe") == L.MONTHLY_ACTUAL)).count() == 0
 
 
+def test_row_check_finds_wrong_scenario_and_actual_rows(spark, sf0001):
+    facts, run_ts = tables.kpi_facts(spark, sf0001), reports.MONTHLY_RUN_TS
+    stamp = F.lit(run_ts).cast("timestamp_ntz")
+    actual = S.kpi_monthly_series(facts).select(F.col("ds").alias("Date"), F.col("kpi").alias("BreakDown"), F.lit("actual").alias("tipe"),
+                                                F.round("y", 2).alias("amount"), stamp.alias("last_updated"), stamp.alias("Updated_Date"))
+    plans = S.kpi_scenario_sums(facts).checkpoint()
+    one = plans.where("BreakDown = 'SR' and amount <> 0").orderBy("Date", "tipe", "last_updated", "Updated_Date").limit(1).checkpoint()
+    others = plans.join(one, plans.columns, "left_anti")
+
+    def marks(rows, kpi="SR"):
+        found = {r.BreakDown: r for r in reports.monthly_report_row_check(rows, facts, run_ts).collect()}
+        assert all(r.ok for k, r in found.items() if k != kpi)
+        return found[kpi].actual_ok, found[kpi].scenario_ok, found[kpi].ok
+
+    good = actual.unionByName(plans)
+    assert marks(good) == (True, True, True)
+    assert marks(actual.unionByName(others)) == (True, False, False)
+    assert marks(good.unionByName(one)) == (True, False, False)
+    times = lambda factor: one.withColumn("amount", F.col("amount") * factor)
+    assert marks(actual.unionByName(others).unionByName(times(1 + 1e-12))) == (True, True, True)
+    assert marks(actual.unionByName(others).unionByName(times(1.001))) == (True, False, False)
+    # With one stamp of the run, a row is no row of the run.
+    assert marks(good.unionByName(one.withColumn("last_updated", stamp))) == (True, False, False)
+    sr = F.col("BreakDown") == "SR"
+    assert marks(plans.unionByName(actual.withColumn("amount", F.when(sr, F.col("amount") + 1).otherwise(F.col("amount"))))) == (False, True, False)
+
+
 def test_daily_report_row_laws(spark, sf0001):
     facts = tables.production_facts(spark, sf0001)
     run_ts = dt.datetime(2024, 10, 21, 6, 0)

@@ -53,3 +53,11 @@ def test_an_empty_export_is_ingested_as_an_empty_table(spark):
     for quality in (None, "clean", "quarantine"):
         back = ingest.read_flagged(spark, path, flagged.schema, quality)
         assert back.columns == flagged.columns and back.count() == 0
+
+
+def test_quarantined_rows_have_a_table_of_their_own(spark, sf0001, tmp_path):
+    flagged = ingest.flag_production_facts(tables.production_facts(spark, sf0001))
+    counts = ingest.write_flagged(flagged, str(tmp_path / "tickets"))
+    clean, quarantine = (spark.read.parquet(str(tmp_path / "tickets" / name)) for name in ("clean", "quarantine"))
+    assert clean.count() == counts.pop(None) and clean.where("reason is not null").count() == 0
+    assert {r.reason: r["count"] for r in quarantine.groupBy("reason").count().collect()} == counts

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.functions import labels as L
@@ -113,40 +113,46 @@ def monthly_kpi_report(spark: SparkSession, data_dir: str, target: str | None =
     return sinks.read_report_table(spark, target)
 
 
-def monthly_report_row_check(report: DataFrame, facts: DataFrame,
-                             run_ts: dt.datetime | None = None) -> DataFrame:
-    """Check a monthly report against its row-count law and its actual rows.
+def _same_amount(one: Column, other: Column) -> Column:
+    """Whether two amounts differ by no more than the order of their sums can explain."""
+    return one.eqNullSafe(other) | F.coalesce(F.abs(one - other) <= 1e-9 * F.greatest(F.abs(one), F.abs(other)), F.lit(False))
 
-    One row per BreakDown: actual and model row counts, the expected model
-    rows ``3 (n_actual + 12)`` when the KPI has model rows, whether every
-    actual amount equals the rounded consolidated series value, and ``ok``.
 
-    The mart's own lower-case ``actual`` scenario is passed through as a
-    scenario row with its source stamps; with ``run_ts`` given, only the
-    ``actual`` rows stamped by that run count as the report's actuals.
+def monthly_report_row_check(report: DataFrame, facts: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Check a monthly report against its row-count law, its actual rows and its scenario rows.
+
+    Rows with ``run_ts`` in both stamps are the run's own; all others are
+    scenario rows, the mart's lower-case ``actual`` scenario included. One row per
+    BreakDown: the run's actual and model rows, the expected model rows
+    ``3 (n_actual + 12)`` when there are any, whether every actual amount equals the
+    rounded consolidated series value, whether the scenario rows are exactly
+    the mart's scenario sums, and ``ok``.
     """
+    stamp = F.lit(run_ts).cast("timestamp_ntz")
+    own = F.col("last_updated").eqNullSafe(stamp) & F.col("Updated_Date").eqNullSafe(stamp)
     series = S.kpi_monthly_series(facts).select(
         F.col("kpi").alias("BreakDown"), F.col("ds").alias("Date"), round_half_even(F.col("y"), 2).alias("_exp"))
-    model_tipes = [L.MONTHLY_FORECAST, L.MONTHLY_LOWER, L.MONTHLY_UPPER]
-    actual = report.where(F.col("tipe") == L.MONTHLY_ACTUAL)
-    if run_ts is not None:
-        actual = actual.where(F.col("last_updated") == F.lit(run_ts).cast("timestamp_ntz"))
-    actual = actual.join(series, ["BreakDown", "Date"], "left")
-    # Sums are exact decimals, so equal inputs round to equal amounts.
-    a = actual.groupBy("BreakDown").agg(
-        F.count(F.lit(1)).alias("n_actual"),
-        F.bool_and(F.coalesce(F.col("amount") == F.col("_exp"), F.lit(False))).alias("actual_ok"))
-    m = (report.where(F.col("tipe").isin(*model_tipes)).groupBy("BreakDown")
-         .agg(F.count(F.lit(1)).alias("n_model")))
-    keys = report.select("BreakDown").distinct()
-    out = (keys.join(a, "BreakDown", "left").join(m, "BreakDown", "left")
-           .select("BreakDown", F.coalesce("n_actual", F.lit(0)).cast("long").alias("n_actual"),
-                   F.coalesce("n_model", F.lit(0)).cast("long").alias("n_model"),
-                   F.coalesce("actual_ok", F.lit(True)).alias("actual_ok")))
+    is_actual = F.col("tipe") == L.MONTHLY_ACTUAL
+    count_if = lambda mark: F.count(F.when(mark, 1))
+    run = (report.where(own).join(series, ["BreakDown", "Date"], "left").groupBy("BreakDown").agg(
+        count_if(is_actual).alias("n_actual"),
+        count_if(F.col("tipe").isin(L.MONTHLY_FORECAST, L.MONTHLY_LOWER, L.MONTHLY_UPPER)).alias("n_model"),
+        F.bool_and(~is_actual | (F.col("_exp").isNotNull() & _same_amount(F.col("amount"), F.col("_exp")))).alias("actual_ok")))
+    keys = ["BreakDown", "Date", "tipe", "last_updated", "Updated_Date"]
+    there = report.where(~own).select(*keys, F.col("amount").alias("_is"), F.lit(None).cast("double").alias("_exp"), F.lit(1).alias("_n"))
+    wanted = S.kpi_scenario_sums(facts).select(*keys, F.lit(None).cast("double").alias("_is"), F.col("amount").alias("_exp"), F.lit(0).alias("_n"))
+    scenario = (there.unionByName(wanted).groupBy(*keys)
+                .agg(((F.sum("_n") == 1) & (F.count(F.lit(1)) == 2)
+                      & _same_amount(F.max("_is"), F.max("_exp"))).alias("_ok"))
+                .groupBy("BreakDown").agg(F.bool_and(F.coalesce("_ok", F.lit(False))).alias("scenario_ok")))
     expected = F.when(F.col("n_model") > 0, F.lit(3) * (F.col("n_actual") + 12)).otherwise(0).cast("long")
-    return (out.withColumn("expected_model", expected)
-            .withColumn("ok", F.col("actual_ok") & (F.col("n_model") == F.col("expected_model")))
-            .select("BreakDown", "n_actual", "n_model", "expected_model", "actual_ok", "ok"))
+    zero, true = F.lit(0).cast("long"), F.lit(True)
+    return (report.select("BreakDown").distinct().join(run, "BreakDown", "left").join(scenario, "BreakDown", "left")
+            .select("BreakDown", F.coalesce("n_actual", zero).alias("n_actual"), F.coalesce("n_model", zero).alias("n_model"),
+                    F.coalesce("actual_ok", true).alias("actual_ok"), F.coalesce("scenario_ok", true).alias("scenario_ok"))
+            .withColumn("expected_model", expected)
+            .withColumn("ok", F.col("actual_ok") & F.col("scenario_ok") & (F.col("n_model") == F.col("expected_model")))
+            .select("BreakDown", "n_actual", "n_model", "expected_model", "actual_ok", "scenario_ok", "ok"))
 
 
 def monthly_report_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,20 @@
 """Ingestion with quarantine.
 
 Every input row is kept and tagged with the first rule it fails (``reason``
-null when valid). Clean and quarantined rows are written in one pass as the
-two partitions of one table, so the facts are scanned once whatever their
-size; the per-reason counts are then read from the written table.
+null when valid). The tagged rows are materialised, so the facts are scanned
+once whatever their size, and written to two tables, one of valid and one of
+quarantined rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tonnecast.functions import parse_day
 from tonnecast.functions import labels as L
+from tonnecast.session import cut_lineage
 
 
 def flag_kpi_facts(facts: DataFrame) -> DataFrame:
@@ -52,24 +53,22 @@ def flag_production_facts(facts: DataFrame) -> DataFrame:
 
 
 def write_flagged(flagged: DataFrame, path: str) -> dict[str, int]:
-    """Write flagged rows to ``<path>/quality=clean`` and ``<path>/quality=quarantine``.
+    """Write valid rows to the table ``<path>/clean`` and the others to ``<path>/quarantine``.
 
-    Overwrites ``path``, so a rerun after a stop leaves the same table.
-    Returns the row count per reason (``None`` keyed by the clean count).
+    Replaces both tables, so a rerun after a stop leaves the same ones. Returns
+    the row count per reason (``None`` keyed by the clean count).
     """
-    quality = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    flagged.withColumn("quality", quality).write.mode("overwrite").partitionBy("quality").parquet(path)
+    flagged = cut_lineage(flagged)
+    flagged.where(F.col("reason").isNull()).write.mode("overwrite").parquet(f"{path}/clean")
+    flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{path}/quarantine")
     written = read_flagged(flagged.sparkSession, path, flagged.schema)
     counts = written.groupBy("reason").count().collect()
     return {r["reason"]: r["count"] for r in counts}
 
 
 def read_flagged(spark: SparkSession, path: str, schema: StructType, quality: str | None = None) -> DataFrame:
-    """Read back a flagged table of the given ``schema``, optionally one partition (``clean`` or ``quarantine``).
+    """Read back the rows of the given ``schema``, of both tables or of one (``clean`` or ``quarantine``).
 
     An export without rows gives an empty table.
     """
-    df = spark.read.schema(StructType([*schema.fields, StructField("quality", StringType())])).parquet(path)
-    if quality:
-        df = df.where(F.col("quality") == quality)
-    return df.drop("quality")
+    return spark.read.schema(schema).parquet(*[f"{path}/{name}" for name in ((quality,) if quality else ("clean", "quarantine"))])

@@ -68,3 +68,22 @@ def test_a_condition_skips_payloads_unread():
     damaged = warc.record_bytes(row).replace(b"\x1f\x8b", b"??")
     both = damaged + warc.record_bytes(row | {"record_id": "page:2"})
     assert [r["record_id"] for r in warc.read_records(io.BytesIO(both), {"record_id": {"page:2"}})] == ["page:2"]
+
+
+def test_a_second_write_adds_to_the_archives(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(4)], "page_id long, url string, html string")
+    for some in ("page_id < 3", "page_id = 3", "page_id > 3"):
+        warc.write_archives(warc.archive_records(pages.where(some)), str(tmp_path / "a"))
+    (tmp_path / "a" / "unfinished.warc").write_bytes(b"WARC/1.1")
+    found = warc.read_archives(spark, str(tmp_path / "a"))
+    assert sorted(r.payload.decode() for r in found.collect()) == [f"page {i}" for i in range(4)]
+
+
+def test_conditions_in_a_query_skip_payloads(spark, tmp_path):
+    row = {"record_type": "response", "record_id": "page:1", "target_uri": "u", "refers_to": None, "payload": b"x",
+           "payload_bytes": 1, "payload_digest": hashlib.sha1(b"x").hexdigest()}
+    # The first payload is damaged on purpose: reading it would fail.
+    damaged = warc.record_bytes(row).replace(b"\x1f\x8b", b"??")
+    (tmp_path / "some.warc").write_bytes(damaged + warc.record_bytes(row | {"record_id": "page:2"}))
+    found = warc.read_archives(spark, str(tmp_path)).where("record_id = 'page:2' and record_type in ('response', 'revisit')")
+    assert [r.payload for r in found.collect()] == [b"x"]

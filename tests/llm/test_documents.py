@@ -1,6 +1,8 @@
 """Text operators on small tables with odd rows, against plain recomputations."""
 
 import hashlib
+import math
+import random
 import re
 from collections import Counter
 
@@ -176,10 +178,18 @@ def test_licenses(documents, texts, spark):
         split = WORD.findall(lower(text))
         for phrase, label in licenses.PHRASES.items():
             expected += [(str(i), label, at) for at in range(len(split)) if split[at:at + len(phrase.split())] == phrase.split()]
-    assert sorted((p.id, p.label, p.start) for p in places if p.phrase) == sorted(expected)
-    notice = next(n for n, label in licenses.NOTICES.items() if label == "bsd").replace("binary", "any other binary")
-    found = licenses.license_places(spark.createDataFrame([(1, prose(5, 30) + " " + notice)], "doc_id long, text string")).collect()
-    assert [(p.label, p.start) for p in found] == [("bsd", 30)]
+    assert sorted((p.id, p.label, p.start) for p in places if p.name in licenses.PHRASES) == sorted(expected)
+
+def test_license_variants_and_notices(spark):
+    opening = licenses.NOTICES["bsd"][0].replace("binary", "any other binary")
+    warranty = licenses.NOTICES["mit"][2].upper().replace("TORT", "")
+    texts = [prose(5, 30) + " " + opening, "x y " + warranty, "Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0. By-NC", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((p.id, p.label, p.start) for p in licenses.license_places(df).collect())
+    assert found == [("0", "bsd", 30), ("1", "mit", 2), ("2", "cc-by", 2), ("2", "cc-by-nc", 2), ("3", "cc-by", 2)]
+    own = [licenses.Template("house rules apply here and nowhere else", "house", False)]
+    df = spark.createDataFrame([(7, "Our house rules apply here, and nowhere else! MIT license")], "doc_id long, text string")
+    assert [(p.name, p.label, p.start, p.end) for p in licenses.license_places(df, own).collect()] == [(None, "house", 1, 8)]
 
 
 def luhn(digits):
@@ -215,6 +225,31 @@ def test_terms_that_disclose_an_entity(spark):
     assert shown.first()[0] == "call [email] now"
 
 
+def test_degree_of_disclosure(spark):
+    # Invented addresses: each stands once, their domains often. One text is there twice.
+    rng = random.Random(4)
+    texts = []
+    for i in range(60):
+        domain = rng.choice(["mill.example", "port.example", None, None])
+        own = {"mill.example": "grain", "port.example": "crane"}.get(domain, "")
+        texts.append(" ".join([*rng.choices(["alpha", "beta", "gamma", "delta", "crane"], k=4), own, f"p{i}@{domain}" if domain else str(i)]))
+    texts.append(texts[0])
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {(r.entity, r.term): r.degree for r in pii.disclosing_terms(df, -10.0, 3).collect()}
+    expected = {}
+    for domain in ("@mill.example", "@port.example"):
+        held = [t for t in texts if domain in t]
+        for term in ("alpha", "beta", "gamma", "delta", "crane", "grain"):
+            both = [t for t in held if term in t]
+            if len(set(both)) >= 3:
+                share = len(both) / len(texts) / (len(held) / len(texts) * sum(term in t for t in texts) / len(texts))
+                expected[domain, term] = math.log2(share) / math.log2(len(texts) / len(held))
+    assert found.keys() == expected.keys() and all(math.isclose(found[k], expected[k], abs_tol=1e-12) for k in found)
+    assert found["@mill.example", "grain"] == 1.0
+    marked = pii.private_spans(df.withColumn("doc_id", F.monotonically_increasing_id())).where(F.size("term") > 0)
+    assert marked.count() == sum("grain" in t for t in texts)
+
+
 def test_terms_far_from_what_they_disclose(spark):
     # Invented letters: the name stands in the head, the address in a footer that is the same everywhere.
     footer = " Yours truly, all of us here at the office, write to zeb@example.com or come and see us on any day of the week"

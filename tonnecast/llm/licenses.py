@@ -1,7 +1,7 @@
 """License notices in texts by diagonal voting.
 
 Hashes of all word pairs and four-word sequences of the texts are joined with
-the positions they have in known notices. Matches on one diagonal (position in
+the positions they have in known names and notices. Matches on one diagonal (position in
 the text less position in the notice) vote for a copy of the notice that begins
 there; neighbouring diagonals are merged, as a copy may lack or add words. What
 has enough votes is compared with the text itself.
@@ -11,39 +11,35 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import partial
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tonnecast.llm.license_texts import NOTICES, PHRASES, VARIANTS
 from tonnecast.llm.text import read_corpus, words
 from tonnecast.session import cut_lineage
 
-#: Short names of licenses: every place counts, and only exact ones.
-PHRASES = {
-    "gnu general public license": "gpl",
-    "apache license": "apache",
-    "cc by": "cc-by",
-    "mit license": "mit",
-}
-#: Opening sentences of the licenses' own notices.
-NOTICES = {
-    "redistribution and use in source and binary forms with or without modification are permitted provided that "
-    "the following conditions are met": "bsd",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-    "documentation files the software to deal in the software without restriction": "mit",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-    "public license as published by the free software foundation": "gpl",
-    "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
-    "with the license": "apache",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
-}
+
+class Template(NamedTuple):
+    """A license's name, which must stand in a text word for word, or a paragraph of its notice, which may differ."""
+
+    text: str
+    label: str
+    is_name: bool
+
+
+TEMPLATES = [*(Template(name, label, True) for name, label in (PHRASES | VARIANTS).items()),
+             *(Template(text, label, False) for label, paragraphs in NOTICES.items() for text in paragraphs)]
 PHRASE_GRAM, NOTICE_GRAM = 2, 4
 MERGED_DIAGONALS = 3
 LEAST_VOTES = 0.3
 LEAST_SIMILARITY = 0.7
+#: Ids of up to 20 digits, so 40 MB at most.
 BROADCAST_IDS = 2_000_000
 ROWS_PER_BATCH = 500
 
@@ -65,11 +61,6 @@ def gram_hashes(text_words: list[bytes], width: int) -> np.ndarray:
     return total.view(np.int64)
 
 
-def _templates() -> list[tuple[str, str, int]]:
-    """Text, label and words per hash of each phrase and notice."""
-    return [(t, label, PHRASE_GRAM) for t, label in PHRASES.items()] + [(t, label, NOTICE_GRAM) for t, label in NOTICES.items()]
-
-
 def _grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Hashes of word pairs and of four-word sequences of each text, by position."""
     def both(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -83,36 +74,51 @@ def _grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"id": part["id"].to_numpy(), "pairs": pairs, "fours": fours})
 
 
-def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare each candidate's words with the phrase or notice; phrases must match exactly."""
-    templates = [(words(t), label, width) for t, label, width in _templates()]
+def _likeness(notice: list[bytes], span: list[bytes]) -> tuple[float, int, int]:
+    """How alike the notice and its copy in ``span`` are (0 to 1), and the copy's start and end there."""
+    blocks = SequenceMatcher(None, notice, span, False).get_matching_blocks()[:-1]
+    if not blocks:
+        return 0.0, 0, 0
+    first, last = blocks[0].b, blocks[-1].b + blocks[-1].size
+    return 2 * sum(block.size for block in blocks) / (len(notice) + last - first), first, last
+
+
+def _verify(batches: Iterator[pd.DataFrame], templates: list[Template]) -> Iterator[pd.DataFrame]:
+    """Compare each candidate's words with its template; names must match exactly."""
+    split = [words(t.text) for t in templates]
     for batch in batches:
         rows, last, text = [], None, []
         for row_id, raw, template, low, high in zip(*(batch[c] for c in ("id", "text", "template", "low", "high"))):
             if row_id != last:
                 last, text = row_id, words(raw)
-            notice, label, width = templates[template]
+            notice, (name, label, is_name) = split[template], templates[template]
             start = max(0, low)
             span = text[start:high + len(notice)]
-            alike = float(span == notice) if width == PHRASE_GRAM else SequenceMatcher(None, notice, span, False).ratio()
+            alike = float(span == notice)
+            if not is_name:
+                alike, first, last = _likeness(notice, span)
+                start, span = start + first, span[first:last]
             if alike >= LEAST_SIMILARITY:
-                rows.append((row_id, width == PHRASE_GRAM, label, start, start + len(span), alike))
-        yield pd.DataFrame(rows, columns=["id", "phrase", "label", "start", "end", "similarity"])
+                rows.append((row_id, name if is_name else None, label, start, start + len(span), alike))
+        yield pd.DataFrame(rows, columns=["id", "name", "label", "start", "end", "similarity"])
 
 
-def license_places(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Where texts name a license or carry its notice.
+def license_places(df: DataFrame, templates: list[Template] = TEMPLATES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Where texts name a license or carry a paragraph of its notice.
 
-    Returns a row per place: ``id`` (as text), ``phrase`` (whether a short name stands
-    there word for word), ``label``, ``start`` and ``end`` in words, and
+    ``templates`` hold two words at least, those of notices four. Returns a row per
+    place: ``id`` (as text), ``name`` (the name that stands there; null for a notice), ``label``, ``start`` and ``end`` in words, and
     ``similarity`` (0 to 1). Words are runs of letters, digits and non-ASCII
     characters, A-Z lower-cased. Null and empty texts have no places. Ids should be
     unique; rows without one are left out. Other columns are ignored.
     """
     spark = df.sparkSession
     texts = df.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    known = [(int(h), width, no, at, len(gram_hashes(words(t), width)))
-             for no, (t, _, width) in enumerate(_templates()) for at, h in enumerate(gram_hashes(words(t), width))]
+    known = []
+    for no, template in enumerate(templates):
+        width = PHRASE_GRAM if template.is_name else NOTICE_GRAM
+        hashes = gram_hashes(words(template.text), width).tolist()
+        known += [(h, width, no, at, len(hashes)) for at, h in enumerate(hashes)]
     known = F.broadcast(spark.createDataFrame(known, "hash long, width int, template int, at int, grams int"))
     grams = texts.mapInPandas(_grams, "id string, pairs array<long>, fours array<long>")
     rows = grams.select("id", F.posexplode(F.concat("pairs", "fours")).alias("place", "hash"), F.size("pairs").alias("n_pairs"))
@@ -134,13 +140,14 @@ def license_places(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     return (candidates.join(texts.join(ids, "id", "left_semi"), "id")
-            .mapInPandas(_verify, "id string, phrase boolean, label string, start long, end long, similarity double"))
+            .mapInPandas(partial(_verify, templates=templates),
+                         "id string, name string, label string, start long, end long, similarity double"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document: how often and where it names a license, and the licenses found."""
     documents = read_corpus(spark, data_dir, "documents")
-    phrase = F.col("phrase")
+    phrase = F.coalesce(F.col("name").isin(list(PHRASES)), F.lit(False))
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     places = license_places(documents).groupBy(F.col("id").cast("long").alias("doc_id")).agg(
         F.count_if(phrase).alias("n_base"), F.min(F.when(phrase, F.col("start"))).alias("first_word"),

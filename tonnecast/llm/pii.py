@@ -4,8 +4,10 @@ E-mail addresses, IP addresses, card and phone numbers are found by pattern.
 Then, after Sanchez and Batet (2012), the corpus tells which terms disclose such
 an entity: the pointwise mutual information of a term and an entity, as a share
 of the entity's own information content, is 1 when the term never stands
-anywhere else. Terms above a threshold are marked as well. Only columns and SQL
-functions are used.
+anywhere else. Terms above a threshold are marked as well. Most entities stand in
+too few texts to tell, so the same is asked of what an entity belongs to: the
+domain of an address, the network of an IP address, the issuer of a card, the
+exchange of a phone number. Only columns and SQL functions are used.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ CARD_LIKE = r"[0-9][0-9 -]{11,}[0-9]"
 DOUBLE_SEPARATOR = r"[ -](?=[ -])|(?<=[ -])[ -]"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 TERM = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?![\p{L}\p{N}])"
-BROADCAST_ROWS = 200_000
+#: The part of an entity that names what it belongs to.
+BELONGS_TO = {"email": "@.+", "ip": r"^.+\.", "card": "^(?:[0-9][ -]?){6}", "phone": r"^.+?(?=(?:[^0-9]*[0-9]){4}$)"}
+BROADCAST_BYTES = 32_000_000
 
 SPANS = "array<struct<start:bigint,end:bigint,found:string>>"
 
@@ -85,20 +89,28 @@ def _terms(text: Column) -> Column:
 
 
 def _looked_up(df: DataFrame) -> DataFrame:
-    """``df`` materialised, and sent to every task unless it has too many rows."""
+    """``df`` materialised, and sent to every task unless it is too large."""
     df = cut_lineage(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+
+def _entities(kind: str) -> Column:
+    """The entities in a column of spans, lower-cased, and what they belong to."""
+    return F.flatten(F.transform(kind, lambda x: F.array(
+        ascii_lower(x["found"]), F.regexp_extract(ascii_lower(x["found"]), BELONGS_TO[kind], 0))))
 
 
 def disclosing_terms(texts: DataFrame, threshold: float, support: int) -> DataFrame:
     """Pairs of ``entity`` and ``term`` whose term discloses the entity, with the degree (at most 1).
 
+    An entity is an address or number, or what several of them belong to (``BELONGS_TO``).
     Counted over all texts, wherever in a text the two stand. Only pairs that share
     at least ``support`` different texts count as evidence: in a single text every
     word that stands nowhere else would disclose all entities of that text.
     """
     found = texts.select("text", *(spans.alias(kind) for kind, spans in personal_data(F.col("text")).items()))
-    entities = F.array_distinct(F.transform(F.concat(*KINDS), lambda x: ascii_lower(x["found"])))
+    entities = F.array_distinct(F.concat(*map(_entities, KINDS)))
     some = F.size(F.concat(*KINDS)) > 0
     found = cut_lineage(found.select(F.when(some, F.sha2("text", 256)).alias("text_key"), F.when(some, entities).alias("entities"),
                                      F.when(some, _terms(F.col("text"))).alias("terms")))
@@ -122,13 +134,14 @@ def disclosing_terms(texts: DataFrame, threshold: float, support: int) -> DataFr
     return pairs.join(frequency, "term").select("entity", "term", degree.alias("degree")).where(F.col("degree") >= threshold)
 
 
-def private_spans(df: DataFrame, threshold: float = 0.8, support: int = 3, id_col: str = "doc_id",
+def private_spans(df: DataFrame, threshold: float = 0.5, support: int = 3, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Personal data and disclosing terms of every row.
 
     Returns the id, one array of spans for each of ``email``, ``ip``, ``card`` and
     ``phone``, and ``term``: terms that disclose an entity of any text, wherever
-    they stand. Places are in code points, end exclusive. ``sanitised`` is the text
+    they stand. By default a term discloses an entity when it gives away half of the
+    entity's information content. Places are in code points, end exclusive. ``sanitised`` is the text
     with the kind of each span in its place. Null texts are empty.
     Ids should be unique; rows without an id get no terms. Other columns are ignored.
     """

@@ -27,7 +27,8 @@ SCHEMA = ("record_id string, record_type string, target_uri string, refers_to st
           "payload_digest string, payload_bytes long, payload binary")
 HEADERS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri",
            "refers_to": "warc-refers-to"}
-MANIFEST = "_written"
+#: Each finished write adds a file of this prefix that lists its archives.
+MANIFEST = "_written-"
 ROWS_PER_BATCH = 500
 BYTES_PER_BATCH = 16_000_000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -115,9 +116,10 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[ArchiveFile]:
         files, root = fs.FileSystem.from_uri(self.path)
         found = files.get_file_info(fs.FileSelector(root, recursive=True))
-        written = {f"{m.path.rpartition('/')[0]}/{name}" for m in found if m.base_name == MANIFEST
+        manifests = [m for m in found if m.is_file and m.base_name.startswith(MANIFEST)]
+        folders = {m.path.rpartition("/")[0] for m in manifests}
+        written = {f"{m.path.rpartition('/')[0]}/{name}" for m in manifests
                    for name in files.open_input_stream(m.path).read().decode().split()}
-        folders = {m.path.rpartition("/")[0] for m in found if m.base_name == MANIFEST}
         return [ArchiveFile(f.path) for f in found if f.is_file and f.base_name.endswith((".warc", ".warc.gz"))
                 and (f.path in written or f.path.rpartition("/")[0] not in folders)]
 
@@ -146,7 +148,7 @@ class WrittenFile(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """Writes an archive per task. Readers see only files that the finished job lists."""
+    """Writes an archive per task, beside those of earlier writes. Readers see only files that a finished write lists."""
 
     def __init__(self, path: str):
         self.path = path
@@ -164,7 +166,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[WrittenFile | None]) -> None:
         files, root = fs.FileSystem.from_uri(self.path)
         files.create_dir(root, recursive=True)
-        with files.open_output_stream(f"{root}/{MANIFEST}", compression=None) as out:
+        with files.open_output_stream(f"{root}/{MANIFEST}{uuid.uuid4().hex}", compression=None) as out:
             out.write("\n".join(m.name for m in messages if m).encode())
 
 
@@ -211,13 +213,16 @@ def archive_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
 
 
 def write_archives(records: DataFrame, folder: str) -> None:
-    """Write records to archives in ``folder``, one per task."""
+    """Add records to the archives in ``folder``, a new one per task."""
     records.sparkSession.dataSource.register(WarcSource)
     records.write.format("warc").mode("append").save(folder)
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """The records of all archives below ``folder``. Conditions on header columns are applied while reading."""
+    """The records of all archives below ``folder``. Conditions on header columns are applied while reading.
+
+    For that, this turns on the session's filter pushdown to Python data sources.
+    """
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     return spark.read.format("warc").option("payloads", str(payloads).lower()).load(folder)

@@ -35,6 +35,9 @@ CASES = [
     ("plan_attainment_daily", production.plan_attainment_daily, production.PLAN_ATTAINMENT_DAILY_SQL),
     ("strip_ratio_monthly", production.strip_ratio_monthly, production.STRIP_RATIO_MONTHLY_SQL),
     ("ticket_tonnage_outliers", production.ticket_tonnage_outliers, production.TICKET_TONNAGE_OUTLIERS_SQL),
+    ("coal_flow_balance", production.coal_flow_balance, production.COAL_FLOW_BALANCE_SQL),
+    ("late_load_nowcast", production.late_load_nowcast, production.LATE_LOAD_NOWCAST_SQL),
+    ("revenue_plan_bridge", kpi.revenue_plan_bridge, kpi.REVENUE_PLAN_BRIDGE_SQL),
     ("series_extent", production.series_extent, production.SERIES_EXTENT_SQL),
     ("series_health_check", production.series_health_check, production.SERIES_HEALTH_CHECK_SQL),
     ("report_rounding", production.report_rounding, production.REPORT_ROUNDING_SQL),

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.functions import labels as L
-from tonnecast.operators import naive, reshape, scenarios, scoring, splits
+from tonnecast.operators import flows, naive, reshape, scenarios, scoring, splits
 from tonnecast.operators import series as S
 from tonnecast.operators import audits, calendars
 from tonnecast.plans.sqlparts import KPI_IN, KPI_SERIES_SQL, KPI_SQL, round_sql, zero_sql
-from tonnecast.session import job_folder
+from tonnecast.session import cut_lineage, job_folder
 from tonnecast.sources import ingest, tables
 
 KEYS = ["kpi"]
@@ -356,3 +356,34 @@ t AS (SELECT DISTINCT {KPI_SQL} AS kpi, report_date AS ds FROM kpi_facts
         AND (last_updated IS NULL OR last_updated >= TIMESTAMP '2024-01-01 00:00:00'))
 SELECT s.kpi, s.ds, s.y, t.kpi IS NOT NULL AS changed FROM s LEFT JOIN t ON s.kpi = t.kpi AND s.ds = t.ds
 """
+
+
+def revenue_plan_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each entity's monthly revenue missed its budget: volume, price and the rest.
+
+    Entity-months with actual revenue that lack another value are written as a
+    table of their own.
+    """
+    parts = cut_lineage(flows.revenue_parts(tables.kpi_facts(spark, data_dir)))
+    lacking = parts.where(F.col("revenue").isNotNull()).exceptAll(parts.dropna())
+    path = job_folder(spark, "revenue_plan_bridge", "incomplete")
+    lacking.write.mode("overwrite").parquet(path)
+    log.info("%d entity-months with revenue lack another value; listed at %s", spark.read.parquet(path).count(), path)
+    return flows.revenue_plan_bridge(parts)
+
+
+REVENUE_PLAN_BRIDGE_SQL = """
+WITH f AS (SELECT DISTINCT fact_id, entity_id, date_trunc('month', report_date)::date AS month, breakdown, tipe, amount, last_updated
+           FROM kpi_facts WHERE report_date IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
+             AND breakdown IN ('Total Revenue', 'Total Qty of Coal Sales', 'Average Market Price IDR')),
+a AS (SELECT entity_id, month, breakdown, sum(amount) AS a FROM f WHERE tipe = 'Actual' GROUP BY ALL),
+v AS (SELECT *, rank() OVER (PARTITION BY entity_id, month, breakdown ORDER BY last_updated DESC) AS age
+      FROM f WHERE tipe = 'Budget' AND last_updated IS NOT NULL),
+b AS (SELECT entity_id, month, breakdown, sum(amount) AS b FROM v WHERE age = 1 GROUP BY ALL),
+p AS (SELECT entity_id, month, r.a AS actual, r.b AS budget, q.a AS qa, q.b AS qb, m.a AS pa, m.b AS pb
+      FROM (SELECT * FROM a JOIN b USING (entity_id, month, breakdown) WHERE breakdown = 'Total Revenue') r
+      JOIN (SELECT * FROM a JOIN b USING (entity_id, month, breakdown) WHERE breakdown = 'Total Qty of Coal Sales') q USING (entity_id, month)
+      JOIN (SELECT * FROM a JOIN b USING (entity_id, month, breakdown) WHERE breakdown = 'Average Market Price IDR') m USING (entity_id, month))
+SELECT entity_id, month, actual, budget, actual - budget AS gap, (qa - qb) * pb AS volume_effect, (pa - pb) * qa AS price_effect,
+       actual - budget - (qa - qb) * pb - (pa - pb) * qa AS other_effect FROM p
+"""

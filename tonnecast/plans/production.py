@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.functions import round_half_even
-from tonnecast.operators import audits, calendars, features, grid, outliers, scenarios, scoring, splits
+from tonnecast.operators import audits, calendars, features, flows, grid, outliers, scenarios, scoring, splits
 from tonnecast.operators import series as S
-from tonnecast.plans.sqlparts import AREA_SERIES_SQL, CATEGORY_SQL, TICKETS_SQL, day_sql, round_sql
+from tonnecast.plans.sqlparts import AREA_SERIES_SQL, CATEGORY_SQL, TICKETS_SQL, day_sql, round_sql, zero_sql
 from tonnecast.session import cut_lineage, job_folder
 from tonnecast.sources import ingest, tables
 
@@ -227,6 +227,46 @@ FROM k JOIN m USING (kategori) WHERE abs(tonase) > 10 * typical
 """
 
 
+def coal_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coal from pit to customer per month: tickets against reported production, and stock between the steps."""
+    return flows.coal_flow_balance(tables.production_facts(spark, data_dir), tables.kpi_facts(spark, data_dir))
+
+
+COAL_FLOW_BALANCE_SQL = f"""
+WITH t AS (SELECT date_trunc('month', day)::date AS month, sum({zero_sql('tonase')}) AS mined
+           FROM (SELECT *, {day_sql('tanggal')} AS day FROM ({PRODUCTION_TICKET_LATEST_SQL}))
+           WHERE jenis = 'Real' AND {CATEGORY_SQL} = 'Coal' AND day BETWEEN DATE '2020-01-01' AND DATE '2024-10-21' GROUP BY 1),
+f AS (SELECT DISTINCT fact_id, date_trunc('month', report_date)::date AS month, breakdown, {zero_sql('amount')} AS amount
+      FROM kpi_facts WHERE tipe = 'Actual' AND report_date BETWEEN DATE '2020-01-01' AND DATE '2024-10-21'),
+k AS (SELECT month, sum(amount) FILTER (WHERE breakdown IN ('Total Production', 'BAP')) AS produced,
+             sum(amount) FILTER (WHERE breakdown = 'Total Transport') AS transported,
+             sum(amount) FILTER (WHERE breakdown = 'Total Qty of Coal Sales') AS sold
+      FROM f WHERE breakdown IN ('Total Production', 'BAP', 'Total Transport', 'Total Qty of Coal Sales') GROUP BY month)
+SELECT month, mined, produced, transported, sold, mined - produced AS gap,
+       sum(coalesce(produced - transported, 0)) OVER (ORDER BY month) AS pit_stock,
+       sum(coalesce(transported - sold, 0)) OVER (ORDER BY month) AS port_stock
+FROM t FULL JOIN k USING (month)
+"""
+
+
+def late_load_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected final tonnage of the last 60 days per category and area."""
+    return flows.late_load_nowcast(tables.production_facts(spark, data_dir))
+
+
+LATE_LOAD_NOWCAST_SQL = f"""
+WITH t AS (SELECT kategori, loc_src_area_name AS area, day AS ds, {zero_sql('tonase')} AS y, loaded_at::date - day AS lag
+           FROM ({TICKETS_SQL})
+           WHERE jenis = 'Real' AND kategori IS NOT NULL AND day BETWEEN DATE '2020-01-01' AND DATE '2024-10-21'
+             AND loaded_at < TIMESTAMP '2024-10-22'),
+r AS (SELECT kategori, area, ds, sum(y) AS reported FROM t WHERE ds >= DATE '2024-08-23' AND area <> 'All Area' GROUP BY ALL
+      UNION ALL SELECT kategori, 'All Area', ds, sum(y) FROM t WHERE ds >= DATE '2024-08-23' GROUP BY kategori, ds),
+s AS (SELECT d.kategori, d.ds, coalesce(sum(y) FILTER (WHERE lag <= DATE '2024-10-21' - d.ds), 0) / nullif(sum(y), 0) AS share
+      FROM (SELECT DISTINCT kategori, ds FROM r) d JOIN t ON t.kategori = d.kategori AND t.ds < DATE '2024-08-23' GROUP BY ALL)
+SELECT kategori, area, ds, reported, share, reported / nullif(share, 0) AS expected FROM r LEFT JOIN s USING (kategori, ds)
+"""
+
+
 def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length and date range of every daily area series."""
     return splits.series_extent(area_series(spark, data_dir), KEYS)

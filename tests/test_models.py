@@ -32,6 +32,23 @@ def test_arima_finds_the_highest_of_several_peaks(monkeypatch):
             assert found > sarima.fit(y, order, seasonal).loglik - 0.05
 
 
+def test_many_arima_models_share_their_passes_over_the_rows(monkeypatch):
+    rng = np.random.default_rng(21)
+    models = [(np.cumsum(rng.normal(size=size)) + 30, order[:3], (*order[3:], 12))
+              for size in (40, 75) for order in product((0, 1), repeat=6)]
+    alone = sarima.fit(*models[-1])
+    passes, profile = [], sarima._profile
+    monkeypatch.setattr(sarima, "_profile", lambda *args: passes.append(1) or profile(*args))
+    fits = sarima.fit_many(models)
+    assert len(passes) < 1000
+    assert fits[-1].params == alone.params and fits[-1].loglik == alone.loglik
+    for f in fits:
+        p = f.params
+        cov = f.sigma2 * sarima._toeplitz(sarima.sarima_acov(p["phi"], p["theta"], p["sphi"], p["stheta"], 12, len(f.w)), len(f.w))
+        dense = -0.5 * (len(f.w) * np.log(2 * np.pi) + np.linalg.slogdet(cov)[1] + f.w @ np.linalg.solve(cov, f.w))
+        assert f.loglik == pytest.approx(dense, rel=1e-6, abs=1e-5)
+
+
 def test_seasonal_difference_repeats_last_season():
     f = sarima.fit(np.arange(1, 25, dtype=float), (0, 0, 0), (0, 1, 0, 12))
     assert np.allclose(sarima.forecast(f, 12)[0], np.arange(13, 25))

@@ -5,6 +5,7 @@ import json
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,6 +169,25 @@ def test_grouped_fit_matches_closed_forms_and_isolates_failures(spark):
         assert got[(r.kpi, r.candidate_id, r.step)] == pytest.approx(r.yhat, rel=1e-9, abs=1e-6)
 
 
+def test_series_of_one_group_are_fitted_as_alone():
+    """Short, long and failing series may share a group; none sees the rows of another."""
+    spec = [json.dumps({"candidate_id": c, "model": "sarima", "p": 1, "d": c, "q": 1, "s": 12}) for c in (0, 1)]
+
+    def rows(kpi, size):
+        y = np.random.default_rng(size).normal(100, 10, size)
+        ds = [dt.date(2015 + i // 12, i % 12 + 1, 1) for i in range(size + 3)]
+        return pd.DataFrame({"kpi": kpi, "_batch": 0, "_seed": size, "_kind": ["obs"] * size + ["tgt"] * 3 + ["spec"],
+                             "ds": [*ds, None], "y": [*y, *[None] * 4], "step": [*[None] * size, 1, 2, 3, None],
+                             "candidates": [*[None] * (size + 3), spec], "_holidays": None})
+
+    run = FC._make_fit_fn(["kpi"], history=True, bounds=True)
+    parts = [rows("a", 30), rows("b", 1), rows("c", 61)]
+    together = run(pd.concat(parts, ignore_index=True))
+    assert together.groupby("kpi").size().to_dict() == {"a": 66, "b": 2, "c": 128}
+    assert together.loc[together["kpi"] == "b", "error"].notna().all()
+    pd.testing.assert_frame_equal(together, pd.concat([run(p) for p in parts], ignore_index=True), check_dtype=False)
+
+
 def test_arima_interval_coverage_is_near_nominal():
     rng = np.random.default_rng(21)
     inside = 0

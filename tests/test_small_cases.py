@@ -92,6 +92,22 @@ def test_kpi_recode_and_scenario_sums(spark):
     assert sums == [7.0, 15.0]
 
 
+def _parses_above_the_sums(df) -> bool:
+    """Whether days are parsed only after tickets were added up, read from the optimised plan."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.rpartition("Aggregate [")
+    return "MM/dd/yyyy" in above and "MM/dd/yyyy" not in below
+
+
+def test_actual_days_are_parsed_once_per_text(spark):
+    rows = [("2024-01-02", 5.0, "Real", "Waste", "MTB"), ("01/02/2024", 2.0, "Real", "Waste", "MTB"),
+            ("2024-01-02 00:00:00", 1.0, "Real", "Waste", "MTB"), ("x", 9.0, "Real", "Waste", "MTB"),
+            ("2024-01-02", 4.0, "Plan", "Waste", "MTB"), ("2024-01-02", None, "Real", "Waste", None)]
+    sums = series.daily_area_sums(tickets(spark, rows))
+    assert {(r.area, r.ds): r.y for r in sums.collect()} == {("MTB", D(2024, 1, 2)): 8.0, (None, D(2024, 1, 2)): 0.0}
+    assert _parses_above_the_sums(sums)
+
+
 def test_zero_days_dropped_and_all_area_totals(spark):
     rows = [("2024-01-01", 5.0, "Real", "Mine Brand", "MTB"), ("2024-01-01", -5.0, "Real", "Mine Brand", "MTB"),
             ("2024-01-02", None, "Real", "Mine Brand", "MTB"), ("2024-01-03", -2.0, "Real", "Mine Brand", "MTB"),

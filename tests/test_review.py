@@ -126,6 +126,12 @@ def test_daily_plans_count_unknown_areas_in_the_total(spark):
     assert {r.area: r.y for r in review.daily_plans(tickets(spark, rows)).collect()} == {"MTB": 5.0, "All Area": 14.0}
 
 
+def test_plan_days_are_parsed_once_per_text(spark):
+    plan = review.daily_plans(tickets(spark, [ticket(1, 5.0, jenis="Plan")]))._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.rpartition("Aggregate [")
+    assert "MM/dd/yyyy" in above and "MM/dd/yyyy" not in below
+
+
 def test_exact_median(spark):
     rng = np.random.default_rng(4)
     groups = {"odd": rng.lognormal(3, 2, 1001), "even": rng.lognormal(3, 2, 1000), "ties": np.repeat([1.0, 2.0, 50.0], [400, 400, 1]),

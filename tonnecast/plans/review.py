@@ -151,9 +151,7 @@ def year_outlook(series: DataFrame, forecast: DataFrame, plans: DataFrame, as_of
 
 def daily_plans(facts: DataFrame, start: dt.date = S.DAILY_START) -> DataFrame:
     """Planned tonnage per category, area and day, with a total over every area, unknown ones included."""
-    sums = (S.classify_tickets(facts).where((F.col("jenis") == L.TICKET_PLAN) & F.col("kategori").isNotNull() & (F.col("day") >= F.lit(start)))
-            .groupBy("kategori", F.col("loc_src_area_name").alias("area"), F.col("day").alias("ds"))
-            .agg(F.sum(F.coalesce("tonase", F.lit(0.0))).alias("y")))
+    sums = S.daily_sums(facts, L.TICKET_PLAN, start)
     # Each sum goes to its own area, if that is known, and to the total.
     own = F.when(F.col("area") != L.ALL_AREA, F.col("area"))
     return (sums.select("kategori", F.explode(F.array(own, F.lit(L.ALL_AREA))).alias("area"), "ds", "y").where(F.col("area").isNotNull())

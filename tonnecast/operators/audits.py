ticket_tonnage_outliers: find latest tickets in one shuffle

Symptom: The query shuffled 554 MB for 70 MB of tickets, nearly 8 times its input.
Evidence: 451 MB came from finding each ticket's latest version: one shuffle to distinct rows (164 MB), then one by ticket (287 MB) that carried every row twice, as value and as sort order.
Fix: The latest version is now the maximum of a ticket's rows, which carries them once. Repeated rows don't change a maximum, so Spark leaves out the step to distinct rows where the number of versions isn't used.
Effect: at 1 GB of input CPU 784 -> 519 s, shuffle 5.82 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 705 -> 805 MB; at 6 GB of input CPU 3264 -> 1808 s, shuffle 35.27 -> 17.46 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 6.73 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 705 -> 805 MB; with hot keys, at 1 GB of input CPU 738 -> 456 s, shuffle 5.82 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 705 -> 805 MB.

@@ -50,12 +50,13 @@ def production_ticket_latest(facts: DataFrame) -> DataFrame:
     """One row per ticket in its latest version, with the number of distinct versions.
 
     Rows sharing the latest ``loaded_at`` of a ticket are exact copies, so
-    the result does not depend on input order.
+    the result does not depend on input order. Repeated rows don't change a
+    maximum, so for callers that drop ``versions`` Spark leaves out the
+    aggregation to distinct rows, and tickets are shuffled once.
     """
     cols = [c for c in facts.columns if c != "ticket_id"]
-    latest = F.max_by(F.struct(*cols), _latest_order(facts.columns))
     return (_ticket_versions(facts).groupBy("ticket_id")
-            .agg(latest.alias("_r"), F.count(F.lit(1)).alias("versions"))
+            .agg(F.max(_latest_order(facts.columns)).alias("_r"), F.count(F.lit(1)).alias("versions"))
             .select("ticket_id", *[F.col(f"_r.{c}").alias(c) for c in cols], "versions"))
 
 

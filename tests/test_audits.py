@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 
-from tonnecast.operators import audits
+from tonnecast.operators import audits, flows
 from tonnecast.sources import schemas
 
 
@@ -41,3 +41,17 @@ def test_latest_version_alone_takes_one_shuffle(spark):
     assert shuffles(alone) == 1
     values = lambda df: sorted(str(tuple(r)[:7]) for r in df.collect())
     assert values(alone) == values(counted)
+
+
+def test_coal_balance_counts_latest_versions_and_reads_no_area(spark):
+    coal = [ticket(1, 5.0, product="Mine Brand"), ticket(1, 5.0, product="Mine Brand"), ticket(2, 9.0, product="Market Brand", area=None),
+            ticket(2, 4.0, product="Market Brand", hour=1), ticket(3, 8.0, product="Mine Brand"), ticket(3, 8.0, hour=1),
+            # Two versions of one time that differ in their area only, and a null ticket id.
+            ticket(4, 2.0, product="Mine Brand"), ticket(4, 2.0, product="Mine Brand", area="TAL"), ticket(None, 1.0, product="Mine Brand"),
+            ticket(5, float("nan"), product="Mine Brand"), ticket(6, None, product="Mine Brand"), ticket(7, 3.0, product="Mine Brand", tanggal="TBD")]
+    month = dt.date(2024, 1, 1)
+    kpis = [(1, 1, month, "BAP", "Actual", 10.0, None, None)]
+    found = flows.coal_flow_balance(spark.createDataFrame(coal, schemas.PRODUCTION_FACTS), spark.createDataFrame(kpis, schemas.KPI_FACTS))
+    assert [tuple(r) for r in found.collect()] == [(month, 12.0, 10.0, None, None, 2.0, 0.0, 0.0)]
+    latest = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("loc_src_area_name" in line for line in latest.splitlines() if "Aggregate" in line)
